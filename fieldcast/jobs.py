@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.plans import dataset as ds
+from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
+from fieldcast.session import new_output_dir
+from fieldcast.sources import files
 from fieldcast.sources.tables import read_table
 
 
@@ -39,3 +42,82 @@ def model_dataset_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready table per site and field with the logged irrigation target."""
     return ds.model_dataset_measured(_weather(spark, tables_dir),
                                      read_table(spark, tables_dir, "irrigation_log"))
+
+
+def _farms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wx.site_farms(read_table(spark, tables_dir, "daily_weather"))
+
+
+def dataset_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-site metadata record of the proxy dataset, written as JSON and read back."""
+    meta = ds.dataset_metadata(proxy_dataset(spark, tables_dir))
+    path = files.write_json_records(meta, new_output_dir(spark, "dataset_metadata"))
+    return files.read_json_records(spark, path, meta.schema)
+
+
+def model_dataset_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proxy dataset written as headed CSV, returned as the text read back."""
+    data = proxy_dataset(spark, tables_dir)
+    path = files.write_csv(data, new_output_dir(spark, "model_dataset_csv"))
+    return files.read_csv_text(spark, path, data.columns)
+
+
+def irrigation_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Irrigation log rows with a date; rows without one go to a quarantine folder."""
+    kept, rejected = ds.split_irrigation_log(read_table(spark, tables_dir, "irrigation_log"))
+    rejected.write.parquet(new_output_dir(spark, "irrigation_log_quarantine"))
+    return kept
+
+
+def chronological_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First five rows of each site's model dataset in date order."""
+    return rp.chronological_preview(proxy_dataset(spark, tables_dir), 5)
+
+
+def latest_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest model row per site."""
+    return rp.latest_conditions(proxy_dataset(spark, tables_dir))
+
+
+def smoothed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-row trailing means of max temperature and of the target per site."""
+    return rp.smoothed_trend(proxy_dataset(spark, tables_dir))
+
+
+def farm_water_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly estimated irrigation need per farm."""
+    return rp.farm_water_budget(proxy_dataset(spark, tables_dir), _farms(spark, tables_dir))
+
+
+def need_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily need per farm and month."""
+    return rp.need_quantiles(proxy_dataset(spark, tables_dir), _farms(spark, tables_dir))
+
+
+def monthly_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly weather per site."""
+    return rp.monthly_weather_summary(_weather(spark, tables_dir))
+
+
+def scatter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs, correlation and slope of each candidate feature against the target."""
+    return rp.scatter_summary(proxy_dataset(spark, tables_dir))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of each registered site's daily and hourly feeds."""
+    return rp.station_coverage(read_table(spark, tables_dir, "weather_sites"),
+                               read_table(spark, tables_dir, "daily_weather"),
+                               read_table(spark, tables_dir, "hourly_weather"))
+
+
+def dry_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive dry rows per site with their evapotranspiration."""
+    days = wx.rename_daily(wx.current_daily(read_table(spark, tables_dir, "daily_weather")))
+    return rp.dry_spells(days.select("site_id", "date", "precip_in", "et0_in"))
+
+
+def irrigation_vs_need(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged water per field and month against the weather-based need of its site."""
+    return rp.irrigation_vs_need(read_table(spark, tables_dir, "irrigation_log"),
+                                 proxy_dataset(spark, tables_dir))
