@@ -14,7 +14,8 @@ from fieldcast.plans import dataset as ds
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
 from fieldcast.session import new_output_dir
-from fieldcast.sources import files
+from fieldcast.sources import fetch, files
+from fieldcast.sources import payloads as pl
 from fieldcast.sources.tables import read_table
 
 
@@ -121,3 +122,43 @@ def irrigation_vs_need(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged water per field and month against the weather-based need of its site."""
     return rp.irrigation_vs_need(read_table(spark, tables_dir, "irrigation_log"),
                                  proxy_dataset(spark, tables_dir))
+
+
+def weather_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every raw payload; failing ones are written to a quarantine folder."""
+    payloads = read_table(spark, tables_dir, "weather_payloads")
+    pl.quarantined_payloads(payloads).write.parquet(new_output_dir(spark, "payload_quarantine"))
+    return pl.validate_payloads(payloads)
+
+
+def weather_daily_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily arrays of valid payloads as one row per payload and date."""
+    ok = pl.ok_payloads(read_table(spark, tables_dir, "weather_payloads"))
+    return pl.unnest_daily(ok).drop("fetched_at")
+
+
+def weather_hourly_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly arrays of valid payloads as one row per payload and local hour."""
+    ok = pl.ok_payloads(read_table(spark, tables_dir, "weather_payloads"))
+    return pl.unnest_hourly(ok).drop("fetched_at")
+
+
+def weather_table_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather table per site from raw archive payloads."""
+    return wx.weather_table_from_payloads(read_table(spark, tables_dir, "weather_payloads"))
+
+
+def weather_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive requests still to make; sites with an invalid range are logged."""
+    plan, invalid = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
+                                             read_table(spark, tables_dir, "weather_payloads"))
+    invalid.select("site_id", "start_date", "end_date").write.parquet(
+        new_output_dir(spark, "sites_with_invalid_range"))
+    return plan
+
+
+def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every planned request over HTTP; one result row per request."""
+    plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
+                                       read_table(spark, tables_dir, "weather_payloads"))
+    return fetch.fetch_weather(plan, fetch.http_fetcher(timeout=20.0))

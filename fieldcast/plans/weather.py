@@ -173,3 +173,26 @@ SELECT site_id, date,
   CAST(month(date) AS INTEGER) AS month
 FROM f
 """
+
+
+def weather_table_from_payloads(payloads: DataFrame) -> DataFrame:
+    """The 18-column daily weather table per site from raw archive payloads.
+
+    Only payloads that pass validation count. Each daily date and each hour
+    takes the values of the newest counting payload (latest fetch, then the
+    larger payload id); JSON null and NaN become NULL.
+    """
+    from fieldcast.sources import payloads as pl
+
+    ok = pl.ok_payloads(payloads)
+    ranks = pl.payload_order(ok)
+    value_cols = list(DAILY_RENAMES.values())
+    daily = pl.unnest_daily(ok).join(ranks, "payload_id")
+    days = latest_per_key(daily.select("site_id", "date", *value_cols, "payload_rank"),
+                          ["site_id", "date"], ["payload_rank"]).drop("payload_rank")
+    days = days.withColumns({c: nan_to_null(F.col(c)) for c in value_cols})
+    hourly = pl.unnest_hourly(ok).join(ranks, "payload_id")
+    hours = latest_per_key(hourly.select("site_id", "time", *HOURLY_MEASURES, "payload_rank"),
+                           ["site_id", "time"], ["payload_rank"]).drop("payload_rank")
+    hours = hours.withColumns({c: nan_to_null(F.col(c)) for c in HOURLY_MEASURES})
+    return assemble_weather_table(days, hourly_daily_means(hours))
