@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcast.operators import linear as lin
+from fieldcast.operators.metrics import regression_metrics as _regression_metrics
 from fieldcast.plans import dataset as ds
+from fieldcast.plans import modelling as mdl
+from fieldcast.plans import selection as sel
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
 from fieldcast.session import new_output_dir
@@ -162,3 +166,81 @@ def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
                                        read_table(spark, tables_dir, "weather_payloads"))
     return fetch.fetch_weather(plan, fetch.http_fetcher(timeout=20.0))
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 25% random test split of the complete model rows (seed 42)."""
+    return mdl.holdout(proxy_dataset(spark, tables_dir)).select("site_id", "date", "split")
+
+
+def kfold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five shuffled folds of exact, balanced sizes over the complete model rows."""
+    return mdl.kfold(proxy_dataset(spark, tables_dir)).select("site_id", "date", "fold")
+
+
+def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five seeded random integer columns per model row, as a negative control."""
+    return mdl.noise_features(proxy_dataset(spark, tables_dir))
+
+
+def linear_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout predictions of the linear model on the weather features; the model is saved."""
+    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir),
+                                           save_path=new_output_dir(spark, "linear_model"))
+    return preds
+
+
+def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R² of the linear model's holdout predictions."""
+    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir))
+    return _regression_metrics(preds)
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of the linear model before saving and after reloading in a new session."""
+    data = proxy_dataset(spark, tables_dir)
+    _, model = mdl.linear_irrigation_model(data)
+    path = lin.save_model(model, new_output_dir(spark, "linear_model"))
+    fresh = spark.newSession()
+    reloaded = lin.load_model(path)
+    del fresh
+    return mdl.model_roundtrip(data, model, reloaded)
+
+
+def score_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What-if scenarios scored for every site's latest row with the linear model."""
+    data = proxy_dataset(spark, tables_dir)
+    _, model = mdl.linear_irrigation_model(data)
+    latest = rp.latest_rows(data, ["date", *ds.FEATURE_COLUMNS])
+    return mdl.score_scenarios(latest, read_table(spark, tables_dir, "irrigation_scenarios"), model)
+
+
+def per_site_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout quality of a separate linear fit for every site."""
+    return mdl.per_site_linear_models(proxy_dataset(spark, tables_dir))
+
+
+def best_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated fits of every subset of the 17 features; all results written as CSV."""
+    results = sel.best_subset_search(spark, proxy_dataset(spark, tables_dir))
+    path = files.write_csv(results, new_output_dir(spark, "subset_search_csv"))
+    return spark.read.schema(results.schema).option("header", "true").csv(path)
+
+
+def top_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 best feature subsets of the search; rank 1 is the chosen subset."""
+    return sel.top_subsets(sel.best_subset_search(spark, proxy_dataset(spark, tables_dir)), 15)
+
+
+def best_subset_search_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's winning feature subset from its own cross-validated search."""
+    return sel.best_subset_by_site(proxy_dataset(spark, tables_dir))
+
+
+def tune_and_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baseline versus tuned linear model on the winning subset; the chosen one is refit and saved."""
+    data = proxy_dataset(spark, tables_dir)
+    best = sel.top_subsets(sel.best_subset_search(spark, data), 1).first()
+    table, model = sel.tune_and_finalize(data, best["features"].split(", "))
+    model.write().save(new_output_dir(spark, "tuned_linear_model"))
+    return table

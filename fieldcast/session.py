@@ -73,3 +73,25 @@ def is_local_fs(path: str) -> bool:
 def ensure_local_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs with Python stages (``mapInPandas``, ``applyInPandas``, pandas UDFs)
+    unpickle functions of this package on the executors. Where the package is
+    not installed there, a zip of it is written to the shared work folder and
+    added with ``addPyFile``, as ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if sc.getLocalProperty("fieldcast.shipped") == "1" or getattr(sc, "_fieldcast_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(new_output_dir(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "fieldcast"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="fieldcast")
+    sc.addPyFile(archive)
+    sc._fieldcast_shipped = True

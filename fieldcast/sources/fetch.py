@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.text import strip_ws
 from fieldcast.plans.weather import DAILY_MEASURES, HOURLY_MEASURES
+from fieldcast.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,7 @@ def fetch_weather(plan: DataFrame, fetcher: Fetcher | None = None, partitions: i
                                              "http_status", "body", "error"])
 
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
+    ship_package(plan.sparkSession)
     return plan.repartition(n, "site_id").mapInPandas(run, FETCH_SCHEMA)
 
 
