@@ -9,9 +9,12 @@ session's shared work folder, see :func:`fieldcast.session.new_output_dir`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcast.operators import linear as lin
 from fieldcast.operators.metrics import regression_metrics as _regression_metrics
+from fieldcast.plans import classifier as clf
+from fieldcast.plans import crops as cr
 from fieldcast.plans import dataset as ds
 from fieldcast.plans import modelling as mdl
 from fieldcast.plans import selection as sel
@@ -244,3 +247,167 @@ def tune_and_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, model = sel.tune_and_finalize(data, best["features"].split(", "))
     model.write().save(new_output_dir(spark, "tuned_linear_model"))
     return table
+
+
+def _files(spark: SparkSession, tables_dir: str):
+    files = read_table(spark, tables_dir, "image_files")
+    return files, cr.detect_root(files)
+
+
+def _class_split(spark: SparkSession, tables_dir: str):
+    """(listing, picked folders, stratified split) of the raw photo folders."""
+    files, root = _files(spark, tables_dir)
+    scan = cr.image_file_scan(files, root)
+    picked = cr.class_alias_join(scan.select("folder"), read_table(spark, tables_dir, "class_aliases"))
+    split = cr.stratified_split(cr.class_files(scan, picked))
+    return files, picked, split
+
+
+def image_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Image files of the raw photo folders by suffix in any letter case."""
+    files, root = _files(spark, tables_dir)
+    return cr.image_file_scan(files, root)
+
+
+def class_alias_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw folder picked for each crop class through the alias table."""
+    files, root = _files(spark, tables_dir)
+    folders = cr.with_path_parts(files.select("path"), root).select("folder")
+    return cr.class_alias_join(folders, read_table(spark, tables_dir, "class_aliases"))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train/val/test split of each class's image files, exact sizes, seed 42."""
+    _, _, split = _class_split(spark, tables_dir)
+    return split.select("path", "class_name", "split")
+
+
+def class_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered class list of the classifier, written as JSON and read back."""
+    _, _, split = _class_split(spark, tables_dir)
+    vocab = cr.class_vocabulary(split)
+    path = files.write_json_records(vocab.coalesce(1), new_output_dir(spark, "class_names"))
+    return files.read_json_records(spark, path, vocab.schema).orderBy("class_index")
+
+
+def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-identical photo files stored under different paths."""
+    f, root = _files(spark, tables_dir)
+    return cr.duplicate_images(f, root)
+
+
+def image_crop_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oriented size and centred crop box of every decodable photo."""
+    f, _ = _files(spark, tables_dir)
+    return cr.image_crop_boxes(f)
+
+
+def image_intake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw folder: files by kind and size, and the class it feeds."""
+    f, root = _files(spark, tables_dir)
+    folders = cr.with_path_parts(f.select("path"), root).select("folder")
+    picked = cr.class_alias_join(folders, read_table(spark, tables_dir, "class_aliases"))
+    return cr.image_intake_audit(f, root, picked)
+
+
+def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every photo decoded, oriented, centre-cropped and resized to 160 x 160, with a status."""
+    f, _ = _files(spark, tables_dir)
+    return cr.normalize_images(f).drop("pixels")
+
+
+def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared 160 x 160 dataset written by split and class; returns the manifest."""
+    f, _, split = _class_split(spark, tables_dir)
+    out = cr.write_image_dataset(cr.image_dataset(f, split), new_output_dir(spark, "image_dataset"))
+    return files.read_csv_text(spark, out["manifest"], cr.MANIFEST_COLUMNS).select(
+        "source_path", "split", "class_name", "output_path",
+        *[F.col(c).cast("int").alias(c) for c in cr.MANIFEST_COLUMNS[4:]])
+
+
+def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned and written images per class and split, zeros included."""
+    f, picked, split = _class_split(spark, tables_dir)
+    manifest = cr.image_dataset(f, split).where(F.col("status") == "ok")
+    return cr.split_counts(picked, split, manifest)
+
+
+def labelled_image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training split of the prepared dataset read back with class labels."""
+    f, _, split = _class_split(spark, tables_dir)
+    out = cr.write_image_dataset(cr.image_dataset(f, split), new_output_dir(spark, "image_dataset"))
+    return cr.labelled_image_scan(spark, out["images"], "train", cr.class_vocabulary(split))
+
+
+def inspection_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to nine random training images for a person to look at."""
+    _, _, split = _class_split(spark, tables_dir)
+    return cr.inspection_sample(split, cr.class_vocabulary(split))
+
+
+def observation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxon checks of the photo observation list before downloading."""
+    return cr.observation_audit(read_table(spark, tables_dir, "crop_observations"))
+
+
+def download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation photos still to download, each with its target file name."""
+    return cr.download_plan(read_table(spark, tables_dir, "crop_observations"))
+
+
+def image_download(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download planned photos into a folder; failures are recorded and skipped."""
+    target = new_output_dir(spark, "photos")
+    plan = cr.download_plan(read_table(spark, tables_dir, "crop_observations"), cr.files_present(spark, target))
+    return cr.fetch_images(plan, target, timeout=10.0)
+
+
+def _trained(spark: SparkSession, tables_dir: str):
+    """(examples, vocabulary, fitted model, saved path) of the crop classifier."""
+    _, _, split = _class_split(spark, tables_dir)
+    vocab = cr.class_vocabulary(split)
+    examples = clf.training_examples(read_table(spark, tables_dir, "image_embeddings"), split, vocab).persist()
+    model = clf.fit_classifier(examples)
+    path = clf.save_classifier(model, vocab, new_output_dir(spark, "crop_classifier"))
+    return examples, vocab, model, path
+
+
+def _test_predictions(model, examples: DataFrame) -> DataFrame:
+    test = examples.where(F.col("split") == "test")
+    return clf.class_one_probability(model, test).select("path", F.col("label").cast("int").alias("label"),
+                                                         "probability")
+
+
+def train_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 probabilities of the test split from a classifier fitted on cached embeddings."""
+    examples, _, model, path = _trained(spark, tables_dir)
+    per_iter, final = clf.training_history(model, examples)
+    per_iter.write.json(f"{path}/history/objective")
+    final.write.json(f"{path}/history/final_metrics")
+    return _test_predictions(model, examples)
+
+
+def classify_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedded photo labelled by the saved classifier."""
+    _, _, _, path = _trained(spark, tables_dir)
+    model, vocab = clf.load_classifier(spark, path)
+    return clf.classify(model, vocab, read_table(spark, tables_dir, "image_embeddings"))
+
+
+def evaluate_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and log loss of the classifier on the test split."""
+    examples, _, model, _ = _trained(spark, tables_dir)
+    return clf.evaluate(_test_predictions(model, examples), "test")
+
+
+def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frozen-backbone feature vectors of every decodable photo not yet embedded."""
+    f, _ = _files(spark, tables_dir)
+    return clf.embed_images(cr.normalize_images(f), existing=read_table(spark, tables_dir, "image_embeddings"))
+
+
+def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two randomly flipped, rotated and zoomed copies of every training image."""
+    f, _, split = _class_split(spark, tables_dir)
+    train = cr.image_dataset(f, split.where(F.col("split") == "train")).where(F.col("status") == "ok")
+    return clf.augment_images(train).drop("pixels")

@@ -93,7 +93,7 @@ def evaluate_masks(masks: np.ndarray, grams: np.ndarray, counts: np.ndarray, p:
         gs = grams[:, idx, y]                                     # (folds, m, k+1)
         gss = grams[:, idx[:, :, None], idx[:, None, :]]
         gyy = grams[:, y, y][:, None]
-        sse = gyy - 2 * np.einsum("fmi,fmi->fm", beta, gs) + np.einsum("fmi,fmij,fmj->fm", beta, gss, beta)
+        sse = gyy - 2 * np.einsum("fmi,fmi->fm", beta, gs) + np.einsum("fmi,fmij,fmj->fm", beta, gss, beta, optimize=True)
         n_f = counts[:, None]
         sst = gyy - grams[:, 0, y][:, None] ** 2 / n_f
         with np.errstate(divide="ignore", invalid="ignore"):
