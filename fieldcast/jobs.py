@@ -24,6 +24,7 @@ from fieldcast.session import new_output_dir
 from fieldcast.sources import fetch, files
 from fieldcast.sources import payloads as pl
 from fieldcast.sources.tables import read_table
+from fieldcast.streaming import feeds as stream
 
 
 def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,3 +412,41 @@ def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     f, _, split = _class_split(spark, tables_dir)
     train = cr.image_dataset(f, split.where(F.col("split") == "train")).where(F.col("status") == "ok")
     return clf.augment_images(train).drop("pixels")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_output_dir(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def daily_weather_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current daily weather table kept by merging arriving feed batches."""
+    table, ckpt = _stream_dirs(spark, "daily_weather_current")
+    return stream.daily_weather_current(spark, tables_dir, table, ckpt)
+
+
+def hourly_weather_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current hourly weather table kept by merging arriving readings."""
+    table, ckpt = _stream_dirs(spark, "hourly_weather_current")
+    return stream.hourly_weather_current(spark, tables_dir, table, ckpt)
+
+
+def hourly_to_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily humidity and wind rolled up from streaming hourly readings."""
+    table, ckpt = _stream_dirs(spark, "hourly_to_daily")
+    return stream.hourly_to_daily_stream(spark, tables_dir, table, ckpt)
+
+
+def model_dataset_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proxy model dataset kept current from streaming daily and hourly feeds."""
+    root, ckpt = _stream_dirs(spark, "model_dataset_incremental")
+    return stream.maintain_dataset(spark, tables_dir, root, ckpt, measured=False).select(*ds.PROXY_COLUMNS)
+
+
+def model_dataset_measured_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured-target model dataset kept current from streaming feeds and log entries."""
+    root, ckpt = _stream_dirs(spark, "model_dataset_measured_incremental")
+    out = stream.maintain_dataset(spark, tables_dir, root, ckpt, measured=True)
+    return out.select("site_id", "field_name", "date", "target_type", "irrigation_amount", "irrigation_unit",
+                      "previous_irrigation_amount", "days_since_irrigation", "days_since_rain", "temp_3day_avg_f",
+                      "precip_3day_sum_in", "et0_3day_sum_in")
