@@ -450,3 +450,25 @@ def model_dataset_measured_incremental(spark: SparkSession, tables_dir: str) ->
     return out.select("site_id", "field_name", "date", "target_type", "irrigation_amount", "irrigation_unit",
                       "previous_irrigation_amount", "days_since_irrigation", "days_since_rain", "temp_3day_avg_f",
                       "precip_3day_sum_in", "et0_3day_sum_in")
+
+
+def mlp_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout predictions of the neural irrigation model; weights and history are saved."""
+    from fieldcast.operators.mlp import save_mlp
+
+    preds, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
+    base = new_output_dir(spark, "mlp_model")
+    save_mlp(model, spark, f"{base}/model")
+    spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double").write.json(f"{base}/history")
+    return preds
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and validation loss per epoch of the neural irrigation model."""
+    _, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
+    return spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double")
+
+
+def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather, noise and mixed feature sets scored side by side with both models."""
+    return mdl.feature_set_comparison(proxy_dataset(spark, tables_dir))

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.functions.hashing import seeded_integer
+from fieldcast.functions.hashing import seeded_hash, seeded_integer
 from fieldcast.operators import linear as lin
 from fieldcast.operators import sampling
 from fieldcast.operators.metrics import regression_metrics
@@ -183,3 +183,68 @@ def per_site_linear_models(dataset: DataFrame, features: Sequence[str] = WEATHER
     counts = split.groupBy("site_id").agg(F.count(F.when(F.col("split") == "train", 1)).alias("n_train"))
     return counts.join(metrics, "site_id").select("site_id", "n_train", "n_test", "mae", "r2")
 
+
+
+# ----- neural regression and feature-set comparison --------------------------------
+
+VALIDATION_FRACTION = 0.2
+
+
+def with_validation_flag(split_rows: DataFrame, fraction: float = VALIDATION_FRACTION,
+                         seed: int = SPLIT_SEED) -> DataFrame:
+    """Training rows with ``is_val``: n - floor((1 - fraction) n) of them held for validation."""
+    train = split_rows.where(F.col("split") == "train")
+    h = seeded_hash(seed, KEYS, salt="validation")
+    ranked = sampling.exact_rank(train.withColumn("_h", h), "_h", KEYS, (), 64, "_rank", "_n")
+    n_fit = F.floor(F.col("_n").cast("double") * (1 - fraction))
+    return ranked.withColumn("is_val", F.col("_rank") > n_fit).drop("_h", "_rank", "_n")
+
+
+def mlp_irrigation_model(dataset: DataFrame, features: Sequence[str] = WEATHER_FEATURES, hidden: int = 8,
+                         epochs: int = 80, learning_rate: float = 0.01, split_rows: DataFrame | None = None):
+    """Holdout predictions of the neural regression, and the trained model (with its history)."""
+    from fieldcast.operators.mlp import train_mlp
+
+    feats = lin.require_features(features)
+    rows = (split_rows if split_rows is not None else holdout(dataset, feats)).persist()
+    model = train_mlp(with_validation_flag(rows), feats, TARGET_COL, hidden=hidden, epochs=epochs,
+                      learning_rate=learning_rate)
+    test = rows.where(F.col("split") == "test")
+    pred = F.greatest(model.value(), F.lit(0.0))
+    out = test.select(*KEYS, F.col(TARGET_COL).alias("actual_irrigation"), pred.alias("predicted_irrigation"))
+    return out.withColumn("error", F.col("predicted_irrigation") - F.col("actual_irrigation")), model
+
+
+FEATURE_SETS = {
+    "weather": WEATHER_FEATURES,
+    "noise": list(NOISE_COLUMNS),
+    "mixed": WEATHER_FEATURES + list(NOISE_COLUMNS),
+}
+
+
+def feature_set_comparison(dataset: DataFrame, feature_sets: dict | None = None, models=("linear", "mlp"),
+                           epochs: int = 80) -> DataFrame:
+    """Holdout scores of each named feature set under each model, on one shared split."""
+    sets = feature_sets or FEATURE_SETS
+    for name, feats in sets.items():
+        if not feats:
+            raise ValueError(f"feature set {name!r} is empty")
+    every = sorted({c for feats in sets.values() for c in feats})
+    data = with_noise(dataset)
+    split_rows = holdout(data, every).persist()
+    counts = split_rows.groupBy().agg(F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+                                      F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
+    results = []
+    for name, feats in sets.items():
+        for kind in models:
+            if kind == "linear":
+                preds = holdout_predictions(linear_fit(split_rows, feats), split_rows)
+            else:
+                preds, _ = mlp_irrigation_model(data, feats, epochs=epochs, split_rows=split_rows)
+            m = regression_metrics(preds).select(F.lit(name).alias("feature_set"), F.lit(kind).alias("model"),
+                                                 "mae", "r2")
+            results.append(m.crossJoin(counts))
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out.select("feature_set", "model", "n_train", "n_test", "mae", "r2")
