@@ -24,12 +24,6 @@ from fieldcast.functions.hashing import seeded_hash
 MAX_BROADCAST_OFFSET_ROWS = 200_000
 
 
-def bucket_count_for(n_rows: int, rows_per_bucket: int = 200_000, max_buckets: int = 65536) -> int:
-    """A power of two giving about ``rows_per_bucket`` rows per bucket."""
-    want = max(1, math.ceil(n_rows / rows_per_bucket))
-    return min(max_buckets, 1 << (want - 1).bit_length())
-
-
 def exact_rank(df: DataFrame, hash_col: str, tiebreak: Sequence[str], groups: Sequence[str] = (),
                buckets: int = 64, rank_col: str = "_rank", size_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based rank by (hash, tiebreak) within ``groups``.
@@ -57,7 +51,7 @@ def exact_rank(df: DataFrame, hash_col: str, tiebreak: Sequence[str], groups: Se
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str], test_frac: float = 0.25, seed: int = 42,
-                  groups: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                  groups: Sequence[str] = (), buckets: int = 256) -> DataFrame:
     """Add ``split``: exactly ceil(test_frac * n) 'test' rows per group, the rest 'train'."""
     h = seeded_hash(seed, list(keys), salt="holdout")
     ranked = exact_rank(df.withColumn("_h", h), "_h", keys, groups, buckets, "_rank", "_n")

@@ -114,7 +114,7 @@ def stratified_split(files: DataFrame, train_frac: float = 0.70, val_frac: float
     """
     check_fractions(train_frac, val_frac, test_frac)
     df = files.withColumn("_h", seeded_hash(seed, ["path"], salt="split"))
-    ranked = sampling.exact_rank(df, "_h", ["path"], [class_col], 16, "_rank", "_n")
+    ranked = sampling.exact_rank(df, "_h", ["path"], [class_col], 256, "_rank", "_n")
     if max_per_class is not None:
         ranked = (ranked.where(F.col("_rank") <= max_per_class)
                   .withColumn("_n", F.least(F.col("_n"), F.lit(max_per_class))))
@@ -325,9 +325,9 @@ def image_intake_audit(files: DataFrame, root: str, picked: DataFrame | None) ->
     """Per raw folder: files by kind and size, and the class the folder feeds."""
     parts = with_path_parts(files.select("path", "length", "content", "exif_orientation"), root)
     decodable = decode_sizes(files).select("path", "decoded")
-    shared = content_groups(files).groupBy("content_key").agg(F.collect_list("path").alias("_p"),
-                                                             F.count(F.lit(1)).alias("_k"))
-    shared_paths = shared.where(F.col("_k") > 1).select(F.explode("_p").alias("path"), F.lit(True).alias("_shared"))
+    groups = content_groups(files)
+    sizes = groups.groupBy("content_key").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    shared_paths = groups.join(sizes, "content_key").select("path", F.lit(True).alias("_shared"))
     rows = parts.join(decodable, "path", "left").join(shared_paths, "path", "left")
     out = rows.groupBy("folder").agg(
         F.count(F.lit(1)).alias("files"),
@@ -366,9 +366,10 @@ def download_plan(obs: DataFrame, done: DataFrame | None = None, limit: int | No
         cand = cand.orderBy("id", "url").limit(int(limit))
     if done is not None:
         cand = cand.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    w = Window.partitionBy("file_name").orderBy("id", "url")
-    return (cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("file_name", "id", "url"))
+    # An aggregate, not a ranking window: copies of one name combine map-side,
+    # so a name shared by a large share of the rows never sorts in one task.
+    first = cand.groupBy("file_name").agg(F.min(F.struct("id", "url")).alias("_f"))
+    return first.select("file_name", F.col("_f.id").alias("id"), F.col("_f.url").alias("url"))
 
 
 def _taxon_key(df: DataFrame) -> DataFrame:

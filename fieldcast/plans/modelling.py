@@ -29,6 +29,7 @@ NOISE_COLUMNS = {
     "songs_on_radio": (0, 39),
 }
 NOISE_SEED = 7
+MAX_BROADCAST_SCENARIOS = 100_000
 SPLIT_SEED = 42
 TEST_FRACTION = 0.25
 
@@ -119,7 +120,10 @@ def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineMode
         F.col("avg_wind_mph").cast("double").alias("_s_wind"),
         F.col("precip_in").cast("double").alias("_s_precip"))
     base = latest.withColumnRenamed("date", "base_date")
-    changed = (base.crossJoin(F.broadcast(grid))
+    # The grid is a small fixed table: broadcast it after checking its size,
+    # and fall back to a shuffled pairing if a caller passes a large one.
+    small = grid.limit(MAX_BROADCAST_SCENARIOS + 1).count() <= MAX_BROADCAST_SCENARIOS
+    changed = (base.crossJoin(F.broadcast(grid) if small else grid)
                .withColumns({"max_temp_f": F.col("_s_max"), "mean_humidity_pct": F.col("_s_hum"),
                              "avg_wind_mph": F.col("_s_wind"), "precip_in": F.col("_s_precip"),
                              "temp_3day_avg_f": F.col("_s_max") - 10.0})
