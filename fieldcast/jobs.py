@@ -472,3 +472,8 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, noise and mixed feature sets scored side by side with both models."""
     return mdl.feature_set_comparison(proxy_dataset(spark, tables_dir))
+
+
+def hourly_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean humidity and wind per site from the hourly feed (batch roll-up)."""
+    return wx.hourly_to_daily(read_table(spark, tables_dir, "hourly_weather"))

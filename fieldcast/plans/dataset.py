@@ -192,7 +192,11 @@ def model_dataset_measured(weather: DataFrame, log_df: DataFrame) -> DataFrame:
     weather_cols = ["site_id", "date", *BASIC_COLUMNS]
     joined = logged.select(*log_cols).join(weather.select(*weather_cols), ["site_id", "date"], "inner")
     joined, _ = conform_columns(joined.withColumn("target_type", F.lit(MEASURED_TARGET_TYPE)))
-    order = [F.col("date"), F.col("entered_at"), F.col(TARGET_COL).asc_nulls_last()]
+    # Date, entry time and amount order the rows; the other logged columns
+    # only break remaining ties, so repeated entries always order the same way.
+    order = [F.col("date"), F.col("entered_at"), F.col(TARGET_COL).asc_nulls_last(),
+             *[F.col(c).asc_nulls_first() for c in ("irrigation_unit", "notes", "pivot_runtime_hours",
+                                                    "pivot_speed_pct")]]
     df = add_model_features(joined, ["site_id", "field_name"], order, with_et0_sum=True)
     out = df.where(F.col(TARGET_COL).isNotNull()).select(*MEASURED_COLUMNS)
     return round_doubles(out, DATASET_ROUND_PLACES)
@@ -253,3 +257,45 @@ SELECT site_id, date, 'proxy_et0_minus_precip' AS target_type,
   CAST(dsi AS INTEGER) AS days_since_irrigation, day_of_year, month
 FROM f
 """
+
+
+# Reference statement of the measured-target dataset in DuckDB SQL.
+MODEL_DATASET_MEASURED_SQL = f"""
+WITH w AS ({WEATHER_TABLE_FROM_FEEDS_SQL}
+), l AS (
+  SELECT site_id, lower(regexp_replace(field_name, '^\\s+|\\s+$', '', 'g')) AS field_name, date, irrigation_amount,
+    irrigation_unit, notes, pivot_runtime_hours, pivot_speed_pct, entered_at
+  FROM irrigation_log WHERE date IS NOT NULL
+), j AS (
+  SELECT l.*, w.max_temp_f, w.min_temp_f, w.mean_temp_f, w.mean_humidity_pct, w.precip_in, w.avg_wind_mph,
+    w.max_wind_mph, w.et0_in,
+    row_number() OVER (PARTITION BY l.site_id, l.field_name ORDER BY l.date, l.entered_at,
+                       l.irrigation_amount NULLS LAST, l.irrigation_unit NULLS FIRST, l.notes NULLS FIRST,
+                       l.pivot_runtime_hours NULLS FIRST, l.pivot_speed_pct NULLS FIRST) AS rn
+  FROM l JOIN w ON l.site_id = w.site_id AND l.date = w.date
+), f AS (
+  SELECT *,
+    avg(mean_temp_f) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS t3,
+    avg(mean_temp_f) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS t5,
+    sum(precip_in) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS p3,
+    sum(precip_in) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS p5,
+    avg(avg_wind_mph) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS w3,
+    sum(et0_in) OVER (PARTITION BY site_id, field_name ORDER BY rn ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS e3,
+    rn - coalesce(max(CASE WHEN precip_in >= 0.01 THEN rn END) OVER (PARTITION BY site_id, field_name ORDER BY rn
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS dsr,
+    coalesce(lag(irrigation_amount) OVER (PARTITION BY site_id, field_name ORDER BY rn), 0) AS prev,
+    rn - coalesce(max(CASE WHEN irrigation_amount > 0.001 THEN rn END) OVER (PARTITION BY site_id, field_name
+         ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS dsi
+  FROM j
+)
+SELECT site_id, field_name, date, 'real_farmer_irrigation' AS target_type, {_r4('irrigation_amount')} AS irrigation_amount,
+  irrigation_unit, notes, {_r4('pivot_runtime_hours')} AS pivot_runtime_hours, {_r4('pivot_speed_pct')} AS pivot_speed_pct,
+  {_r4('max_temp_f')} AS max_temp_f, {_r4('min_temp_f')} AS min_temp_f, {_r4('mean_temp_f')} AS mean_temp_f,
+  {_r4('mean_humidity_pct')} AS mean_humidity_pct, {_r4('precip_in')} AS precip_in, {_r4('avg_wind_mph')} AS avg_wind_mph,
+  {_r4('max_wind_mph')} AS max_wind_mph, {_r4('t3')} AS temp_3day_avg_f, {_r4('t5')} AS temp_5day_avg_f,
+  {_r4('p3')} AS precip_3day_sum_in, {_r4('p5')} AS precip_5day_sum_in, {_r4('w3')} AS wind_3day_avg_mph,
+  CAST(dsr AS INTEGER) AS days_since_rain, {_r4('prev')} AS previous_irrigation_amount,
+  CAST(dsi AS INTEGER) AS days_since_irrigation, CAST(dayofyear(date) AS INTEGER) AS day_of_year,
+  CAST(month(date) AS INTEGER) AS month, {_r4('et0_in')} AS et0_in, {_r4('e3')} AS et0_3day_sum_in
+FROM f WHERE irrigation_amount IS NOT NULL
+"""

@@ -196,3 +196,28 @@ def weather_table_from_payloads(payloads: DataFrame) -> DataFrame:
                            ["site_id", "time"], ["payload_rank"]).drop("payload_rank")
     hours = hours.withColumns({c: nan_to_null(F.col(c)) for c in HOURLY_MEASURES})
     return assemble_weather_table(days, hourly_daily_means(hours))
+
+
+def hourly_to_daily(hourly: DataFrame) -> DataFrame:
+    """Daily mean humidity and wind per site from the newest reading of each hour,
+    with the number of distinct hours behind each day; doubles rounded to 3 places."""
+    hours = current_hourly(hourly)
+    means = (hours.withColumn("date", F.to_date(F.col("time")))
+             .groupBy("site_id", "date")
+             .agg(exact_mean(F.col("relative_humidity_2m")).alias("mean_humidity_pct"),
+                  exact_mean(F.col("wind_speed_10m")).alias("avg_wind_mph"),
+                  F.count(F.lit(1)).cast("int").alias("n_hours")))
+    return round_doubles(means, WEATHER_ROUND_PLACES)
+
+
+# Reference statement of the hourly roll-up in DuckDB SQL.
+HOURLY_TO_DAILY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY site_id, "time" ORDER BY fetched_at DESC) AS rk FROM hourly_weather
+)
+SELECT site_id, CAST("time" AS DATE) AS date,
+  round_even(CAST(avg(CAST(CASE WHEN isnan(relative_humidity_2m) THEN NULL ELSE relative_humidity_2m END AS DECIMAL(24,6))) AS DOUBLE) * 1000, 0) / 1000 AS mean_humidity_pct,
+  round_even(CAST(avg(CAST(CASE WHEN isnan(wind_speed_10m) THEN NULL ELSE wind_speed_10m END AS DECIMAL(24,6))) AS DOUBLE) * 1000, 0) / 1000 AS avg_wind_mph,
+  CAST(count(*) AS INTEGER) AS n_hours
+FROM r WHERE rk = 1 GROUP BY 1, 2
+"""

@@ -100,3 +100,22 @@ def test_hand_worked_features(spark):
         assert [r["days_since_rain"] for r in pr] == [1, 2, 0, 1, 0, 1]
         assert [r["previous_irrigation_amount"] for r in pr] == [0, 0.2, 0.1, 0, 0, 0]
         assert [r["days_since_irrigation"] for r in pr] == [0, 0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_measured_dataset_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    got = spark_to_pandas(jobs.model_dataset_measured(spark, d))
+    want = duck(d).execute(ds.MODEL_DATASET_MEASURED_SQL).df()
+    assert list(got.columns) == list(want.columns)
+    key = ["site_id", "field_name", "date", "irrigation_amount", "notes", "pivot_runtime_hours", "entered_at"]
+    key = [k for k in key if k in want.columns]
+    assert_frames_match(got, want, key, rel=0, abs_tol=1.0001e-3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_to_daily_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    got = spark_to_pandas(jobs.hourly_to_daily(spark, d))
+    want = duck(d).execute(wx.HOURLY_TO_DAILY_SQL).df()
+    assert_frames_match(got, want, ["site_id", "date"])
