@@ -20,7 +20,7 @@ from fieldcast.plans import modelling as mdl
 from fieldcast.plans import selection as sel
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
-from fieldcast.session import new_output_dir
+from fieldcast.session import new_output_dir, work_dir
 from fieldcast.sources import fetch, files
 from fieldcast.sources import payloads as pl
 from fieldcast.sources.tables import read_table
@@ -37,6 +37,21 @@ def proxy_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.model_dataset_proxy(_weather(spark, tables_dir))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For results several steps of a job reuse: the feeds are not re-read and
+    re-aggregated per step, and the lineage is cut, so a lost executor only
+    costs re-reading checkpoint files.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _reused_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialized(proxy_dataset(spark, tables_dir))
+
+
 def weather_table_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily weather table per site built from the daily and hourly feeds."""
     return _weather(spark, tables_dir)
@@ -174,12 +189,12 @@ def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 25% random test split of the complete model rows (seed 42)."""
-    return mdl.holdout(proxy_dataset(spark, tables_dir)).select("site_id", "date", "split")
+    return mdl.holdout(_reused_dataset(spark, tables_dir)).select("site_id", "date", "split")
 
 
 def kfold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five shuffled folds of exact, balanced sizes over the complete model rows."""
-    return mdl.kfold(proxy_dataset(spark, tables_dir)).select("site_id", "date", "fold")
+    return mdl.kfold(_reused_dataset(spark, tables_dir)).select("site_id", "date", "fold")
 
 
 def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,20 +204,20 @@ def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the linear model on the weather features; the model is saved."""
-    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir),
+    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir),
                                            save_path=new_output_dir(spark, "linear_model"))
     return preds
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE, RMSE and R² of the linear model's holdout predictions."""
-    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir))
+    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir))
     return _regression_metrics(preds)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the linear model before saving and after reloading in a new session."""
-    data = proxy_dataset(spark, tables_dir)
+    data = _reused_dataset(spark, tables_dir)
     _, model = mdl.linear_irrigation_model(data)
     path = lin.save_model(model, new_output_dir(spark, "linear_model"))
     fresh = spark.newSession()
@@ -213,7 +228,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What-if scenarios scored for every site's latest row with the linear model."""
-    data = proxy_dataset(spark, tables_dir)
+    data = _reused_dataset(spark, tables_dir)
     _, model = mdl.linear_irrigation_model(data)
     latest = rp.latest_rows(data, ["date", *ds.FEATURE_COLUMNS])
     return mdl.score_scenarios(latest, read_table(spark, tables_dir, "irrigation_scenarios"), model)
@@ -221,29 +236,29 @@ def score_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_site_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout quality of a separate linear fit for every site."""
-    return mdl.per_site_linear_models(proxy_dataset(spark, tables_dir))
+    return mdl.per_site_linear_models(_reused_dataset(spark, tables_dir))
 
 
 def best_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated fits of every subset of the 17 features; all results written as CSV."""
-    results = sel.best_subset_search(spark, proxy_dataset(spark, tables_dir))
+    results = sel.best_subset_search(spark, _reused_dataset(spark, tables_dir))
     path = files.write_csv(results, new_output_dir(spark, "subset_search_csv"))
     return spark.read.schema(results.schema).option("header", "true").csv(path)
 
 
 def top_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 best feature subsets of the search; rank 1 is the chosen subset."""
-    return sel.top_subsets(sel.best_subset_search(spark, proxy_dataset(spark, tables_dir)), 15)
+    return sel.top_subsets(sel.best_subset_search(spark, _reused_dataset(spark, tables_dir)), 15)
 
 
 def best_subset_search_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's winning feature subset from its own cross-validated search."""
-    return sel.best_subset_by_site(proxy_dataset(spark, tables_dir))
+    return sel.best_subset_by_site(_reused_dataset(spark, tables_dir))
 
 
 def tune_and_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline versus tuned linear model on the winning subset; the chosen one is refit and saved."""
-    data = proxy_dataset(spark, tables_dir)
+    data = _reused_dataset(spark, tables_dir)
     best = sel.top_subsets(sel.best_subset_search(spark, data), 1).first()
     table, model = sel.tune_and_finalize(data, best["features"].split(", "))
     model.write().save(new_output_dir(spark, "tuned_linear_model"))
@@ -260,7 +275,7 @@ def _class_split(spark: SparkSession, tables_dir: str):
     files, root = _files(spark, tables_dir)
     scan = cr.image_file_scan(files, root)
     picked = cr.class_alias_join(scan.select("folder"), read_table(spark, tables_dir, "class_aliases"))
-    split = cr.stratified_split(cr.class_files(scan, picked))
+    split = materialized(cr.stratified_split(cr.class_files(scan, picked)))
     return files, picked, split
 
 
@@ -456,7 +471,7 @@ def mlp_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the neural irrigation model; weights and history are saved."""
     from fieldcast.operators.mlp import save_mlp
 
-    preds, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
+    preds, model = mdl.mlp_irrigation_model(_reused_dataset(spark, tables_dir))
     base = new_output_dir(spark, "mlp_model")
     save_mlp(model, spark, f"{base}/model")
     spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double").write.json(f"{base}/history")
@@ -465,13 +480,13 @@ def mlp_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation loss per epoch of the neural irrigation model."""
-    _, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
+    _, model = mdl.mlp_irrigation_model(_reused_dataset(spark, tables_dir))
     return spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double")
 
 
 def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, noise and mixed feature sets scored side by side with both models."""
-    return mdl.feature_set_comparison(proxy_dataset(spark, tables_dir))
+    return mdl.feature_set_comparison(_reused_dataset(spark, tables_dir))
 
 
 def hourly_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -212,9 +212,13 @@ def resize(arr: np.ndarray, size: int) -> np.ndarray:
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
-def normalize(data: bytes, orientation: int | None, size: int = 160) -> tuple[np.ndarray, int, int]:
-    """Decode, orient, centre-crop and resize; returns (pixels, width, height before crop)."""
-    arr = orient(decode(data), orientation)
+def normalize(data: bytes, orientation: int | None, size: int = 160, decoder=None) -> tuple[np.ndarray, int, int]:
+    """Decode, orient, centre-crop and resize; returns (pixels, width, height before crop).
+
+    ``decoder`` (bytes -> (h, w, 3) uint8 array, raising DecodeError) replaces
+    the built-in PNG/BMP decoder, for example one backed by an imaging library.
+    """
+    arr = orient((decoder or decode)(data), orientation)
     h, w = arr.shape[:2]
     left, top, right, bottom = crop_box(w, h)
     return resize(arr[top:bottom, left:right], size), w, h

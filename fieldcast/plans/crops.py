@@ -147,17 +147,22 @@ def output_path(split_col: str = "split", class_col: str = "class_name", index_c
 DECODE_SCHEMA = "path string, decoded boolean, width int, height int, error string"
 
 
-def decode_sizes(files: DataFrame) -> DataFrame:
-    """Whether each file decodes completely, and its size after EXIF orientation."""
+def decode_sizes(files: DataFrame, decoder=None) -> DataFrame:
+    """Whether each file decodes completely, and its size after EXIF orientation.
+
+    ``decoder`` optionally replaces the built-in decoder (see
+    :func:`fieldcast.operators.imaging.normalize`).
+    """
     src = files.select("path", "content", "exif_orientation")
+    decode = decoder or imaging.decode
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for path, content, orient in zip(pdf["path"], pdf["content"], pdf["exif_orientation"]):
                 try:
-                    w, h = imaging.image_size(content)
-                    w, h = imaging.oriented_size(w, h, orient)
+                    arr = decode(content)
+                    w, h = imaging.oriented_size(arr.shape[1], arr.shape[0], orient)
                     out.append((path, True, w, h, None))
                 except imaging.DecodeError as e:
                     out.append((path, False, None, None, str(e)))
@@ -167,9 +172,9 @@ def decode_sizes(files: DataFrame) -> DataFrame:
     return src.mapInPandas(run, DECODE_SCHEMA)
 
 
-def image_crop_boxes(files: DataFrame) -> DataFrame:
+def image_crop_boxes(files: DataFrame, decoder=None) -> DataFrame:
     """Oriented size and centred square crop box of every decodable file."""
-    sizes = decode_sizes(files).where("decoded")
+    sizes = decode_sizes(files, decoder).where("decoded")
     side = F.least("width", "height")
     left = F.floor((F.col("width") - side) / 2).cast("int")
     top = F.floor((F.col("height") - side) / 2).cast("int")
@@ -181,7 +186,7 @@ NORMALIZE_SCHEMA = ("path string, status string, error string, original_width in
                     "processed_width int, processed_height int, pixels binary")
 
 
-def normalize_images(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
+def normalize_images(files: DataFrame, size: int = IMAGE_SIZE, decoder=None) -> DataFrame:
     """Decode, orient, convert to RGB, centre-crop and resize every file.
 
     ``pixels`` holds ``size * size * 3`` RGB bytes row by row; files that do
@@ -194,7 +199,7 @@ def normalize_images(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
             out = []
             for path, content, orient in zip(pdf["path"], pdf["content"], pdf["exif_orientation"]):
                 try:
-                    px, w, h = imaging.normalize(content, orient, size)
+                    px, w, h = imaging.normalize(content, orient, size, decoder)
                     out.append((path, "ok", None, w, h, size, size, px.tobytes()))
                 except imaging.DecodeError as e:
                     out.append((path, "undecodable", str(e), None, None, None, None, None))
@@ -211,7 +216,7 @@ MANIFEST_COLUMNS = ["source_path", "split", "class_name", "output_path", "origin
                     "original_height", "processed_width", "processed_height"]
 
 
-def image_dataset(files: DataFrame, split_rows: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
+def image_dataset(files: DataFrame, split_rows: DataFrame, size: int = IMAGE_SIZE, decoder=None) -> DataFrame:
     """Split, numbered and normalised images with their manifest columns.
 
     Numbering comes from the split (before decoding), so undecodable files
@@ -219,7 +224,7 @@ def image_dataset(files: DataFrame, split_rows: DataFrame, size: int = IMAGE_SIZ
     """
     planned = split_rows.select("path", "class_name", "split", "split_index")
     content = files.select("path", "content", "exif_orientation").join(planned.select("path"), "path", "left_semi")
-    norm = normalize_images(content, size)
+    norm = normalize_images(content, size, decoder)
     out = planned.join(norm, "path")
     return out.select(F.col("path").alias("source_path"), "split", "class_name",
                       output_path().alias("output_path"), "original_width", "original_height",

@@ -34,18 +34,23 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.25
 
 
+def _noise_columns(seed: int, keys: Sequence[str]) -> dict:
+    return {name: seeded_integer(seed, list(keys), lo, hi, salt=name) for name, (lo, hi) in NOISE_COLUMNS.items()}
+
+
 def noise_features(dataset: DataFrame, seed: int = NOISE_SEED, keys: Sequence[str] = KEYS) -> DataFrame:
     """Five seeded uniform integers per row: features that should predict nothing.
 
     Each column hashes (seed, column name, row key), so values do not depend
     on partitioning, on the weather or on each other.
     """
-    cols = {name: seeded_integer(seed, list(keys), lo, hi, salt=name) for name, (lo, hi) in NOISE_COLUMNS.items()}
+    cols = _noise_columns(seed, keys)
     return dataset.select(*keys, *[cols[n].alias(n) for n in NOISE_COLUMNS])
 
 
-def with_noise(dataset: DataFrame, seed: int = NOISE_SEED) -> DataFrame:
-    return dataset.join(noise_features(dataset, seed), KEYS)
+def with_noise(dataset: DataFrame, seed: int = NOISE_SEED, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The dataset with the noise columns added in place (they depend only on the row key)."""
+    return dataset.withColumns(_noise_columns(seed, keys))
 
 
 def model_rows(dataset: DataFrame, features: Sequence[str], target: str = TARGET_COL) -> DataFrame:

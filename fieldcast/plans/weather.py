@@ -182,9 +182,13 @@ def weather_table_from_payloads(payloads: DataFrame) -> DataFrame:
     takes the values of the newest counting payload (latest fetch, then the
     larger payload id); JSON null and NaN become NULL.
     """
+    from fieldcast.session import work_dir
     from fieldcast.sources import payloads as pl
 
-    ok = pl.ok_payloads(payloads)
+    # Bodies are parsed once: the parsed valid payloads feed both the daily
+    # and the hourly branch, so they are checkpointed to the shared folder.
+    work_dir(payloads.sparkSession)
+    ok = pl.ok_payloads(payloads).checkpoint(eager=True)
     ranks = pl.payload_order(ok)
     value_cols = list(DAILY_RENAMES.values())
     daily = pl.unnest_daily(ok).join(ranks, "payload_id")
