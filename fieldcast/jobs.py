@@ -48,24 +48,45 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder and return the written table.
+
+    The returned DataFrame reads the files, so callers see exactly what was
+    stored, in the stored column order.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _reused_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialized(proxy_dataset(spark, tables_dir))
 
 
 def weather_table_from_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily weather table per site built from the daily and hourly feeds."""
-    return _weather(spark, tables_dir)
+    """Daily weather table per site built from the daily and hourly feeds, written as Parquet."""
+    return publish(_weather(spark, tables_dir), "weather_table")
 
 
 def model_dataset_proxy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model-ready daily table per site with the proxy target and 17 features."""
-    return proxy_dataset(spark, tables_dir)
+    """Model-ready daily table per site with the proxy target and 17 features.
+
+    The dataset is written in its fixed column order, with its per-site
+    metadata records as JSON beside it.
+    """
+    data = publish(proxy_dataset(spark, tables_dir), "model_dataset_proxy")
+    files.write_json_records(ds.dataset_metadata(data), new_output_dir(spark, "model_dataset_proxy_metadata"))
+    return data
 
 
 def model_dataset_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model-ready table per site and field with the logged irrigation target."""
-    return ds.model_dataset_measured(_weather(spark, tables_dir),
-                                     read_table(spark, tables_dir, "irrigation_log"))
+    """Model-ready table per site and field with the logged irrigation target, written with its metadata."""
+    data = publish(ds.model_dataset_measured(_weather(spark, tables_dir),
+                                             read_table(spark, tables_dir, "irrigation_log")),
+                   "model_dataset_measured")
+    meta = ds.dataset_metadata(data, ["site_id", "field_name"], using_proxy_target=False)
+    files.write_json_records(meta, new_output_dir(spark, "model_dataset_measured_metadata"))
+    return data
 
 
 def _farms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +188,10 @@ def weather_hourly_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_table_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily weather table per site from raw archive payloads."""
-    return wx.weather_table_from_payloads(read_table(spark, tables_dir, "weather_payloads"))
+    """Daily weather table per site from raw archive payloads; failing payloads are quarantined."""
+    payloads = read_table(spark, tables_dir, "weather_payloads")
+    pl.quarantined_payloads(payloads).write.parquet(new_output_dir(spark, "payload_quarantine"))
+    return publish(wx.weather_table_from_payloads(payloads), "weather_table_from_payloads")
 
 
 def weather_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,8 +227,10 @@ def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the linear model on the weather features; the model is saved."""
-    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir),
-                                           save_path=new_output_dir(spark, "linear_model"))
+    base = new_output_dir(spark, "linear_model")
+    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir), save_path=f"{base}/model")
+    preds = materialized(preds)
+    _regression_metrics(preds).write.json(f"{base}/holdout_metrics")
     return preds
 
 
@@ -220,9 +245,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = _reused_dataset(spark, tables_dir)
     _, model = mdl.linear_irrigation_model(data)
     path = lin.save_model(model, new_output_dir(spark, "linear_model"))
-    fresh = spark.newSession()
-    reloaded = lin.load_model(path)
-    del fresh
+    reloaded = lin.load_model(path, session=spark.newSession())
     return mdl.model_roundtrip(data, model, reloaded)
 
 
@@ -242,8 +265,11 @@ def per_site_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated fits of every subset of the 17 features; all results written as CSV."""
     results = sel.best_subset_search(spark, _reused_dataset(spark, tables_dir))
-    path = files.write_csv(results, new_output_dir(spark, "subset_search_csv"))
-    return spark.read.schema(results.schema).option("header", "true").csv(path)
+    base = new_output_dir(spark, "subset_search")
+    path = files.write_csv(results, f"{base}/all_subsets")
+    written = spark.read.schema(results.schema).option("header", "true").csv(path)
+    sel.top_subsets(written, 1).write.json(f"{base}/winner")
+    return written
 
 
 def top_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:

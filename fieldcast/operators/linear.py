@@ -98,8 +98,12 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, session=None) -> PipelineModel:
+    """Load a saved pipeline, optionally through another session."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 
 
 # ----- sufficient statistics -------------------------------------------------
