@@ -255,8 +255,8 @@ def write_image_dataset(dataset: DataFrame, out_dir: str) -> dict:
 
 def split_counts(classes: DataFrame, split_rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Planned and written images per class and split, zeros included."""
-    grid = classes.select("class_name").distinct().crossJoin(
-        F.broadcast(split_rows.sparkSession.createDataFrame([(s,) for s in SPLITS], "split string")))
+    grid = (classes.select("class_name").distinct()
+            .withColumn("split", F.explode(F.array(*[F.lit(s) for s in SPLITS]))))
     planned = split_rows.groupBy("class_name", "split").agg(F.count(F.lit(1)).alias("planned"))
     written = manifest.groupBy("class_name", "split").agg(F.count(F.lit(1)).alias("written"))
     out = grid.join(planned, ["class_name", "split"], "left").join(written, ["class_name", "split"], "left")

@@ -202,3 +202,27 @@ def test_embedding_is_deterministic_and_incremental(spark):
     existing = spark.createDataFrame(first.head(3)[["path", "backbone", "embedding", "computed_at"]])
     rest = clf.embed_images(norm, existing=existing).count()
     assert rest == len(first) - 3
+
+
+def test_image_dataset_and_split_count_laws(spark):
+    d = tables_dir("sf0.1")
+    manifest = spark_to_pandas(jobs.image_dataset(spark, d))
+    assert manifest.output_path.is_unique
+    counts = spark_to_pandas(jobs.split_counts(spark, d))
+    assert len(counts) == 2 * 3
+    split = spark_to_pandas(jobs.stratified_split(spark, d))
+    raw = pd.read_parquet(f"{d}/image_files.parquet")
+    decodable = set()
+    for p, c in zip(raw.path, raw.content):
+        try:
+            imaging.decode(c)
+            decodable.add(p)
+        except imaging.DecodeError:
+            pass
+    for cls, g in split.groupby("class_name"):
+        got = counts[counts.class_name == cls]
+        assert got.planned.sum() == len(g)
+        assert got.written.sum() == len(set(g.path) & decodable)
+    per = manifest.groupby(["class_name", "split"]).size()
+    for r in counts.itertuples():
+        assert per.get((r.class_name, r.split), 0) == r.written
