@@ -20,7 +20,7 @@ from fieldcast.plans import modelling as mdl
 from fieldcast.plans import selection as sel
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
-from fieldcast.session import new_output_dir, work_dir
+from fieldcast.session import materialize, new_output_dir
 from fieldcast.sources import fetch, files
 from fieldcast.sources import payloads as pl
 from fieldcast.sources.tables import read_table
@@ -38,14 +38,8 @@ def proxy_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
-
-    For results several steps of a job reuse: the feeds are not re-read and
-    re-aggregated per step, and the lineage is cut, so a lost executor only
-    costs re-reading checkpoint files.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """A result several steps of a job reuse, computed once (see :func:`fieldcast.session.materialize`)."""
+    return materialize(df)
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:
@@ -408,7 +402,7 @@ def _trained(spark: SparkSession, tables_dir: str):
     """(examples, vocabulary, fitted model, saved path) of the crop classifier."""
     _, _, split = _class_split(spark, tables_dir)
     vocab = cr.class_vocabulary(split)
-    examples = clf.training_examples(read_table(spark, tables_dir, "image_embeddings"), split, vocab).persist()
+    examples = materialize(clf.training_examples(read_table(spark, tables_dir, "image_embeddings"), split, vocab))
     model = clf.fit_classifier(examples)
     path = clf.save_classifier(model, vocab, new_output_dir(spark, "crop_classifier"))
     return examples, vocab, model, path

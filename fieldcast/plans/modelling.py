@@ -15,7 +15,7 @@ from fieldcast.operators import linear as lin
 from fieldcast.operators import sampling
 from fieldcast.operators.metrics import regression_metrics
 from fieldcast.plans.dataset import FEATURE_COLUMNS, TARGET_COL
-from fieldcast.session import ship_package
+from fieldcast.session import materialize, ship_package
 
 KEYS = ["site_id", "date"]
 # The notebook's weather feature set.
@@ -87,9 +87,9 @@ def linear_irrigation_model(dataset: DataFrame, features: Sequence[str] = WEATHE
                             ) -> tuple[DataFrame, PipelineModel]:
     """Holdout predictions of OLS on standardised features, and the fitted model.
 
-    The split rows are cached: the fit and the scoring both read them.
+    The split rows are materialised once: the fit and the scoring both read them.
     """
-    split_rows = holdout(dataset, features).persist()
+    split_rows = materialize(holdout(dataset, features))
     model = linear_fit(split_rows, features)
     if save_path:
         lin.save_model(model, save_path, overwrite)
@@ -215,7 +215,7 @@ def mlp_irrigation_model(dataset: DataFrame, features: Sequence[str] = WEATHER_F
     from fieldcast.operators.mlp import train_mlp
 
     feats = lin.require_features(features)
-    rows = (split_rows if split_rows is not None else holdout(dataset, feats)).persist()
+    rows = split_rows if split_rows is not None else materialize(holdout(dataset, feats))
     model = train_mlp(with_validation_flag(rows), feats, TARGET_COL, hidden=hidden, epochs=epochs,
                       learning_rate=learning_rate)
     test = rows.where(F.col("split") == "test")
@@ -240,7 +240,7 @@ def feature_set_comparison(dataset: DataFrame, feature_sets: dict | None = None,
             raise ValueError(f"feature set {name!r} is empty")
     every = sorted({c for feats in sets.values() for c in feats})
     data = with_noise(dataset)
-    split_rows = holdout(data, every).persist()
+    split_rows = materialize(holdout(data, every))
     counts = split_rows.groupBy().agg(F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
                                       F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
     results = []

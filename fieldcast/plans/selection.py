@@ -16,6 +16,7 @@ from fieldcast.operators import sampling
 from fieldcast.operators import subsets as sub
 from fieldcast.plans.dataset import FEATURE_COLUMNS, TARGET_COL
 from fieldcast.plans.modelling import KEYS, SPLIT_SEED, kfold, model_rows
+from fieldcast.session import materialize
 
 
 def best_subset_search(spark: SparkSession, dataset: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
@@ -56,7 +57,7 @@ def tune_and_finalize(dataset: DataFrame, features: Sequence[str], folds: int =
     grid with the same folds. Returns (scores table, chosen fitted model).
     """
     feats = list(features)
-    rows = kfold(dataset, feats, folds, seed).persist()
+    rows = materialize(kfold(dataset, feats, folds, seed))
     assembled = VectorAssembler(inputCols=feats, outputCol="_features").transform(rows)
     lr = LinearRegression(featuresCol="_features", labelCol=TARGET_COL, solver="normal", standardization=True)
     grid = (ParamGridBuilder().addGrid(lr.regParam, list(reg_params))

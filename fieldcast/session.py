@@ -51,6 +51,17 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and continue from the files.
+
+    Used for intermediate results that later steps read several times: no
+    executor memory stays pinned, and the lineage is cut, so a lost executor
+    costs a re-read of checkpoint files rather than a recomputation.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the work folder for one job run."""
     base = work_dir(spark)
