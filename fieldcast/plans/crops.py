@@ -269,19 +269,17 @@ def labelled_image_scan(spark, images_dir: str, split: str, vocabulary: DataFram
 
     A missing train split fails; another missing split yields no rows.
     """
-    import os
-
-    from fieldcast.session import local_path
+    from pyspark.errors import AnalysisException
 
     path = f"{images_dir}/split={split}"
     schema = "output_path string, height int, width int, channels int, pixels binary, class_name string"
-    exists = os.path.isdir(local_path(path)) if "://" not in path or path.startswith("file:") else True
-    if not exists:
+    try:
+        imgs = spark.read.option("basePath", images_dir).parquet(path)
+    except AnalysisException as e:
         if split == "train":
-            raise FileNotFoundError(f"training split missing: {path}")
+            raise FileNotFoundError(f"training split missing: {path}") from e
         return spark.createDataFrame([], schema).select(
             "output_path", "class_name", F.lit(None).cast("int").alias("class_index"), "height", "width", "channels")
-    imgs = spark.read.option("basePath", images_dir).parquet(path)
     return (imgs.join(F.broadcast(vocabulary), "class_name", "left")
             .select("output_path", "class_name", "class_index", "height", "width", "channels"))
 
@@ -406,19 +404,16 @@ def observation_audit(obs: DataFrame) -> DataFrame:
 
 def fetch_images(plan: DataFrame, out_dir: str, fetcher=None, timeout: float = 30.0,
                  partitions: int | None = None) -> DataFrame:
-    """Download every planned photo into ``out_dir`` (a folder the executors share).
+    """Download every planned photo into ``out_dir``, one file per planned name.
 
-    One file per planned name; a failed fetch is recorded with its error and
-    the run continues. Files are written under a temporary name and renamed,
-    so a stop never leaves a partial file that a rerun would skip.
+    ``out_dir`` is any folder the executors can reach (a local or mounted
+    path, or a URI that Arrow's file-system layer opens, such as HDFS or S3).
+    A failed fetch is recorded with its error and the run continues. Files are
+    written under a temporary name and then moved into place, so a stop never
+    leaves a partial file that a rerun would skip.
     """
-    import os
     import urllib.request
 
-    from fieldcast.session import local_path
-
-    target = local_path(out_dir)
-
     def http(url: str) -> bytes:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.read()
@@ -426,16 +421,24 @@ def fetch_images(plan: DataFrame, out_dir: str, fetcher=None, timeout: float = 3
     fetch = fetcher or http
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
+        from pyarrow import fs as pafs
+
+        from fieldcast.session import local_path
+
+        if "://" in out_dir and not out_dir.startswith("file:"):
+            filesystem, root = pafs.FileSystem.from_uri(out_dir)
+        else:
+            filesystem, root = pafs.LocalFileSystem(), local_path(out_dir)
+        filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             out = []
             for name, oid, url in zip(pdf["file_name"], pdf["id"], pdf["url"]):
                 try:
                     data = fetch(url)
-                    tmp = os.path.join(target, f".{name}.part")
-                    with open(tmp, "wb") as fh:
+                    tmp = f"{root}/.{name}.part"
+                    with filesystem.open_output_stream(tmp) as fh:
                         fh.write(data)
-                    os.replace(tmp, os.path.join(target, name))
+                    filesystem.move(tmp, f"{root}/{name}")
                     out.append((name, oid, url, "ok", len(data), None))
                 except Exception as e:  # recorded per file; the run continues
                     out.append((name, oid, url, "failed", None, f"{type(e).__name__}: {e}"))

@@ -226,3 +226,20 @@ def test_image_dataset_and_split_count_laws(spark):
     per = manifest.groupby(["class_name", "split"]).size()
     for r in counts.itertuples():
         assert per.get((r.class_name, r.split), 0) == r.written
+
+
+def test_labelled_scan_missing_splits(spark, scratch):
+    d = tables_dir("sf0.01")
+    files = spark.read.parquet(f"{d}/image_files.parquet")
+    root = cr.detect_root(files)
+    scan = cr.image_file_scan(files, root)
+    picked = cr.class_alias_join(scan.select("folder"), spark.read.parquet(f"{d}/class_aliases.parquet"))
+    split = cr.stratified_split(cr.class_files(scan, picked))
+    train_only = split.where(F.col("split") == "train")
+    out = cr.write_image_dataset(cr.image_dataset(files, train_only), f"{scratch}/ds")
+    vocab = cr.class_vocabulary(split)
+    got = cr.labelled_image_scan(spark, out["images"], "train", vocab).toPandas()
+    assert len(got) > 0 and set(got.height) == {160} and set(got.channels) == {3}
+    assert cr.labelled_image_scan(spark, out["images"], "test", vocab).count() == 0
+    with pytest.raises(FileNotFoundError):
+        cr.labelled_image_scan(spark, f"{scratch}/nothing", "train", vocab)
