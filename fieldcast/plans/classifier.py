@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.hashing import seeded_uniform
-from fieldcast.operators import imaging
 from fieldcast.operators.metrics import classifier_metrics
 from fieldcast.session import ship_package
 
