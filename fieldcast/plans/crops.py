@@ -34,7 +34,10 @@ class MissingClassError(ValueError):
 def detect_root(files: DataFrame) -> str:
     """The folder holding the class folders: the common directory of all paths.
 
-    Computed from the least and greatest path only (one small aggregate).
+    Computed from the least and greatest path only (one small aggregate). It
+    needs files in at least two first-level folders, which any listing with
+    two classes has; with a single folder that folder itself would be taken
+    as the root.
     """
     row = files.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
     if row is None or row.lo is None:
