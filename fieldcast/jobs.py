@@ -222,7 +222,7 @@ def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linear_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the linear model on the weather features; the model is saved."""
     base = new_output_dir(spark, "linear_model")
-    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir), save_path=f"{base}/model")
+    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir), save_path=f"{base}/model")
     preds = materialized(preds)
     _regression_metrics(preds).write.json(f"{base}/holdout_metrics")
     return preds
@@ -230,7 +230,7 @@ def linear_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE, RMSE and R² of the linear model's holdout predictions."""
-    preds, _ = mdl.linear_irrigation_model(_reused_dataset(spark, tables_dir))
+    preds, _ = mdl.linear_irrigation_model(proxy_dataset(spark, tables_dir))
     return _regression_metrics(preds)
 
 
@@ -258,7 +258,7 @@ def per_site_linear_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated fits of every subset of the 17 features; all results written as CSV."""
-    results = sel.best_subset_search(spark, _reused_dataset(spark, tables_dir))
+    results = sel.best_subset_search(spark, proxy_dataset(spark, tables_dir))
     base = new_output_dir(spark, "subset_search")
     path = files.write_csv(results, f"{base}/all_subsets")
     written = spark.read.schema(results.schema).option("header", "true").csv(path)
@@ -268,12 +268,12 @@ def best_subset_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 best feature subsets of the search; rank 1 is the chosen subset."""
-    return sel.top_subsets(sel.best_subset_search(spark, _reused_dataset(spark, tables_dir)), 15)
+    return sel.top_subsets(sel.best_subset_search(spark, proxy_dataset(spark, tables_dir)), 15)
 
 
 def best_subset_search_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's winning feature subset from its own cross-validated search."""
-    return sel.best_subset_by_site(_reused_dataset(spark, tables_dir))
+    return sel.best_subset_by_site(proxy_dataset(spark, tables_dir))
 
 
 def tune_and_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,7 +492,7 @@ def mlp_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout predictions of the neural irrigation model; weights and history are saved."""
     from fieldcast.operators.mlp import save_mlp
 
-    preds, model = mdl.mlp_irrigation_model(_reused_dataset(spark, tables_dir))
+    preds, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
     base = new_output_dir(spark, "mlp_model")
     save_mlp(model, spark, f"{base}/model")
     spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double").write.json(f"{base}/history")
@@ -501,13 +501,13 @@ def mlp_irrigation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation loss per epoch of the neural irrigation model."""
-    _, model = mdl.mlp_irrigation_model(_reused_dataset(spark, tables_dir))
+    _, model = mdl.mlp_irrigation_model(proxy_dataset(spark, tables_dir))
     return spark.createDataFrame(model.history, "epoch int, train_loss double, val_loss double")
 
 
 def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather, noise and mixed feature sets scored side by side with both models."""
-    return mdl.feature_set_comparison(_reused_dataset(spark, tables_dir))
+    return mdl.feature_set_comparison(proxy_dataset(spark, tables_dir))
 
 
 def hourly_to_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
