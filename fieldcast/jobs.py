@@ -42,13 +42,13 @@ def materialized(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def publish(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder and return the written table.
+def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet (to ``path`` or a fresh folder) and return the written table.
 
     The returned DataFrame reads the files, so callers see exactly what was
     stored, in the stored column order.
     """
-    path = new_output_dir(df.sparkSession, name)
+    path = path or new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -68,18 +68,20 @@ def model_dataset_proxy(spark: SparkSession, tables_dir: str) -> DataFrame:
     The dataset is written in its fixed column order, with its per-site
     metadata records as JSON beside it.
     """
-    data = publish(proxy_dataset(spark, tables_dir), "model_dataset_proxy")
-    files.write_json_records(ds.dataset_metadata(data), new_output_dir(spark, "model_dataset_proxy_metadata"))
+    base = new_output_dir(spark, "model_dataset_proxy")
+    data = publish(proxy_dataset(spark, tables_dir), "model_dataset_proxy", f"{base}/data")
+    files.write_json_records(ds.dataset_metadata(data), f"{base}/metadata")
     return data
 
 
 def model_dataset_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready table per site and field with the logged irrigation target, written with its metadata."""
+    base = new_output_dir(spark, "model_dataset_measured")
     data = publish(ds.model_dataset_measured(_weather(spark, tables_dir),
                                              read_table(spark, tables_dir, "irrigation_log")),
-                   "model_dataset_measured")
+                   "model_dataset_measured", f"{base}/data")
     meta = ds.dataset_metadata(data, ["site_id", "field_name"], using_proxy_target=False)
-    files.write_json_records(meta, new_output_dir(spark, "model_dataset_measured_metadata"))
+    files.write_json_records(meta, f"{base}/metadata")
     return data
 
 
@@ -89,8 +91,10 @@ def _farms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site metadata record of the proxy dataset, written as JSON and read back."""
-    meta = ds.dataset_metadata(proxy_dataset(spark, tables_dir))
-    path = files.write_json_records(meta, new_output_dir(spark, "dataset_metadata"))
+    base = new_output_dir(spark, "model_dataset_proxy")
+    data = publish(proxy_dataset(spark, tables_dir), "model_dataset_proxy", f"{base}/data")
+    meta = ds.dataset_metadata(data)
+    path = files.write_json_records(meta, f"{base}/metadata")
     return files.read_json_records(spark, path, meta.schema)
 
 
