@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -48,3 +50,32 @@ def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON records back with a declared schema (no inference)."""
     return spark.read.schema(schema).json(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def read_weather_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A headed daily weather CSV; it must exist and have a ``date`` column (parsed as a date)."""
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"weather file not found: {path}")
+    df = read_csv(spark, path, ["date"], schema)
+    return df.withColumn("date", F.to_date(F.col("date")))
+
+
+def read_irrigation_csv_if_present(spark: SparkSession, path: str,
+                                   schema: T.StructType | None = None) -> DataFrame | None:
+    """A headed irrigation log CSV, or None when there is no file (no log means the proxy target).
+
+    When present it must have ``date`` and ``irrigation_amount`` columns.
+    """
+    if not _exists(spark, path):
+        return None
+    df = read_csv(spark, path, ["date", "irrigation_amount"], schema)
+    return df.withColumns({"date": F.to_date(F.col("date")),
+                           "irrigation_amount": F.col("irrigation_amount").cast("double")})
