@@ -465,3 +465,78 @@ def files_present(spark, folder: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], "file_name string")
     return listing.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
+
+
+# ----- reference statements (DuckDB SQL over the input tables) ---------------------------
+
+_ROOT_SQL = """
+bounds AS (SELECT min(path) AS lo, max(path) AS hi FROM image_files),
+common AS (SELECT max(i) AS n FROM bounds, range(0, least(length(lo), length(hi)) + 1) t(i)
+           WHERE substr(lo, 1, i) = substr(hi, 1, i)),
+root AS (SELECT substr(lo, 1, n - strpos(reverse(substr(lo, 1, n)), '/') + 1) AS root FROM bounds, common),
+parts AS (
+  SELECT path, length, regexp_extract(substr(path, length(root) + 1), '^([^/]*)/', 1) AS folder,
+    regexp_extract(path, '([^/]*)$', 1) AS file_name
+  FROM image_files, root
+)"""
+
+_NORM = "translate(regexp_replace(lower({0}), '^\\s+|\\s+$', '', 'g'), '_-', '  ')"
+
+IMAGE_FILE_SCAN_SQL = f"""
+WITH {_ROOT_SQL.strip()},
+s AS (SELECT *, lower(regexp_replace(regexp_extract(file_name, '^.+(\\.[^.]*)$', 1), '^\\.', '')) AS suffix FROM parts)
+SELECT path, folder, file_name, suffix, length FROM s
+WHERE suffix IN ({", ".join(f"'{x}'" for x in IMAGE_SUFFIXES)})
+"""
+
+CLASS_ALIAS_JOIN_SQL = f"""
+WITH {_ROOT_SQL.strip()},
+folders AS (SELECT DISTINCT folder FROM parts),
+m AS (
+  SELECT a.class_name, f.folder, a.alias, a.priority,
+    row_number() OVER (PARTITION BY a.class_name ORDER BY a.priority, f.folder) AS rn
+  FROM class_aliases a JOIN folders f ON {_NORM.format('a.alias')} = {_NORM.format('f.folder')}
+)
+SELECT class_name, folder, alias, CAST(priority AS INTEGER) AS priority FROM m WHERE rn = 1
+"""
+
+_USABLE_SQL = """
+trimmed AS (SELECT *, regexp_replace(image_url, '^\\s+|\\s+$', '', 'g') AS url FROM crop_observations),
+usable AS (
+  SELECT *, CAST(id AS VARCHAR) || coalesce(nullif(regexp_extract(regexp_extract(
+      regexp_replace(regexp_replace(url, '^([A-Za-z][A-Za-z0-9+.\\-]*:)?//[^/?#]*', ''), '[?#].*$', ''),
+      '([^/]*)$', 1), '^.+(\\.[^.]*)$', 1), ''), '.jpg') AS file_name
+  FROM trimmed WHERE url IS NOT NULL AND url <> ''
+),
+plan AS (
+  SELECT file_name, id, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY id, url) AS rn FROM usable) WHERE rn = 1
+)"""
+
+DOWNLOAD_PLAN_SQL = f"""
+WITH {_USABLE_SQL.strip()}
+SELECT file_name, id, url FROM plan
+"""
+
+OBSERVATION_AUDIT_SQL = f"""
+WITH {_USABLE_SQL.strip()},
+per AS (
+  SELECT taxon_name, count(*) AS rows, count(DISTINCT id) AS observations,
+    count(*) FILTER (WHERE image_url IS NULL OR regexp_replace(image_url, '^\\s+|\\s+$', '', 'g') = '') AS no_url
+  FROM crop_observations GROUP BY taxon_name
+),
+planned AS (
+  SELECT o.taxon_name, count(*) AS planned
+  FROM (SELECT DISTINCT taxon_name, id FROM crop_observations) o JOIN plan p ON o.id = p.id GROUP BY o.taxon_name
+),
+named AS (SELECT file_name, count(*) AS k FROM usable GROUP BY file_name),
+coll AS (
+  SELECT u.taxon_name, count(*) FILTER (WHERE n.k > 1) AS collisions
+  FROM usable u JOIN named n ON u.file_name = n.file_name GROUP BY u.taxon_name
+)
+SELECT per.taxon_name, per.rows, per.observations, per.no_url, coalesce(planned.planned, 0) AS planned,
+  coalesce(coll.collisions, 0) AS collisions
+FROM per
+LEFT JOIN planned ON per.taxon_name IS NOT DISTINCT FROM planned.taxon_name
+LEFT JOIN coll ON per.taxon_name IS NOT DISTINCT FROM coll.taxon_name
+"""

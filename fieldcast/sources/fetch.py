@@ -125,3 +125,17 @@ def append_payloads(fetched: DataFrame, payload_table: str) -> None:
     """Append the successful fetches to a Parquet payload table."""
     as_payload_rows(fetched).write.mode("append").parquet(payload_table)
 
+
+
+# Reference statement of the fetch plan in DuckDB SQL.
+WEATHER_FETCH_PLAN_SQL = f"""
+SELECT s.site_id, s.latitude, s.longitude,
+  CASE WHEN s.timezone IS NULL OR regexp_replace(s.timezone, '^\\s+|\\s+$', '', 'g') = ''
+       THEN '{DEFAULT_TIMEZONE}' ELSE regexp_replace(s.timezone, '^\\s+|\\s+$', '', 'g') END AS timezone,
+  s.start_date, s.end_date
+FROM weather_sites s
+WHERE s.start_date <= s.end_date AND NOT EXISTS (
+  SELECT 1 FROM weather_payloads p
+  WHERE p.site_id = s.site_id AND p.requested_start = s.start_date AND p.requested_end = s.end_date
+    AND p.http_status = 200 AND json_valid(p.body))
+"""
