@@ -540,3 +540,14 @@ FROM per
 LEFT JOIN planned ON per.taxon_name IS NOT DISTINCT FROM planned.taxon_name
 LEFT JOIN coll ON per.taxon_name IS NOT DISTINCT FROM coll.taxon_name
 """
+
+DUPLICATE_IMAGES_SQL = f"""
+WITH {_ROOT_SQL.strip()},
+g AS (
+  SELECT i.content, min(p.path) AS first_path, count(*) AS n_copies, max(p.length) AS length,
+    list_sort(list(p.path)) AS paths, list_sort(list(DISTINCT p.folder)) AS folders
+  FROM image_files i JOIN parts p ON i.path = p.path
+  WHERE i.length > 0 GROUP BY i.content
+)
+SELECT first_path, n_copies, length, paths, folders FROM g WHERE n_copies > 1
+"""

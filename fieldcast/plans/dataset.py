@@ -299,3 +299,22 @@ SELECT site_id, field_name, date, 'real_farmer_irrigation' AS target_type, {_r4(
   CAST(month(date) AS INTEGER) AS month, {_r4('et0_in')} AS et0_in, {_r4('e3')} AS et0_3day_sum_in
 FROM f WHERE irrigation_amount IS NOT NULL
 """
+
+
+# Reference statements in DuckDB SQL for the log load and the metadata records.
+IRRIGATION_LOG_LOAD_SQL = "SELECT * FROM irrigation_log WHERE date IS NOT NULL"
+
+DATASET_METADATA_SQL = f"""
+WITH m AS ({MODEL_DATASET_PROXY_SQL}
+)
+SELECT site_id, '{TARGET_COL}' AS target_col, '{PROXY_TARGET_TYPE}' AS target_type,
+  [{", ".join(f"'{c}'" for c in FEATURE_COLUMNS)}] AS feature_cols, true AS using_proxy_target,
+  count(*) AS rows, strftime(min(date), '%Y-%m-%d') AS date_min, strftime(max(date), '%Y-%m-%d') AS date_max
+FROM m GROUP BY site_id
+"""
+
+MODEL_DATASET_MEASURED_INCREMENTAL_SQL = f"""
+SELECT site_id, field_name, date, target_type, irrigation_amount, irrigation_unit, previous_irrigation_amount,
+  days_since_irrigation, days_since_rain, temp_3day_avg_f, precip_3day_sum_in, et0_3day_sum_in
+FROM ({MODEL_DATASET_MEASURED_SQL})
+"""

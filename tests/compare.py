@@ -12,6 +12,8 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not hasattr(v, "item") or type(v).__name__ == "ndarray":
+        return list(v.tolist())
     try:
         if pd.isna(v):
             return None
@@ -24,6 +26,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
