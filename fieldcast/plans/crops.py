@@ -467,7 +467,7 @@ def files_present(spark, folder: str) -> DataFrame:
     return listing.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"))
 
 
-# ----- reference statements (DuckDB SQL over the input tables) ---------------------------
+# ----- check statements (DuckDB SQL over the input tables) ---------------------------
 
 _ROOT_SQL = """
 bounds AS (SELECT min(path) AS lo, max(path) AS hi FROM image_files),

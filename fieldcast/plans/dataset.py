@@ -225,8 +225,8 @@ def _r4(c: str) -> str:
     return f"round_even({c} * 10000, 0) / 10000"
 
 
-# Reference statement of the proxy model dataset in DuckDB SQL, built on the
-# reference statement of the weather table; tests compare the job with it.
+# Check statement of the proxy model dataset in DuckDB SQL, built on the
+# check statement of the weather table; tests compare the job with it.
 MODEL_DATASET_PROXY_SQL = f"""
 WITH w AS ({WEATHER_TABLE_FROM_FEEDS_SQL}
 ), p AS (
@@ -259,7 +259,7 @@ FROM f
 """
 
 
-# Reference statement of the measured-target dataset in DuckDB SQL.
+# Check statement of the measured-target dataset in DuckDB SQL.
 MODEL_DATASET_MEASURED_SQL = f"""
 WITH w AS ({WEATHER_TABLE_FROM_FEEDS_SQL}
 ), l AS (
@@ -301,7 +301,7 @@ FROM f WHERE irrigation_amount IS NOT NULL
 """
 
 
-# Reference statements in DuckDB SQL for the log load and the metadata records.
+# Check statements in DuckDB SQL for the log load and the metadata records.
 IRRIGATION_LOG_LOAD_SQL = "SELECT * FROM irrigation_log WHERE date IS NOT NULL"
 
 DATASET_METADATA_SQL = f"""

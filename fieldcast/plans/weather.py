@@ -115,7 +115,7 @@ def site_farms(daily: DataFrame) -> DataFrame:
     return daily.groupBy("site_id").agg(F.max("farm_id").alias("farm_id"))
 
 
-# Reference statement of the daily weather table, in DuckDB SQL over the
+# Check statement of the daily weather table, in DuckDB SQL over the
 # views daily_weather and hourly_weather; tests compare the job with it.
 WEATHER_TABLE_FROM_FEEDS_SQL = """
 WITH d_ranked AS (
@@ -214,7 +214,7 @@ def hourly_to_daily(hourly: DataFrame) -> DataFrame:
     return round_doubles(means, WEATHER_ROUND_PLACES)
 
 
-# Reference statement of the hourly roll-up in DuckDB SQL.
+# Check statement of the hourly roll-up in DuckDB SQL.
 HOURLY_TO_DAILY_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY site_id, "time" ORDER BY fetched_at DESC) AS rk FROM hourly_weather
@@ -250,7 +250,7 @@ SELECT * FROM ({WEATHER_TABLE_FROM_FEEDS_SQL})
 """
 
 
-# Reference statement of the payload-built weather table: valid payloads are
+# Check statement of the payload-built weather table: valid payloads are
 # unnested into feed-shaped rows whose fetch order is the payload's rank by
 # (fetched_at, payload_id), then the feed statement applies.
 WEATHER_TABLE_FROM_PAYLOADS_SQL = _payload_table_sql()

@@ -127,7 +127,7 @@ def append_payloads(fetched: DataFrame, payload_table: str) -> None:
 
 
 
-# Reference statement of the fetch plan in DuckDB SQL.
+# Check statement of the fetch plan in DuckDB SQL.
 WEATHER_FETCH_PLAN_SQL = f"""
 SELECT s.site_id, s.latitude, s.longitude,
   CASE WHEN s.timezone IS NULL OR regexp_replace(s.timezone, '^\\s+|\\s+$', '', 'g') = ''

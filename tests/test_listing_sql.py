@@ -1,4 +1,4 @@
-"""Listing, planning and audit jobs against their reference SQL."""
+"""Listing, planning and audit jobs against their check SQL."""
 
 from __future__ import annotations
 

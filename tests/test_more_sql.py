@@ -1,4 +1,4 @@
-"""Current tables, log load, metadata and duplicates against their reference SQL."""
+"""Current tables, log load, metadata and duplicates against their check SQL."""
 
 from __future__ import annotations
 

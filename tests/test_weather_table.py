@@ -1,4 +1,4 @@
-"""The daily weather table and the proxy model dataset against reference SQL
+"""The daily weather table and the proxy model dataset against check SQL
 and against a straightforward per-site pandas computation."""
 
 from __future__ import annotations
