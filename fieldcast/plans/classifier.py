@@ -182,6 +182,26 @@ def training_history(model: LogisticRegressionModel, examples: DataFrame) -> Dat
     return per_iter, final
 
 
+def classifier_learning_curve(examples: DataFrame, iterations=(1, 3, 10, 30, 100),
+                              reg_param: float = 0.01) -> DataFrame:
+    """Loss and accuracy on train and val after 1, 3, 10, ... optimiser iterations.
+
+    Each point is a fit stopped after that many iterations, scored on both
+    splits: the table form of a training curve for an optimiser that does not
+    expose its intermediate weights.
+    """
+    parts = []
+    for k in iterations:
+        model = fit_classifier(examples, reg_param=reg_param, max_iter=k)
+        scored = class_one_probability(model, examples.where(F.col("split").isin("train", "val")), "p")
+        parts.append(classifier_metrics(scored, "label", "p", groups=["split"])
+                     .select(F.lit(k).alias("iteration"), "split", "n", "log_loss", "accuracy"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def save_classifier(model: LogisticRegressionModel, vocabulary: DataFrame, path: str) -> str:
     """Save the model and, beside it, the class list as JSON records in index order."""
     model.write().save(f"{path}/model")
