@@ -425,7 +425,7 @@ def train_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_iter, final = clf.training_history(model, examples)
     per_iter.write.json(f"{path}/history/objective")
     final.write.json(f"{path}/history/final_metrics")
-    clf.classifier_learning_curve(examples).write.json(f"{path}/history/train_val_curve")
+    clf.classifier_learning_curve(examples, final_model=model).write.json(f"{path}/history/train_val_curve")
     return _test_predictions(model, examples)
 
 

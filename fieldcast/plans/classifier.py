@@ -183,16 +183,19 @@ def training_history(model: LogisticRegressionModel, examples: DataFrame) -> Dat
 
 
 def classifier_learning_curve(examples: DataFrame, iterations=(1, 3, 10, 30, 100),
-                              reg_param: float = 0.01) -> DataFrame:
+                              reg_param: float = 0.01, final_model: LogisticRegressionModel | None = None
+                              ) -> DataFrame:
     """Loss and accuracy on train and val after 1, 3, 10, ... optimiser iterations.
 
     Each point is a fit stopped after that many iterations, scored on both
     splits: the table form of a training curve for an optimiser that does not
-    expose its intermediate weights.
+    expose its intermediate weights. ``final_model``, fitted with the largest
+    iteration count, is reused for the last point.
     """
     parts = []
     for k in iterations:
-        model = fit_classifier(examples, reg_param=reg_param, max_iter=k)
+        reuse = final_model is not None and k == max(iterations) and final_model.getMaxIter() == k
+        model = final_model if reuse else fit_classifier(examples, reg_param=reg_param, max_iter=k)
         scored = class_one_probability(model, examples.where(F.col("split").isin("train", "val")), "p")
         parts.append(classifier_metrics(scored, "label", "p", groups=["split"])
                      .select(F.lit(k).alias("iteration"), "split", "n", "log_loss", "accuracy"))
