@@ -359,11 +359,14 @@ def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared 160 x 160 dataset written by split and class; returns the manifest."""
-    f, _, split = _class_split(spark, tables_dir)
-    out = cr.write_image_dataset(cr.image_dataset(f, split), new_output_dir(spark, "image_dataset"))
-    return files.read_csv_text(spark, out["manifest"], cr.MANIFEST_COLUMNS).select(
+    f, picked, split = _class_split(spark, tables_dir)
+    base = new_output_dir(spark, "image_dataset")
+    out = cr.write_image_dataset(cr.image_dataset(f, split), base)
+    manifest = files.read_csv_text(spark, out["manifest"], cr.MANIFEST_COLUMNS).select(
         "source_path", "split", "class_name", "output_path",
         *[F.col(c).cast("int").alias(c) for c in cr.MANIFEST_COLUMNS[4:]])
+    files.write_csv(cr.split_counts(picked, split, manifest), f"{base}/counts")
+    return manifest
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -238,8 +238,9 @@ def write_image_dataset(dataset: DataFrame, out_dir: str) -> dict:
 
     Layout below ``out_dir``: ``images/split=<s>/class_name=<c>/`` (Parquet:
     output_path, height, width, channels, pixels), ``manifest/`` (CSV),
-    ``rejects/`` (CSV of undecodable files). ``out_dir`` must be new: nothing
-    is deleted or overwritten.
+    ``rejects/`` (CSV of undecodable files); the job adds ``counts/`` (see
+    :func:`split_counts`). ``out_dir`` must be new: nothing is deleted or
+    overwritten.
     """
     from fieldcast.sources.files import write_csv
 
