@@ -64,15 +64,31 @@ def archive_request(row: dict) -> dict:
             "timezone": row["timezone"], **REQUEST_UNITS}
 
 
-def http_fetcher(url: str = ARCHIVE_URL, timeout: float = 60.0) -> Fetcher:
-    """A fetcher doing one HTTP GET per request; returns (status, body)."""
+# HTTP statuses worth retrying: rate limiting and transient server errors.
+RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+
+def http_fetcher(url: str = ARCHIVE_URL, timeout: float = 60.0, retries: int = 3,
+                 backoff_seconds: float = 2.0) -> Fetcher:
+    """A fetcher doing an HTTP GET per request; returns (status, body).
+
+    Rate-limited and transient server answers are retried ``retries`` times
+    with exponential backoff; the last answer is returned either way.
+    """
+    import time
+
     def fetch(params: dict) -> tuple[int | None, str | None]:
         full = f"{url}?{urllib.parse.urlencode(params)}"
-        try:
-            with urllib.request.urlopen(full, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as e:
-            return e.code, e.read().decode("utf-8", errors="replace")
+        for attempt in range(retries + 1):
+            try:
+                with urllib.request.urlopen(full, timeout=timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8", errors="replace")
+            except urllib.error.HTTPError as e:
+                status, body = e.code, e.read().decode("utf-8", errors="replace")
+                if status not in RETRY_STATUSES or attempt == retries:
+                    return status, body
+            time.sleep(backoff_seconds * (2 ** attempt))
+        return None, None
     return fetch
 
 
