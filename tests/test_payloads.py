@@ -147,3 +147,35 @@ def test_fetch_then_plan_is_empty(spark, scratch):
     fetch.append_payloads(spark.createDataFrame(fetched, fetch.FETCH_SCHEMA), table)
     plan2, _ = fetch.weather_fetch_plan(sites, spark.read.parquet(table))
     assert [r.site_id for r in plan2.collect()] == [2]
+
+
+def test_http_fetcher_retries_rate_limits(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    from fieldcast.sources import fetch
+
+    answers = [429, 503, 200]
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(url, timeout):
+        # Made-up answers for the test: two transient failures, then a body.
+        code = answers.pop(0)
+        if code != 200:
+            raise urllib.error.HTTPError(url, code, "busy", {}, io.BytesIO(b'{"error":true}'))
+        return Response(b'{"daily":{}}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    status, body = fetch.http_fetcher(retries=3, backoff_seconds=0.0)({"latitude": 1})
+    assert (status, body) == (200, '{"daily":{}}') and not answers
+    answers.extend([400])
+    assert fetch.http_fetcher(retries=3, backoff_seconds=0.0)({"latitude": 1})[0] == 400
