@@ -193,7 +193,7 @@ def weather_table_from_payloads(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def weather_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive requests still to make; sites with an invalid range are logged."""
+    """Archive requests still to make; sites with an invalid range are written to a report folder."""
     plan, invalid = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
                                              read_table(spark, tables_dir, "weather_payloads"))
     invalid.select("site_id", "start_date", "end_date").write.parquet(
