@@ -108,9 +108,10 @@ def test_measured_dataset_matches_sql(spark, folder):
     got = spark_to_pandas(jobs.model_dataset_measured(spark, d))
     want = duck(d).execute(ds.MODEL_DATASET_MEASURED_SQL).df()
     assert list(got.columns) == list(want.columns)
-    key = ["site_id", "field_name", "date", "irrigation_amount", "notes", "pivot_runtime_hours", "entered_at"]
-    key = [k for k in key if k in want.columns]
-    assert_frames_match(got, want, key, rel=0, abs_tol=1.0001e-3)
+    key = ["site_id", "field_name", "date", "irrigation_amount", "notes", "irrigation_unit",
+           "pivot_runtime_hours", "pivot_speed_pct", "previous_irrigation_amount"]
+    assert_frames_match(got.fillna({"notes": "", "irrigation_unit": ""}), want.fillna({"notes": "", "irrigation_unit": ""}),
+                        key, rel=0, abs_tol=1e-12)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
