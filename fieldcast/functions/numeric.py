@@ -39,10 +39,6 @@ def round_doubles(df: DataFrame, places: int, exclude: Iterable[str] = ()) -> Da
                       for c in df.columns])
 
 
-def nan_columns_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.withColumns({c: nan_to_null(F.col(c)) for c in columns})
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when the denominator is NULL or 0 (never an ANSI error)."""
     return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(num / den)

@@ -77,14 +77,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
