@@ -44,3 +44,25 @@ def test_inspection_sample_laws(spark):
     assert len({r.path for r in first}) == len(first)
     assert all(split[r.path] == "train" for r in first)
     assert sorted(r.path for r in first) == sorted(r.path for r in again)
+
+
+def test_intake_audit_counts(spark):
+    import pandas as pd
+
+    d = tables_dir("sf0.1")
+    got = jobs.image_intake_audit(spark, d).toPandas()
+    raw = pd.read_parquet(f"{d}/image_files.parquet")
+    assert got.files.sum() == len(raw) and got.bytes.sum() == raw.length.sum()
+    assert got["empty"].sum() == (raw.length == 0).sum()
+    assert (got.image_suffix <= got.files).all() and (got.decodable <= got.files).all()
+    picked = {r.folder: r.class_name for r in jobs.class_alias_join(spark, d).collect()}
+    assert {r.folder: r.class_name for r in got.itertuples() if r.class_name} == picked
+
+
+def test_classify_images_laws(spark):
+    d = tables_dir("sf0.1")
+    got = jobs.classify_images(spark, d).toPandas()
+    paths = spark.read.parquet(f"{d}/image_embeddings.parquet").select("path").distinct().count()
+    assert len(got) == paths and got.image.is_unique
+    assert got.confidence.between(0.5, 1.0).all()
+    assert ((got.raw_probability_class_1 >= 0.5) == (got.predicted_label == "garbanzo")).all()
