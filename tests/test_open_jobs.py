@@ -66,3 +66,15 @@ def test_classify_images_laws(spark):
     assert len(got) == paths and got.image.is_unique
     assert got.confidence.between(0.5, 1.0).all()
     assert ((got.raw_probability_class_1 >= 0.5) == (got.predicted_label == "garbanzo")).all()
+
+
+def test_feature_set_comparison_laws(spark):
+    got = jobs.feature_set_comparison(spark, tables_dir("sf0.01")).toPandas()
+    assert len(got) == 6 and set(got.feature_set) == {"weather", "noise", "mixed"}
+    n = got.n_train + got.n_test
+    assert (got.n_test == (0.25 * n).apply(lambda v: int(-(-v // 1)))).all()
+    assert got.n_test.nunique() == 1
+    for model in ("linear", "mlp"):
+        rows = got[got.model == model].set_index("feature_set")
+        assert rows.loc["noise", "r2"] < 0.05
+        assert rows.loc["weather", "r2"] - rows.loc["noise", "r2"] >= 0.2
