@@ -78,3 +78,8 @@ def test_feature_set_comparison_laws(spark):
         rows = got[got.model == model].set_index("feature_set")
         assert rows.loc["noise", "r2"] < 0.05
         assert rows.loc["weather", "r2"] - rows.loc["noise", "r2"] >= 0.2
+
+
+def test_class_vocabulary_round_trip(spark):
+    rows = jobs.class_vocabulary(spark, tables_dir("sf0.01")).collect()
+    assert [(r.class_index, r.class_name) for r in rows] == [(0, "alfalfa"), (1, "garbanzo")]
