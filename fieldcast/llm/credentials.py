@@ -59,7 +59,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null texts are empty; null owners or repositories count as one owner or repository.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = F.concat(*(found(text, rank, *kind[1:]) for rank, kind in enumerate([*KINDS, BARE])))
+    labelled_spans = F.concat(*(found(text, rank, *kind[1:]) for rank, kind in enumerate(KINDS)))
+    alone = F.filter(found(text, len(KINDS), *BARE[1:]), lambda b: ~F.exists(
+        labelled_spans, lambda s: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    spans = F.concat(labelled_spans, alone)
     scanned = stored(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
@@ -78,8 +81,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.max("repositories").alias("max_repositories")))
 
     base = F.filter("found", lambda s: s["rank"] < len(KINDS))
-    counts = [F.size(F.filter("found", lambda s, r=r: s["rank"] == r)).cast("bigint").alias(f"n_{kind[0]}")
-              for r, kind in enumerate(KINDS)]
+    ranks = F.transform("found", lambda s: s["rank"])
+    counts = [(F.size("found") - F.size(F.array_remove(ranks, rank))).cast("bigint").alias(f"n_{kind[0]}")
+              for rank, kind in enumerate(KINDS)]
     return scanned.join(graded, "row", "left").select(
         F.col("id").alias(id_col), *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
         F.coalesce(span_list(F.col("all")), F.lit("")).alias("spans"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -89,7 +88,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         table = ChunkTable(shared.value)
         end = np.array([table.processor.eos_id()], np.int32)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 500):
                 ids = [np.concatenate((table.encode_long(t), end)) for t in part.column(1).to_pylist()]
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -103,7 +102,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
     return rows.mapInArrow(encode, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
 
-def slices(batch: pa.RecordBatch, column: int, rows: int = 500) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with few rows, so that Python objects of only some texts exist at once."""
     for start in range(0, len(batch), rows):
         yield batch.slice(start, rows)
@@ -114,7 +113,7 @@ def decode_ids(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> Data
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            for part in slices(batch, 1, 100):
+            for part in slices(batch, 100):
                 texts = [processor.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
 
@@ -129,13 +128,11 @@ def token_counts(df: DataFrame, model: bytes) -> Callable[[str], Column]:
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @lru_cache(1)
-    def table() -> ChunkTable:
-        return ChunkTable(shared.value)
-
     @F.pandas_udf("bigint")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(table().encode_long(t)) for t in texts], dtype="int64")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = ChunkTable(shared.value)
+        for texts in batches:
+            yield pd.Series([len(table.encode_long(t)) for t in texts], dtype="int64")
 
     return count
 
