@@ -225,32 +225,3 @@ SELECT site_id, CAST("time" AS DATE) AS date,
   CAST(count(*) AS INTEGER) AS n_hours
 FROM r WHERE rk = 1 GROUP BY 1, 2
 """
-
-
-def _payload_table_sql() -> str:
-    from fieldcast.sources.payloads import PAYLOAD_STATUS_SQL
-
-    daily_cols = ", ".join(f"unnest(CAST(json_extract(body, '$.daily.{m}') AS DOUBLE[])) AS {m}" for m in DAILY_MEASURES)
-    hourly_cols = ", ".join(f"unnest(CAST(json_extract(body, '$.hourly.{m}') AS DOUBLE[])) AS {m}"
-                            for m in HOURLY_MEASURES)
-    return f"""
-WITH ok AS (
-  SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY fetched_at, payload_id) AS payload_rank
-  FROM ({PAYLOAD_STATUS_SQL}) WHERE status = 'ok'
-), daily_weather AS (
-  SELECT site_id, CAST(t AS DATE) AS date, {", ".join(DAILY_MEASURES)}, payload_rank AS fetched_at
-  FROM (SELECT site_id, payload_rank, unnest(CAST(json_extract(body, '$.daily.time') AS VARCHAR[])) AS t,
-          {daily_cols} FROM ok)
-), hourly_weather AS (
-  SELECT site_id, strptime(t, '%Y-%m-%dT%H:%M') AS "time", {", ".join(HOURLY_MEASURES)}, payload_rank AS fetched_at
-  FROM (SELECT site_id, payload_rank, unnest(CAST(json_extract(body, '$.hourly.time') AS VARCHAR[])) AS t,
-          {hourly_cols} FROM ok)
-)
-SELECT * FROM ({WEATHER_TABLE_FROM_FEEDS_SQL})
-"""
-
-
-# Check statement of the payload-built weather table: valid payloads are
-# unnested into feed-shaped rows whose fetch order is the payload's rank by
-# (fetched_at, payload_id), then the feed statement applies.
-WEATHER_TABLE_FROM_PAYLOADS_SQL = _payload_table_sql()
