@@ -126,16 +126,36 @@ def gram_from_row(row, n_cols: int) -> np.ndarray:
     return g
 
 
-def solve_ols(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least-squares coefficients from normal equations, batched over leading axes.
+def centred(gram: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """(row count, means, centred cross-products) of a Gram matrix of [1, x..., y].
 
-    Uses a direct solve and falls back to the pseudo-inverse (the minimum-norm
-    solution) when a system is singular, as with a constant feature.
+    A column that varies by no more than rounding errors has cross-products of 0.
     """
-    try:
-        beta = np.linalg.solve(a, b[..., None])[..., 0]
-        if np.all(np.isfinite(beta)):
-            return beta
-    except np.linalg.LinAlgError:
-        pass
+    n = gram[0, 0]
+    mean = gram[0, 1:] / max(n, 1)
+    cross = gram[1:, 1:] - n * np.outer(mean, mean)
+    varies = np.diag(cross) > 1e-12 * np.diag(gram)[1:]
+    return n, mean, cross * np.outer(varies, varies)
+
+
+def well_conditioned(a: np.ndarray, least: float = 1e-8) -> bool:
+    """Whether features with these centred cross-products are clearly independent.
+
+    Every subset of such features then is as well, since the smallest eigenvalue
+    of a correlation matrix can only grow when features are left out.
+    """
+    spread = np.sqrt(np.maximum(np.diag(a), 0))
+    if not np.all(spread > 1e-6 * spread.max(initial=0)) or not spread.size:
+        return False
+    return bool(np.linalg.eigvalsh(a / np.outer(spread, spread))[0] > least)
+
+
+def solve_ols(a: np.ndarray, b: np.ndarray, independent: bool) -> np.ndarray:
+    """Least-squares coefficients from centred cross-products, batched over leading axes.
+
+    Unless the features are known to be independent, this is the solution of least
+    norm, so a constant feature gets coefficient 0.
+    """
+    if independent:
+        return np.linalg.solve(a, b[..., None])[..., 0]
     return np.einsum("...ij,...j->...i", np.linalg.pinv(a, rcond=1e-12, hermitian=True), b)

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.hashing import seeded_hash
 
-# An offsets table known to have at most this many rows is broadcast; with
-# groups its size is unknown up front and the join is left to adaptive
-# execution, which broadcasts it at run time only when it measures small.
-MAX_BROADCAST_OFFSET_ROWS = 200_000
+#: Hash ranges that are sorted on their own, so up to so many tasks can rank. Ranks don't depend on it.
+RANK_BUCKETS = 1 << 16
 
 
 def exact_rank(df: DataFrame, hash_col: str, tiebreak: Sequence[str], groups: Sequence[str] = (),
-               buckets: int = 64, rank_col: str = "_rank", size_col: str | None = None) -> DataFrame:
+               buckets: int = RANK_BUCKETS, rank_col: str = "_rank", size_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: 1-based rank by (hash, tiebreak) within ``groups``.
 
     ``hash_col`` must be a bigint in [0, 2^32). With ``size_col`` the group's
@@ -41,9 +39,6 @@ def exact_rank(df: DataFrame, hash_col: str, tiebreak: Sequence[str], groups: Se
         (F.sum("_n").over(wg.rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
         *([F.sum("_n").over(Window.partitionBy(*groups)).alias(size_col)] if size_col else []))
     offsets = offsets.fillna(0, subset=["_off"])
-    if not groups and buckets <= MAX_BROADCAST_OFFSET_ROWS:
-        # Without groups the table has at most ``buckets`` rows.
-        offsets = F.broadcast(offsets)
     wb = Window.partitionBy(*groups, "_bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tiebreak])
     ranked = b.join(offsets, [*groups, "_bucket"]).withColumn(
         rank_col, (F.col("_off") + F.row_number().over(wb)).cast("long"))
@@ -51,7 +46,7 @@ def exact_rank(df: DataFrame, hash_col: str, tiebreak: Sequence[str], groups: Se
 
 
 def holdout_split(df: DataFrame, keys: Sequence[str], test_frac: float = 0.25, seed: int = 42,
-                  groups: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+                  groups: Sequence[str] = (), buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``split``: exactly ceil(test_frac * n) 'test' rows per group, the rest 'train'."""
     h = seeded_hash(seed, list(keys), salt="holdout")
     ranked = exact_rank(df.withColumn("_h", h), "_h", keys, groups, buckets, "_rank", "_n")
@@ -61,7 +56,7 @@ def holdout_split(df: DataFrame, keys: Sequence[str], test_frac: float = 0.25, s
 
 
 def kfold_assign(df: DataFrame, keys: Sequence[str], k: int = 5, seed: int = 42,
-                 groups: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+                 groups: Sequence[str] = (), buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``fold`` in 0..k-1: folds 0..(n mod k)-1 get floor(n/k)+1 rows, others floor(n/k)."""
     h = seeded_hash(seed, list(keys), salt="kfold")
     ranked = exact_rank(df.withColumn("_h", h), "_h", keys, groups, buckets, "_rank")

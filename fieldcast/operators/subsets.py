@@ -52,58 +52,39 @@ def fold_grams(rows: DataFrame, features: Sequence[str], target: str, fold_col:
                                             *lin.gram_aggregates([f"_z{i}" for i in range(len(cols))]))
 
 
-def centre_grams(g: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Re-express fold Gram matrices for centred, scaled features and a centred target.
+def centre_grams(g: np.ndarray) -> np.ndarray:
+    """Fold Gram matrices of [1, x..., y] re-expressed around the overall means, which keeps later sums exact."""
+    total = g.sum(axis=0)
+    shift = np.eye(g.shape[1])
+    shift[1:, 0] = -total[0, 1:] / total[0, 0]
+    return np.einsum("ij,fjk,lk->fil", shift, g, shift)
 
-    With ``z' = M z`` (features to z-scores, target minus its mean, the
-    constant kept) each fold matrix becomes ``M G M'``. Fits and scores are
-    unchanged; the centred systems are far better conditioned.
-    """
-    p2 = g.shape[1]
-    n = counts.sum()
-    tot = g.sum(axis=0)
-    mean = tot[0, 1:] / n
-    var = np.maximum(np.diag(tot)[1:] / n - mean ** 2, 0)
-    scale = np.where(var > 0, np.sqrt(var), 1.0)
-    scale[-1] = 1.0
-    m = np.eye(p2)
-    m[1:, 0] = -mean / scale
-    m[1:, 1:] = np.diag(1 / scale)
-    return np.einsum("ij,fjk,lk->fil", m, g, m)
-
-
-def evaluate_masks(masks: np.ndarray, grams: np.ndarray, counts: np.ndarray, p: int) -> np.ndarray:
+
+def evaluate_masks(masks: np.ndarray, grams: np.ndarray, p: int) -> np.ndarray:
     """CV metrics of each subset mask: columns r2_mean, r2_std, rmse_mean, rmse_std.
 
-    ``grams`` has shape (folds, p + 2, p + 2) in the order [1, x..., y].
+    ``grams`` has shape (folds, p + 2, p + 2) in the order [1, x..., y]. Each
+    fold is scored by the fit on the sum of the other folds' matrices.
     """
-    total = grams.sum(axis=0)
-    train = total[None, :, :] - grams
-    y = p + 1
-    out = np.empty((len(masks), 4))
-    sizes = np.array([bin(int(m)).count("1") for m in masks])
     bits = ((masks[:, None] >> np.arange(p)[None, :]) & 1).astype(bool)
-    for k in np.unique(sizes):
-        sel = np.nonzero(sizes == k)[0]
-        idx = np.zeros((len(sel), k + 1), dtype=int)
-        idx[:, 1:] = np.nonzero(bits[sel])[1].reshape(len(sel), k) + 1
-        a = train[:, idx[:, :, None], idx[:, None, :]]          # (folds, m, k+1, k+1)
-        b = train[:, idx, y]                                      # (folds, m, k+1)
-        beta = lin.solve_ols(a, b)
-        gs = grams[:, idx, y]                                     # (folds, m, k+1)
-        gss = grams[:, idx[:, :, None], idx[:, None, :]]
-        gyy = grams[:, y, y][:, None]
-        sse = gyy - 2 * np.einsum("fmi,fmi->fm", beta, gs) + np.einsum("fmi,fmij,fmj->fm", beta, gss, beta, optimize=True)
-        n_f = counts[:, None]
-        sst = gyy - grams[:, 0, y][:, None] ** 2 / n_f
-        with np.errstate(divide="ignore", invalid="ignore"):
-            r2 = np.where(sst > 0, 1 - sse / sst, np.where(np.abs(sse) <= 1e-12, 1.0, 0.0))
-        rmse = np.sqrt(np.maximum(sse, 0) / n_f)
-        out[sel, 0] = r2.mean(axis=0)
-        out[sel, 1] = r2.std(axis=0)
-        out[sel, 2] = rmse.mean(axis=0)
-        out[sel, 3] = rmse.std(axis=0)
-    return out
+    sizes = bits.sum(axis=1)
+    r2, rmse = np.empty((len(grams), len(masks))), np.empty((len(grams), len(masks)))
+    for fold, own in enumerate(grams):
+        _, mean, train = lin.centred(np.delete(grams, fold, axis=0).sum(axis=0))
+        independent = lin.well_conditioned(train[:p, :p])
+        n, total = own[0, 0], own[0, 1:]
+        test = own[1:, 1:] - np.outer(total, mean) - np.outer(mean, total) + n * np.outer(mean, mean)
+        sst = own[p + 1, p + 1] - own[0, p + 1] ** 2 / n
+        for k in np.unique(sizes):
+            sel = np.nonzero(sizes == k)[0]
+            idx = np.nonzero(bits[sel])[1].reshape(len(sel), k)
+            square = idx[:, :, None], idx[:, None, :]
+            beta = lin.solve_ols(train[square], train[idx, p], independent)
+            sse = (test[p, p] - 2 * np.einsum("mi,mi->m", beta, test[idx, p])
+                   + np.einsum("mi,mij,mj->m", beta, test[square], beta, optimize=True))
+            r2[fold, sel] = 1 - sse / sst if sst > 0 else np.where(np.abs(sse) <= 1e-12, 1.0, 0.0)
+            rmse[fold, sel] = np.sqrt(np.maximum(sse, 0) / n)
+    return np.stack((r2.mean(axis=0), r2.std(axis=0), rmse.mean(axis=0), rmse.std(axis=0)), axis=1)
 
 
 def grams_to_arrays(grams: DataFrame, n_cols: int, fold_col: str = "fold") -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +104,7 @@ def search(spark, rows: DataFrame, features: Sequence[str], target: str, fold_co
     feats = list(features)
     p = len(feats)
     g, counts = grams_to_arrays(fold_grams(rows, feats, target, fold_col), p + 1)
-    g = centre_grams(g, counts)
+    g = centre_grams(g)
     names = np.array(feats)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +112,7 @@ def search(spark, rows: DataFrame, features: Sequence[str], target: str, fold_co
             masks = pdf["mask"].to_numpy(dtype=np.int64)
             if len(masks) == 0:
                 continue
-            m = evaluate_masks(masks, g, counts, p)
+            m = evaluate_masks(masks, g, p)
             bits = ((masks[:, None] >> np.arange(p)[None, :]) & 1).astype(bool)
             yield pd.DataFrame({
                 "n_features": bits.sum(axis=1).astype(np.int32),
@@ -201,7 +182,7 @@ def best_subset_per_group(rows: DataFrame, features: Sequence[str], target: str,
                 masks = np.array_split(all_masks, chunks)[rec["chunk"]]
                 if len(masks) == 0:
                     continue
-                res = evaluate_masks(masks, centre_grams(g, counts), counts, p)
+                res = evaluate_masks(masks, centre_grams(g), p)
                 sizes = np.array([bin(int(x)).count("1") for x in masks])
                 best = np.lexsort((sizes, res[:, 2], -res[:, 0]))[0]
                 bits = ((masks[best] >> np.arange(p)) & 1).astype(bool)

@@ -29,7 +29,6 @@ NOISE_COLUMNS = {
     "songs_on_radio": (0, 39),
 }
 NOISE_SEED = 7
-MAX_BROADCAST_SCENARIOS = 100_000
 SPLIT_SEED = 42
 TEST_FRACTION = 0.25
 
@@ -112,9 +111,7 @@ def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineMode
     """Score what-if weather for every site's latest row.
 
     Each scenario replaces four weather inputs and sets temp_3day_avg_f to
-    max_temp_f - 10. The scenario table is a fixed-size grid, so pairing it
-    with every site's single latest row is a broadcast of that grid, not a
-    pairing of data rows; the output has sites x scenarios rows by definition.
+    max_temp_f - 10. The output has sites x scenarios rows by definition.
     """
     feats = lin.model_features(model)
     uses_noise = any(c in noise_columns for c in feats)
@@ -125,10 +122,7 @@ def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineMode
         F.col("avg_wind_mph").cast("double").alias("_s_wind"),
         F.col("precip_in").cast("double").alias("_s_precip"))
     base = latest.withColumnRenamed("date", "base_date")
-    # The grid is a small fixed table: broadcast it after checking its size,
-    # and fall back to a shuffled pairing if a caller passes a large one.
-    small = grid.limit(MAX_BROADCAST_SCENARIOS + 1).count() <= MAX_BROADCAST_SCENARIOS
-    changed = (base.crossJoin(F.broadcast(grid) if small else grid)
+    changed = (base.crossJoin(grid)
                .withColumns({"max_temp_f": F.col("_s_max"), "mean_humidity_pct": F.col("_s_hum"),
                              "avg_wind_mph": F.col("_s_wind"), "precip_in": F.col("_s_precip"),
                              "temp_3day_avg_f": F.col("_s_max") - 10.0})
@@ -175,8 +169,9 @@ def per_site_linear_models(dataset: DataFrame, features: Sequence[str] = WEATHER
             out = []
             for row in pdf.to_dict("records"):
                 g = lin.gram_from_row(row, p + 1)
-                beta = lin.solve_ols(g[: p + 1, : p + 1], g[: p + 1, p + 1])
-                out.append([row["site_id"], *[float(b) for b in beta]])
+                _, mean, cross = lin.centred(g)
+                beta = lin.solve_ols(cross[:p, :p], cross[:p, p], lin.well_conditioned(cross[:p, :p]))
+                out.append([row["site_id"], float(mean[p] - mean[:p] @ beta), *map(float, beta)])
             yield pd.DataFrame(out, columns=["site_id", *[f"b{i}" for i in range(p + 1)]])
 
     schema = "site_id long, " + ", ".join(f"b{i} double" for i in range(p + 1))
@@ -204,7 +199,7 @@ def with_validation_flag(split_rows: DataFrame, fraction: float = VALIDATION_FRA
     """Training rows with ``is_val``: n - floor((1 - fraction) n) of them held for validation."""
     train = split_rows.where(F.col("split") == "train")
     h = seeded_hash(seed, KEYS, salt="validation")
-    ranked = sampling.exact_rank(train.withColumn("_h", h), "_h", KEYS, (), 64, "_rank", "_n")
+    ranked = sampling.exact_rank(train.withColumn("_h", h), "_h", KEYS, (), rank_col="_rank", size_col="_n")
     n_fit = F.floor(F.col("_n").cast("double") * (1 - fraction))
     return ranked.withColumn("is_val", F.col("_rank") > n_fit).drop("_h", "_rank", "_n")
 
