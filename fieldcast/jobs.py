@@ -205,7 +205,9 @@ def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every planned request over HTTP; one result row per request."""
     plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
                                        read_table(spark, tables_dir, "weather_payloads"))
-    return fetch.fetch_weather(plan, fetch.http_fetcher(timeout=20.0))
+    fetched = materialize(fetch.fetch_weather(plan, fetch.http_fetcher()))
+    fetch.append_payloads(fetched, new_output_dir(spark, "fetched_payloads"))
+    return fetched
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,9 +291,8 @@ def tune_and_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
-def _files(spark: SparkSession, tables_dir: str):
-    files = read_table(spark, tables_dir, "image_files")
-    return files, cr.detect_root(files)
+def _files(spark: SparkSession, tables_dir: str, root: str = cr.RAW_PHOTO_ROOT):
+    return read_table(spark, tables_dir, "image_files"), root
 
 
 def _class_split(spark: SparkSession, tables_dir: str):
@@ -354,7 +355,7 @@ def image_intake_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every photo decoded, oriented, centre-cropped and resized to 160 x 160, with a status."""
     f, _ = _files(spark, tables_dir)
-    return cr.normalize_images(f).drop("pixels")
+    return cr.normalize_images(f)
 
 
 def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,7 +404,7 @@ def image_download(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Download planned photos into a folder; failures are recorded and skipped."""
     target = new_output_dir(spark, "photos")
     plan = cr.download_plan(read_table(spark, tables_dir, "crop_observations"), cr.files_present(spark, target))
-    return cr.fetch_images(plan, target, timeout=10.0)
+    return materialize(cr.fetch_images(plan, target))
 
 
 def _trained(spark: SparkSession, tables_dir: str):
@@ -448,14 +449,15 @@ def evaluate_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frozen-backbone feature vectors of every decodable photo not yet embedded."""
     f, _ = _files(spark, tables_dir)
-    return clf.embed_images(cr.normalize_images(f), existing=read_table(spark, tables_dir, "image_embeddings"))
+    stored = read_table(spark, tables_dir, "image_embeddings").where(F.col("backbone") == "random_features_v1")
+    return clf.embed_images(cr.normalize_images(f.join(stored.select("path"), "path", "left_anti")))
 
 
 def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two randomly flipped, rotated and zoomed copies of every training image."""
     f, _, split = _class_split(spark, tables_dir)
     train = cr.image_dataset(f, split.where(F.col("split") == "train")).where(F.col("status") == "ok")
-    return clf.augment_images(train).drop("pixels")
+    return clf.augment_images(train)
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -154,7 +154,7 @@ def training_examples(embeddings: DataFrame, split_rows: DataFrame, vocabulary:
     """Latest embedding per path joined to its class index and split."""
     latest = latest_embeddings(embeddings)
     return (latest.join(split_rows.select("path", "class_name", "split"), "path")
-            .join(F.broadcast(vocabulary), "class_name")
+            .join(vocabulary, "class_name")
             .select("path", "split", F.col("class_index").alias("label"), "embedding"))
 
 
@@ -222,7 +222,7 @@ def decode_predictions(scored: DataFrame, vocabulary: DataFrame, prob_col: str =
     """Class 1 when p >= 0.5 (confidence p), else class 0 (confidence 1 - p), named by the vocabulary."""
     idx = F.when(F.col(prob_col) >= 0.5, 1).otherwise(0)
     labels = vocabulary.select(F.col("class_index").alias("_idx"), F.col("class_name").alias("predicted_label"))
-    out = scored.withColumn("_idx", idx).join(F.broadcast(labels), "_idx", "left")
+    out = scored.withColumn("_idx", idx).join(labels, "_idx", "left")
     return out.withColumn("confidence", F.when(F.col("_idx") == 1, F.col(prob_col))
                           .otherwise(1 - F.col(prob_col))).drop("_idx")
 

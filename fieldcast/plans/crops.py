@@ -23,6 +23,8 @@ IMAGE_SUFFIXES = ["jpg", "jpeg", "png", "bmp", "webp", "tif", "tiff"]
 SPLITS = ["train", "val", "test"]
 IMAGE_SIZE = 160
 SPLIT_SEED = 42
+#: The folder that holds one folder of raw photos per crop, unless a caller names another.
+RAW_PHOTO_ROOT = "file:/srv/fieldphotos/raw/"
 
 
 class MissingClassError(ValueError):
@@ -31,24 +33,6 @@ class MissingClassError(ValueError):
 
 # ----- listing -------------------------------------------------------------------
 
-def detect_root(files: DataFrame) -> str:
-    """The folder holding the class folders: the common directory of all paths.
-
-    Computed from the least and greatest path only (one small aggregate). It
-    needs files in at least two first-level folders, which any listing with
-    two classes has; with a single folder that folder itself would be taken
-    as the root.
-    """
-    row = files.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
-    if row is None or row.lo is None:
-        raise ValueError("no files listed")
-    lo, hi = row.lo, row.hi
-    n = 0
-    while n < min(len(lo), len(hi)) and lo[n] == hi[n]:
-        n += 1
-    return lo[: lo.rfind("/", 0, n) + 1] if "/" in lo[:n] else ""
-
-
 def with_path_parts(files: DataFrame, root: str) -> DataFrame:
     """Add folder (first segment below ``root``), file_name and suffix."""
     rel = F.when(F.startswith(F.col("path"), F.lit(root)), F.substring(F.col("path"), len(root) + 1, 1 << 30))
@@ -95,7 +79,7 @@ def check_fractions(train: float, val: float, test: float, tol: float = 1e-6) ->
 
 def class_files(scan: DataFrame, picked: DataFrame) -> DataFrame:
     """Listed image files of each class's picked folder (nested folders included)."""
-    files = scan.join(F.broadcast(picked.select("folder", "class_name")), "folder")
+    files = scan.join(picked.select("folder", "class_name"), "folder")
     empty = picked.select("class_name").join(files.select("class_name").distinct(), "class_name", "left_anti")
     absent = sorted(r.class_name for r in empty.collect())
     if absent:
@@ -116,7 +100,7 @@ def stratified_split(files: DataFrame, train_frac: float = 0.70, val_frac: float
     """
     check_fractions(train_frac, val_frac, test_frac)
     df = files.withColumn("_h", seeded_hash(seed, ["path"], salt="split"))
-    ranked = sampling.exact_rank(df, "_h", ["path"], [class_col], 256, "_rank", "_n")
+    ranked = sampling.exact_rank(df, "_h", ["path"], [class_col], rank_col="_rank", size_col="_n")
     if max_per_class is not None:
         ranked = (ranked.where(F.col("_rank") <= max_per_class)
                   .withColumn("_n", F.least(F.col("_n"), F.lit(max_per_class))))
@@ -283,7 +267,7 @@ def labelled_image_scan(spark, images_dir: str, split: str, vocabulary: DataFram
             raise FileNotFoundError(f"training split missing: {path}") from e
         return spark.createDataFrame([], schema).select(
             "output_path", "class_name", F.lit(None).cast("int").alias("class_index"), "height", "width", "channels")
-    return (imgs.join(F.broadcast(vocabulary), "class_name", "left")
+    return (imgs.join(vocabulary, "class_name", "left")
             .select("output_path", "class_name", "class_index", "height", "width", "channels"))
 
 
@@ -291,7 +275,7 @@ def inspection_sample(split_rows: DataFrame, vocabulary: DataFrame, n: int = 9,
     """Up to ``n`` random training images (the limit is the point of the job)."""
     train = split_rows.where(F.col("split") == "train")
     pick = train.orderBy(seeded_hash(seed, ["path"], salt="inspect"), "path").limit(n)
-    return pick.join(F.broadcast(vocabulary), "class_name").select("path", "class_name", "class_index")
+    return pick.join(vocabulary, "class_name").select("path", "class_name", "class_index")
 
 
 # ----- duplicates and audits ----------------------------------------------------------
@@ -344,7 +328,7 @@ def image_intake_audit(files: DataFrame, root: str, picked: DataFrame | None) ->
         F.count(F.when(F.col("_shared"), 1)).alias("shared_content"),
         F.sum("length").alias("bytes"))
     if picked is not None:
-        out = out.join(F.broadcast(picked.select("folder", "class_name")), "folder", "left")
+        out = out.join(picked.select("folder", "class_name"), "folder", "left")
     else:
         out = out.withColumn("class_name", F.lit(None).cast("string"))
     return out.select("folder", "files", "image_suffix", "decodable", "empty", "hidden", "shared_content",

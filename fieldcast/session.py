@@ -83,8 +83,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python stages (``mapInPandas``, ``applyInPandas``, pandas UDFs)
     unpickle functions of this package on the executors. Where the package is
-    not installed there, a zip of it is written to the shared work folder and
-    added with ``addPyFile``, as ``--py-files`` would do.
+    not installed there, a zip of it is added with ``addPyFile``, which copies
+    it to every executor as ``--py-files`` would do.
     """
     sc = spark.sparkContext
     if sc.getLocalProperty("fieldcast.shipped") == "1" or getattr(sc, "_fieldcast_shipped", False):
@@ -92,8 +92,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_output_dir(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="fieldcast-py-")
     archive = shutil.make_archive(os.path.join(target, "fieldcast"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="fieldcast")
     sc.addPyFile(archive)

@@ -231,7 +231,7 @@ def test_image_dataset_and_split_count_laws(spark):
 def test_labelled_scan_missing_splits(spark, scratch):
     d = tables_dir("sf0.01")
     files = spark.read.parquet(f"{d}/image_files.parquet")
-    root = cr.detect_root(files)
+    root = cr.RAW_PHOTO_ROOT
     scan = cr.image_file_scan(files, root)
     picked = cr.class_alias_join(scan.select("folder"), spark.read.parquet(f"{d}/class_aliases.parquet"))
     split = cr.stratified_split(cr.class_files(scan, picked))

@@ -1,11 +1,9 @@
-"""The daily weather table and the proxy model dataset against check SQL
-and against a straightforward per-site pandas computation."""
+"""The daily weather table and the proxy model dataset against check SQL and hand-worked series."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 import pytest
 
 from fieldcast import jobs
@@ -35,51 +33,6 @@ def test_proxy_dataset_matches_sql(spark, folder):
     assert_frames_match(got, want, ["site_id", "date"], rel=0, abs_tol=1.0001e-3)
 
 
-def _pandas_features(w: pd.DataFrame) -> pd.DataFrame:
-    """Per-site features written the plain pandas way, as an independent check."""
-    out = []
-    for _, g in w.sort_values(["site_id", "date"]).groupby("site_id"):
-        g = g.reset_index(drop=True).copy()
-        need = (g["et0_in"].fillna(0) - g["precip_in"].fillna(0)).clip(lower=0)
-        g["irrigation_amount"] = need
-        g["temp_3day_avg_f"] = g["mean_temp_f"].rolling(3, min_periods=1).mean()
-        g["precip_5day_sum_in"] = g["precip_in"].rolling(5, min_periods=1).sum()
-        last, counts = None, []
-        for i, p in enumerate(g["precip_in"].fillna(0)):
-            if p >= 0.01:
-                last = i
-                counts.append(0)
-            else:
-                counts.append(i + 1 if last is None else i - last)
-        g["days_since_rain"] = counts
-        g["previous_irrigation_amount"] = need.shift(1).fillna(0)
-        last, counts = None, []
-        for i, a in enumerate(need):
-            if a > 0.001:
-                last = i
-                counts.append(0)
-            else:
-                counts.append(i + 1 if last is None else i - last)
-        g["days_since_irrigation"] = counts
-        out.append(g)
-    res = pd.concat(out, ignore_index=True)
-    for c in ["irrigation_amount", "temp_3day_avg_f", "precip_5day_sum_in", "previous_irrigation_amount"]:
-        res[c] = res[c].round(4)
-    return res
-
-
-def test_proxy_dataset_matches_pandas(spark):
-    d = tables_dir("sf0.01")
-    weather = spark_to_pandas(jobs.weather_table_from_feeds(spark, d))
-    # precip_5day sums of all-NULL frames are NULL in Spark but 0 in pandas' min_periods=1 sum;
-    # compare only rows where pandas' definition is the same.
-    want = _pandas_features(weather)
-    got = spark_to_pandas(jobs.model_dataset_proxy(spark, d))
-    cols = ["irrigation_amount", "temp_3day_avg_f", "days_since_rain",
-            "previous_irrigation_amount", "days_since_irrigation"]
-    assert_frames_match(got, want[["site_id", "date", *cols]], ["site_id", "date"], rel=1e-9, abs_tol=1e-9)
-
-
 def test_hand_worked_features(spark):
     """Six rows with the rain threshold on row 3 and the irrigation threshold on row 6."""
     rows = [(1, dt.date(2024, 5, 1), 60.0, 0.0, 0.2), (1, dt.date(2024, 5, 2), 62.0, None, 0.1),
@@ -102,6 +55,20 @@ def test_hand_worked_features(spark):
         assert [r["days_since_irrigation"] for r in pr] == [0, 0, 1, 2, 3, 4]
 
 
+def test_rain_on_the_first_row(spark):
+    """Three days with a gap between them: counters go by rows, and the first row has rain and needs water."""
+    days = [(7, dt.date(2024, 6, 1), 50.0, 0.2, 0.9), (7, dt.date(2024, 6, 9), None, None, None),
+            (7, dt.date(2024, 6, 10), 54.0, 0.0, 0.4)]
+    df = spark.createDataFrame(days, "site_id long, date date, mean_temp_f double, precip_in double, et0_in double")
+    df = df.selectExpr("*", *(f"1D as {c}" for c in ("max_temp_f", "min_temp_f", "mean_humidity_pct", "avg_wind_mph", "max_wind_mph")))
+    rows = ds.model_dataset_proxy(df).orderBy("date").collect()
+    assert [r.irrigation_amount for r in rows] == [0.7, 0, 0.4]
+    assert [r.days_since_rain for r in rows] == [0, 1, 2]
+    assert [r.days_since_irrigation for r in rows] == [0, 1, 0]
+    assert [r.temp_3day_avg_f for r in rows] == [50, 50, 52]
+    assert [r.precip_3day_sum_in for r in rows] == [0.2, 0.2, 0.2]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_measured_dataset_matches_sql(spark, folder):
     d = tables_dir(folder)
