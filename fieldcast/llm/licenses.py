@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldcast.llm.tables import stored
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 #: Diagonals this close belong to one occurrence with words put in or left out.
@@ -53,7 +55,9 @@ def aligned_spans(docs: DataFrame, templates: DataFrame, coverage: float) -> Dat
     """(id, digest, spans): places where enough word triples of a template line up in a text."""
     grams = docs.select("id", F.md5("text").alias("digest"), words_of(F.col("text")).alias("words")).select(
         "id", "digest", F.posexplode(gram_hashes(F.col("words"))).alias("at", "gram"))
-    known = templates.select("template", F.posexplode(gram_hashes(F.col("words"))).alias("place", "gram"))
+    # As a stored table its size is known: below the broadcast threshold the triples of the texts stay where they are.
+    known = stored(templates.select("template", F.posexplode(gram_hashes(F.col("words"))).alias("place", "gram")),
+                   "license_triples")
     hits = grams.join(known, "gram").select("id", "digest", "template", "at", "place").distinct()
     diagonal = (hits.groupBy("id", "digest", "template", (F.col("at") - F.col("place")).alias("offset"))
                 .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("place").alias("places"))
