@@ -220,7 +220,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
     """
     ship_package(packages.sparkSession)
     spans = packages.select("path").mapInArrow(_spans, "path string, start bigint, length bigint")
-    return spans.repartition("path", "start").mapInArrow(_records, RECORDS)
+    # Rows of ranges are tiny but stand for megabytes; a fixed number keeps Spark from merging them into few tasks.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(tasks, "path", "start").mapInArrow(_records, RECORDS)
 
 
 def with_first_copies(pages: DataFrame, id_col: Column, payload: Column, min_bytes: int = 0) -> DataFrame:
