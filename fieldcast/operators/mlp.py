@@ -1,14 +1,11 @@
-"""A one-hidden-layer regression network trained data-parallel on Spark.
-
-Each epoch is one pass over the cached, hash-partitioned training rows: every
-partition starts from the current (broadcast) weights and Adam moments, runs
-minibatch Adam on mean absolute error over its own rows, and returns its
-updated parameters; the driver averages them weighted by row count
-(parameter averaging: Zinkevich et al. 2010; McMahan et al. 2017). Only the
-parameters (a few hundred numbers) move between driver and executors. The
-same pass first measures the error of the incoming weights on the fitting and
-validation rows, which gives the per-epoch learning curve. Scoring is plain
-column arithmetic, so predictions never leave the JVM.
+"""A one-hidden-layer regression network trained on gradients summed by Spark.
+
+Each Adam step is one pass over cached rows: every task adds up the gradient of
+the mean absolute error over its Arrow batches, and the driver sums the few
+hundred numbers of each task and updates the weights. Rows are dealt to the
+steps of an epoch by a hash of their values, so the model depends neither on
+partitions nor on cores. Scoring is plain column arithmetic, so predictions
+never leave the JVM.
 """
 
 from __future__ import annotations
@@ -18,7 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,127 +73,75 @@ def _forward(x, w1, b1, w2, b2):
     return a, hdn, hdn @ w2 + b2
 
 
-def _epoch_fn(p: int, h: int, lr: float, batch: int, seed: int, first_epoch: int, local_epochs: int,
-              params: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, beta1=0.9, beta2=0.999, eps=1e-7):
-    """Partition function: ``local_epochs`` epochs of minibatch Adam from the given state.
+def error_gradient(x: np.ndarray, y: np.ndarray, theta: np.ndarray, hidden: int) -> np.ndarray:
+    """Gradient of the summed absolute error by the flat parameters."""
+    w1, b1, w2, b2 = _unflat(theta, x.shape[1], hidden)
+    a, hdn, out = _forward(x, w1, b1, w2, b2)
+    g_out = np.sign(out - y)
+    g_a = np.outer(g_out, w2) * (a > 0)
+    return _flat(x.T @ g_a, g_a.sum(axis=0), hdn.T @ g_out, g_out.sum())
 
-    Reports the mean-absolute-error sums of the weights at the start of each
-    local epoch and at the end, on fitting and validation rows.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if len(pdf) == 0:
-            return
-        x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-        y = pdf["y"].to_numpy(dtype=np.float64)
-        is_val = pdf["is_val"].to_numpy(dtype=bool)
-        fit_x, fit_y = x[~is_val], y[~is_val]
-        theta, mm, vv, t = params.copy(), m.copy(), v.copy(), t0
-        pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-
-        def errors(th):
-            err = np.abs(_forward(x, *_unflat(th, p, h))[2] - y)
-            return float(err[~is_val].sum()), float(err[is_val].sum())
-
-        starts = []
-        for e in range(first_epoch, first_epoch + local_epochs):
-            starts.append(errors(theta))
-            order = np.random.default_rng([seed, e, pid]).permutation(len(fit_y))
-            for s in range(0, len(order) if lr > 0 else 0, batch):
-                idx = order[s: s + batch]
-                xb, yb = fit_x[idx], fit_y[idx]
-                w1, b1, w2, b2 = _unflat(theta, p, h)
-                a, hdn, out = _forward(xb, w1, b1, w2, b2)
-                g_out = np.sign(out - yb) / len(yb)
-                g_a = np.outer(g_out, w2) * (a > 0)
-                g = _flat(xb.T @ g_a, g_a.sum(axis=0), hdn.T @ g_out, g_out.sum())
-                t += 1
-                mm = beta1 * mm + (1 - beta1) * g
-                vv = beta2 * vv + (1 - beta2) * g * g
-                theta = theta - lr * (mm / (1 - beta1 ** t)) / (np.sqrt(vv / (1 - beta2 ** t)) + eps)
-        end = errors(theta)
-        yield pd.DataFrame([{"params": theta.tolist(), "m": mm.tolist(), "v": vv.tolist(), "steps": t - t0,
-                             "n_fit": int((~is_val).sum()), "n_val": int(is_val.sum()),
-                             "start_fit": [a for a, _ in starts], "start_val": [b for _, b in starts],
-                             "end_fit": end[0], "end_val": end[1]}])
-    return run
-
-
-EPOCH_SCHEMA = ("params array<double>, m array<double>, v array<double>, steps long, n_fit long, n_val long, "
-                "start_fit array<double>, start_val array<double>, end_fit double, end_val double")
+
+def _summed(data: DataFrame, theta: np.ndarray, p: int, hidden: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the mean gradient over the step's fitting rows, and the mean errors of fitting and validation rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gradient, counts = np.zeros(theta.size), np.zeros(5)
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, p)
+            y, steps = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            error = np.abs(_forward(x, *_unflat(theta, p, hidden))[2] - y)
+            mine, held = steps == step, steps < 0
+            gradient += error_gradient(x[mine], y[mine], theta, hidden)
+            counts += mine.sum(), (~held).sum(), held.sum(), error[~held].sum(), error[held].sum()
+        yield pa.RecordBatch.from_arrays([pa.array([gradient.tolist()]), pa.array([counts.tolist()])], ["gradient", "counts"])
+
+    rows = data.mapInArrow(run, "gradient array<double>, counts array<double>").collect()
+    n_step, n_fit, n_val, fit, val = np.sum([r.counts for r in rows], axis=0)
+    errors = np.array([fit / max(n_fit, 1), val / n_val if n_val else np.nan])
+    return np.sum([r.gradient for r in rows], axis=0) / max(n_step, 1), errors
 
 
 def train_mlp(rows: DataFrame, features: Sequence[str], target: str, val_flag: str = "is_val",
-              hidden: int = 8, epochs: int = 80, learning_rate: float = 0.01, batch_size: int = 32,
-              seed: int = 42, rows_per_partition: int = 4096) -> MLPModel:
+              hidden: int = 8, epochs: int = 80, learning_rate: float = 0.01, steps_per_epoch: int = 1,
+              seed: int = 42) -> MLPModel:
     """Fit the network on rows where ``val_flag`` is false, monitoring the others.
 
     ``rows`` are the training rows with their validation flag. Features are
-    standardised with the fitting rows' mean and population deviation.
+    standardised with the fitting rows' mean and population deviation. The
+    output starts at the fitting rows' mean target. More steps in an epoch mean
+    smaller batches and as many more passes.
     """
     if not (2 <= hidden <= 32 and 1 <= epochs <= 250 and 1e-4 <= learning_rate <= 1e-1):
         raise ValueError("hidden units 2-32, epochs 1-250 and learning rate 1e-4 to 1e-1 are supported")
     feats = list(features)
     p = len(feats)
-    fit = rows.where(~F.col(val_flag))
-    stats = fit.agg(*[f(F.col(c).cast("double")) for c in feats for f in (F.avg, F.stddev_pop)],
-                    F.count(F.lit(1))).first()
+    stats = rows.where(~F.col(val_flag)).agg(
+        *[f(F.col(c).cast("double")) for c in feats for f in (F.avg, F.stddev_pop)], F.avg(target)).first()
+    if stats[-1] is None:
+        raise ValueError("there are no rows to fit")
     means = [float(stats[2 * i]) for i in range(p)]
     scales = [float(stats[2 * i + 1]) or 1.0 for i in range(p)]
-    n_rows = int(stats[-1])
     z = F.array(*[(F.col(c).cast("double") - F.lit(mu)) / F.lit(sd) for c, mu, sd in zip(feats, means, scales)])
-    spark = rows.sparkSession
-    n_parts = max(1, min(spark.sparkContext.defaultParallelism * 4, n_rows // rows_per_partition))
-    data = (rows.select(z.alias("x"), F.col(target).cast("double").alias("y"), F.col(val_flag).alias("is_val"),
-                        F.xxhash64(*[F.col(c) for c in feats], F.col(target)).alias("_h"))
-            .repartition(n_parts, "_h").sortWithinPartitions("_h").drop("_h").persist())
+    step = F.pmod(F.xxhash64(*feats, target), F.lit(steps_per_epoch)).cast("int")
+    data = rows.select(z.alias("x"), F.col(target).cast("double").alias("y"),
+                       F.when(F.col(val_flag), -1).otherwise(step).alias("step")).persist()
+    ship_package(rows.sparkSession)
+
     rng = np.random.default_rng(seed)
-    lim1, lim2 = np.sqrt(6 / (p + hidden)), np.sqrt(6 / (hidden + 1))
-    params = _flat(rng.uniform(-lim1, lim1, (p, hidden)), np.zeros(hidden), rng.uniform(-lim2, lim2, hidden), 0.0)
-    m = np.zeros_like(params)
-    v = np.zeros_like(params)
-    t = 0
+    lim1, lim2 = np.sqrt(6 / (p + hidden)), 0.1
+    theta = _flat(rng.uniform(-lim1, lim1, (p, hidden)), np.zeros(hidden), rng.uniform(-lim2, lim2, hidden), float(stats[-1]))
+    mean, square = np.zeros_like(theta), np.zeros_like(theta)
     history = []
-    ship_package(spark)
-    # With one partition, averaging is the identity: run every epoch in one pass.
-    per_pass = epochs if n_parts == 1 else 1
-
-    def mean_err(parts, key_fit, key_val, i=None):
-        n_fit = sum(r.n_fit for r in parts)
-        n_val = sum(r.n_val for r in parts)
-        fit = sum((r[key_fit][i] if i is not None else r[key_fit]) for r in parts)
-        val = sum((r[key_val][i] if i is not None else r[key_val]) for r in parts)
-        return fit / max(n_fit, 1), (val / n_val if n_val else float("nan"))
-
-    epoch = 1
-    parts = []
-    while epoch <= epochs:
-        k = min(per_pass, epochs - epoch + 1)
-        fn = _epoch_fn(p, hidden, learning_rate, batch_size, seed, epoch, k, params, m, v, t)
-        parts = data.mapInPandas(fn, EPOCH_SCHEMA).collect()
-        for i in range(k):
-            if epoch + i > 1:
-                history.append((epoch + i - 1, *mean_err(parts, "start_fit", "start_val", i)))
-        weights = np.array([r.n_fit for r in parts], dtype=float)
-        weights = weights / weights.sum() if weights.sum() > 0 else np.full(len(parts), 1 / len(parts))
-        params = sum(wgt * np.array(r.params) for wgt, r in zip(weights, parts))
-        m = sum(wgt * np.array(r.m) for wgt, r in zip(weights, parts))
-        v = sum(wgt * np.array(r.v) for wgt, r in zip(weights, parts))
-        t += int(max(r.steps for r in parts))
-        epoch += k
-    if n_parts == 1:
-        history.append((epochs, *mean_err(parts, "end_fit", "end_val")))
-    else:
-        fn = _epoch_fn(p, hidden, 0.0, batch_size, seed, epochs + 1, 1, params, m, v, t)
-        history.append((epochs, *mean_err(data.mapInPandas(fn, EPOCH_SCHEMA).collect(), "start_fit", "start_val", 0)))
+    for t in range(epochs * steps_per_epoch + 1):
+        gradient, errors = _summed(data, theta, p, hidden, t % steps_per_epoch)
+        if t and t % steps_per_epoch == 0:
+            history.append((t // steps_per_epoch, *map(float, errors)))
+        if t < epochs * steps_per_epoch:
+            mean = 0.9 * mean + 0.1 * gradient
+            square = 0.999 * square + 0.001 * gradient ** 2
+            theta = theta - learning_rate * (mean / (1 - 0.9 ** (t + 1))) / (np.sqrt(square / (1 - 0.999 ** (t + 1))) + 1e-7)
     data.unpersist()
-    w1, b1, w2, b2 = _unflat(params, p, hidden)
-    return MLPModel(feats, means, scales, w1, b1, w2, b2, history)
+    return MLPModel(feats, means, scales, *_unflat(theta, p, hidden), history)
 
 
 def save_mlp(model: MLPModel, spark, path: str) -> str:

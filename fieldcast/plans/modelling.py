@@ -14,6 +14,7 @@ from fieldcast.functions.hashing import seeded_hash, seeded_integer
 from fieldcast.operators import linear as lin
 from fieldcast.operators import sampling
 from fieldcast.operators.metrics import regression_metrics
+from fieldcast.operators.mlp import MLPModel, train_mlp
 from fieldcast.plans.dataset import FEATURE_COLUMNS, TARGET_COL
 from fieldcast.session import materialize, ship_package
 
@@ -106,14 +107,15 @@ def model_roundtrip(dataset: DataFrame, model: PipelineModel, reloaded: Pipeline
     return before.join(after, KEYS)
 
 
-def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineModel,
+def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineModel | MLPModel,
                     noise_columns: Sequence[str] = tuple(NOISE_COLUMNS)) -> DataFrame:
-    """Score what-if weather for every site's latest row.
+    """Score what-if weather for every site's latest row with a linear or a neural model.
 
     Each scenario replaces four weather inputs and sets temp_3day_avg_f to
     max_temp_f - 10. The output has sites x scenarios rows by definition.
     """
-    feats = lin.model_features(model)
+    neural = isinstance(model, MLPModel)
+    feats = model.features if neural else lin.model_features(model)
     uses_noise = any(c in noise_columns for c in feats)
     grid = scenarios.select(
         "scenario_id",
@@ -130,7 +132,8 @@ def score_scenarios(latest: DataFrame, scenarios: DataFrame, model: PipelineMode
     ok = F.lit(True)
     for c in feats:
         ok = ok & F.col(c).isNotNull()
-    scored = lin.predict_clipped(model, changed.where(ok), "predicted_irrigation_in")
+    scored = (changed.where(ok).withColumn("predicted_irrigation_in", F.greatest(model.value(), F.lit(0.0))) if neural
+              else lin.predict_clipped(model, changed.where(ok), "predicted_irrigation_in"))
     unscorable = changed.where(~ok).withColumn("predicted_irrigation_in", F.lit(None).cast("double"))
     out = scored.unionByName(unscorable, allowMissingColumns=True)
     return out.select("site_id", F.col("scenario_id").cast("int"), "base_date", "max_temp_f", "mean_humidity_pct",
@@ -207,8 +210,6 @@ def with_validation_flag(split_rows: DataFrame, fraction: float = VALIDATION_FRA
 def mlp_irrigation_model(dataset: DataFrame, features: Sequence[str] = WEATHER_FEATURES, hidden: int = 8,
                          epochs: int = 80, learning_rate: float = 0.01, split_rows: DataFrame | None = None):
     """Holdout predictions of the neural regression, and the trained model (with its history)."""
-    from fieldcast.operators.mlp import train_mlp
-
     feats = lin.require_features(features)
     rows = split_rows if split_rows is not None else materialize(holdout(dataset, feats))
     model = train_mlp(with_validation_flag(rows), feats, TARGET_COL, hidden=hidden, epochs=epochs,

@@ -24,11 +24,7 @@ def test_backprop_matches_finite_differences():
     def loss(th):
         return np.mean(np.abs(mlp._forward(x, *mlp._unflat(th, p, h))[2] - y))
 
-    w1, b1, w2, b2 = mlp._unflat(theta, p, h)
-    a, hdn, out = mlp._forward(x, w1, b1, w2, b2)
-    g_out = np.sign(out - y) / len(y)
-    g_a = np.outer(g_out, w2) * (a > 0)
-    grad = mlp._flat(x.T @ g_a, g_a.sum(axis=0), hdn.T @ g_out, g_out.sum())
+    grad = mlp.error_gradient(x, y, theta, h) / len(y)
     eps = 1e-6
     num = np.array([(loss(theta + eps * e) - loss(theta - eps * e)) / (2 * eps) for e in np.eye(len(theta))])
     assert np.allclose(grad, num, atol=1e-5)
@@ -63,12 +59,26 @@ def test_mlp_laws(spark, data, scratch):
     assert again.features == model.features and np.allclose(again.w1, model.w1)
 
 
-def test_parameter_averaging_path(spark, data):
-    split = mdl.holdout(data)
-    rows = mdl.with_validation_flag(split)
-    model = mlp.train_mlp(rows, mdl.WEATHER_FEATURES, "irrigation_amount", epochs=5, rows_per_partition=200)
-    assert len(model.history) == 5
-    assert model.history[-1][1] < model.history[0][1] * 1.5
+@pytest.mark.parametrize("steps", [1, 3])
+def test_model_does_not_depend_on_partitions(spark, steps):
+    rng = np.random.default_rng(5)
+    rows = [(*map(float, x), float(abs(x[0]) + 0.3 * x[1]), i % 5 == 0) for i, x in enumerate(rng.normal(size=(400, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, y double, is_val boolean")
+    one, eight = (mlp.train_mlp(df.repartition(n), ["a", "b"], "y", epochs=12, steps_per_epoch=steps) for n in (1, 8))
+    assert np.allclose(one.w1, eight.w1, atol=1e-6) and np.allclose(one.w2, eight.w2, atol=1e-6)
+    assert np.allclose(one.history, eight.history, atol=1e-6)
+    assert len(one.history) == 12 and one.history[-1][1] < one.history[0][1]
+
+
+def test_scenarios_scored_by_a_network(spark):
+    model = mlp.MLPModel(["max_temp_f", "temp_3day_avg_f"], [80.0, 70.0], [10.0, 10.0], np.array([[1.0, 0.0], [0.0, 2.0]]),
+                         np.zeros(2), np.array([0.5, 0.25]), 0.1)
+    latest = spark.createDataFrame([(1, 60.0, 60.0)], "site_id long, max_temp_f double, temp_3day_avg_f double").withColumn(
+        "date", F.to_date(F.lit("2024-06-01")))
+    grid = spark.createDataFrame([(1, 90.0, 40.0, 5.0, 0.0), (2, 50.0, 40.0, 5.0, 0.0)],
+                                 "scenario_id int, max_temp_f double, mean_humidity_pct double, avg_wind_mph double, precip_in double")
+    got = {r.scenario_id: r.predicted_irrigation_in for r in mdl.score_scenarios(latest, grid, model).collect()}
+    assert got == pytest.approx({1: 0.1 + 0.5 * 1 + 0.25 * 2, 2: 0.1})
 
 
 def test_parameter_bounds(data):
