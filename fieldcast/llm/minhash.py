@@ -18,6 +18,8 @@ from fieldcast.session import ship_package
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 30, 6
 SKETCHED_AT_ONCE = 200_000
+#: Shingles that one part of a band holds on average; a text counts as at least LEAST_LOAD of them.
+PART_LOAD, LEAST_LOAD = 500_000, 1_000
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -118,6 +120,62 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(shared >= similarity * either).select("node", "hub"))
 
 
+def links_across(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between the first and the second part of a band, one for each two groups that they join."""
+    table = table.combine_chunks()
+    ours = table.column("ours").to_numpy()
+    node, root = table.column("node").to_numpy(), table.column("root").to_numpy()
+    first, second = np.flatnonzero(ours), np.flatnonzero(~ours)
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    if first.size and second.size:
+        sets = table.column("shingles").chunk(0)
+        theirs = sets.take(pa.array(second))
+        starts = theirs.offsets.to_numpy()[:-1] - theirs.offsets[0].as_py()
+        known, at = np.unique(theirs.flatten().to_numpy(), return_inverse=True)
+        sizes = np.diff(theirs.offsets.to_numpy())
+        for i in first:
+            own = sets[i].values.to_numpy()
+            shared = np.add.reduceat(np.isin(known, own)[at], starts, dtype=np.int64)
+            close = (shared >= similarity * (own.size + sizes - shared)) & (root[second] != root[i])
+            for j in second[close]:
+                found.setdefault((min(root[i], root[j]), max(root[i], root[j])), (node[i], node[j]))
+    links = np.array(list(found.values()), np.int64).reshape(-1, 2)
+    return pa.table({"node": links[:, 0], "hub": links[:, 1]})
+
+
+def _missed_links(member: DataFrame, sets: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """Links between groups that share a band of more than three nodes.
+
+    Nodes outside the largest group of a band meet all its nodes. Both sides
+    are dealt into parts of bounded size, and each task compares two parts.
+    """
+    load = F.greatest(F.size("shingles"), F.lit(LEAST_LOAD)).cast("long")
+    state = (sets.select("node", load.alias("load")).join(group, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    member = member.join(state, "node")
+    mixed = (member.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("load").alias("load"))
+             .groupBy("band").agg(F.max_by("root", F.struct("load", "root")).alias("largest"), F.count("*").alias("roots"),
+                                  F.sum("n").alias("n"), F.sum("load").alias("all"), F.max("load").alias("most"))
+             .where("roots > 1 and n > 3")
+             .select("band", "largest", F.ceil((F.col("all") - F.col("most")) / PART_LOAD).cast("int").alias("parts"),
+                     F.ceil(F.col("all") / PART_LOAD).cast("int").alias("other_parts")))
+    member = member.join(mixed, "band").select("band", "node", "root", "largest", "parts", "other_parts")
+
+    def dealt(parts: str) -> F.Column:
+        return F.pmod(F.xxhash64("node"), parts).cast("int")
+
+    def every(parts: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    smaller = (member.where("root <> largest").withColumn("part", dealt("parts"))
+               .withColumn("other", every("other_parts")).withColumn("ours", F.lit(True)))
+    whole = (member.withColumn("other", dealt("other_parts"))
+             .withColumn("part", every("parts")).withColumn("ours", F.lit(False)))
+    return (smaller.unionByName(whole).join(sets, "node").select("band", "part", "other", "ours", "node", "root", "shingles")
+            .groupBy("band", "part", "other")
+            .applyInArrow(lambda table: links_across(table, similarity), "node bigint, hub bigint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = 0.8) -> DataFrame:
     """Groups of texts that share most of their five-word shingles.
@@ -126,9 +184,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its group) and ``kept`` (true for the row that stands for the group).
 
     Texts with the same words are one node. Nodes that share a band key are
-    candidates. Instead of all pairs of a band, each node meets the smallest and
-    the largest node of each of its bands, first the smallest of all, then
-    those that are not yet in its group; groups are the connected components.
+    candidates. Each node first meets the smallest and the largest node of each
+    of its bands: the smallest of all, then those that are not yet in its group.
+    That joins nearly all copies. Only where a band still holds several groups
+    are their members compared with each other, in parts of bounded size.
+    Groups are the connected components.
 
     Texts without words, null ones included, stand alone. Rows without an id
     only join exact copies. Rows repeated with one id count as one document.
@@ -162,6 +222,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where(F.coalesce("node_root", "node") != F.coalesce("hub_root", "hub"))
             .join(nearest, ["node", "hub"], "left_anti").select("node", "hub"))
     group = components(links.union(_similar(rest, sets, similarity)), "node", "hub")
+    missed = _missed_links(member, sets, group, similarity)
+    group = components(group.select("node", F.col("root").alias("hub")).union(missed), "node", "hub")
 
     roots = nodes.select(F.col("node").alias("root"), F.col("first").alias("class_id"))
     classes = (nodes.join(group, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))

@@ -11,6 +11,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -20,7 +21,7 @@ from fieldcast.llm.credentials import find_secrets
 from fieldcast.llm.jobs import piece_model
 from fieldcast.llm.licenses import scan_licenses
 from fieldcast.llm.lines import drop_repeated_lines
-from fieldcast.llm.minhash import near_duplicates
+from fieldcast.llm.minhash import links_across, near_duplicates
 from fieldcast.llm.pieces import decode_ids, encode_texts, token_counts
 from fieldcast.llm.toxicity import score_toxicity
 
@@ -57,6 +58,32 @@ def test_near_duplicates_group_copies(spark):
     assert [i for i, (_, kept) in got.items() if not kept] and all(kept == (i == c) for i, (c, kept) in got.items())
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    random.seed(5)
+    base, texts = prose(40, 200).split(), []
+    for i in range(150):
+        own = base.copy()
+        for at in random.sample(range(200), random.choice([1, 2, 5, 8])):
+            own[at] = f"w{random.randrange(3 if i % 2 else 10**6)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    assert {r.doc_id: r.class_id for r in near_duplicates(table(spark, texts)).collect()} == dict(enumerate(root))
+
+
+def test_links_across_parts_of_a_band():
+    rows = {"ours": [True, True, False, False, False], "node": [1, 2, 3, 4, 5], "root": [1, 2, 3, 3, 1],
+            "shingles": pa.array([range(10), range(50, 60), range(9), range(1, 10), range(10)], pa.list_(pa.int32()))}
+    assert links_across(pa.table(rows), 0.8).to_pylist() == [{"node": 1, "hub": 3}]
+    assert links_across(pa.table(rows), 0.95).num_rows == 0
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
