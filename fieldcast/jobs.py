@@ -373,8 +373,8 @@ def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned and written images per class and split, zeros included."""
     f, picked, split = _class_split(spark, tables_dir)
-    manifest = cr.image_dataset(f, split).where(F.col("status") == "ok")
-    return cr.split_counts(picked, split, manifest)
+    decodable = cr.decode_sizes(f).where("decoded").select("path")
+    return cr.split_counts(picked, split, split.join(decodable, "path"))
 
 
 def labelled_image_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,14 +425,16 @@ def _test_predictions(model, examples: DataFrame) -> DataFrame:
 
 def train_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probabilities of the test split from a classifier fitted on cached embeddings."""
-    examples, _, model, path = _trained(spark, tables_dir)
-    per_iter, final = clf.training_history(model, examples)
-    per_iter.write.json(f"{path}/history/objective")
-    final.write.json(f"{path}/history/final_metrics")
-    clf.classifier_learning_curve(examples, final_model=model).write.json(f"{path}/history/train_val_curve")
+    examples, _, model, _ = _trained(spark, tables_dir)
     return _test_predictions(model, examples)
 
 
+def classifier_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss and accuracy per epoch of the crop classifier on its training and validation photos."""
+    _, _, model, _ = _trained(spark, tables_dir)
+    return clf.learning_history(spark, model)
+
+
 def classify_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedded photo labelled by the saved classifier."""
     _, _, _, path = _trained(spark, tables_dir)

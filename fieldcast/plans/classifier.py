@@ -2,18 +2,19 @@
 scoring and evaluation.
 
 The backbone is frozen, so each image's feature vector is computed once and
-stored; the trainable part is one sigmoid unit, fitted with MLlib's binomial
-logistic regression (an L2 penalty stands in for dropout and L-BFGS for Adam).
+stored; the trainable part is one sigmoid unit. Each epoch of its training is
+one pass over all examples in which every task sums its gradient.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,64 +159,94 @@ def training_examples(embeddings: DataFrame, split_rows: DataFrame, vocabulary:
             .select("path", "split", F.col("class_index").alias("label"), "embedding"))
 
 
-def fit_classifier(examples: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
-    """One sigmoid unit on the embedding, fitted on the 'train' rows."""
-    train = examples.where(F.col("split") == "train").withColumn("_x", array_to_vector("embedding"))
-    lr = LogisticRegression(featuresCol="_x", labelCol="label", family="binomial", regParam=reg_param,
-                            elasticNetParam=0.0, maxIter=max_iter, standardization=True)
-    return lr.fit(train.withColumn("label", F.col("label").cast("double")))
+@dataclass
+class CropClassifier:
+    """A sigmoid unit on an embedding; ``history`` has (epoch, split, n, loss, accuracy) of its training."""
 
+    weights: list[float]
+    bias: float
+    history: list[tuple[int, str, int, float | None, float | None]] = field(default_factory=list)
 
-def class_one_probability(model: LogisticRegressionModel, df: DataFrame, out_col: str = "probability") -> DataFrame:
-    scored = model.transform(df.withColumn("_x", array_to_vector("embedding")))
-    return scored.withColumn(out_col, vector_to_array(F.col("probability"))[1]).drop(
-        "_x", "rawPrediction", "prediction")
 
+def _summed(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass over (embedding, label, train): ``sums`` of every Arrow batch, added up."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [sums(b.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(b), -1).astype(np.float64),
+                      b.column(1).to_numpy(), b.column(2).to_numpy(zero_copy_only=False)) for b in batches if len(b)]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0).tolist()])], ["sums"])
 
-def training_history(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """Per-iteration training objective, plus final loss and accuracy on train and val."""
-    spark = examples.sparkSession
-    hist = model.summary.objectiveHistory
-    per_iter = spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(hist)], "iteration int, objective double")
-    scored = class_one_probability(model, examples.where(F.col("split").isin("train", "val")), "p")
-    final = classifier_metrics(scored, "label", "p", groups=["split"])
-    return per_iter, final
+    return np.sum([r.sums for r in rows.mapInArrow(run, "sums array<double>").collect()], axis=0)
 
 
-def classifier_learning_curve(examples: DataFrame, iterations=(1, 3, 10, 30, 100),
-                              reg_param: float = 0.01, final_model: LogisticRegressionModel | None = None
-                              ) -> DataFrame:
-    """Loss and accuracy on train and val after 1, 3, 10, ... optimiser iterations.
+def fit_classifier(examples: DataFrame, epochs: int = 50, learning_rate: float = 0.1,
+                   penalty: float = 0.01) -> CropClassifier:
+    """Fit the unit on the 'train' rows with one Adam step an epoch, and score 'train' and 'val' after each.
 
-    Each point is a fit stopped after that many iterations, scored on both
-    splits: the table form of a training curve for an optimiser that does not
-    expose its intermediate weights. ``final_model``, fitted with the largest
-    iteration count, is reused for the last point.
+    Embeddings are standardised with the training rows' mean and deviation;
+    ``penalty`` is the weight of the squared weights. Rows without an
+    embedding are left out.
     """
-    parts = []
-    for k in iterations:
-        reuse = final_model is not None and k == max(iterations) and final_model.getMaxIter() == k
-        model = final_model if reuse else fit_classifier(examples, reg_param=reg_param, max_iter=k)
-        scored = class_one_probability(model, examples.where(F.col("split").isin("train", "val")), "p")
-        parts.append(classifier_metrics(scored, "label", "p", groups=["split"])
-                     .select(F.lit(k).alias("iteration"), "split", "n", "log_loss", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def save_classifier(model: LogisticRegressionModel, vocabulary: DataFrame, path: str) -> str:
-    """Save the model and, beside it, the class list as JSON records in index order."""
-    model.write().save(f"{path}/model")
+    rows = examples.where(F.col("split").isin("train", "val") & F.col("embedding").isNotNull()).select(
+        "embedding", F.col("label").cast("double").alias("label"), (F.col("split") == "train").alias("train"))
+    ship_package(examples.sparkSession)
+    totals = _summed(rows, lambda x, y, train: np.concatenate(([train.sum()], x[train].sum(0), (x[train] ** 2).sum(0))))
+    if not totals.size or not totals[0]:
+        raise ValueError("there are no rows to fit")
+    n, (mean, square) = totals[0], totals[1:].reshape(2, -1) / totals[0]
+    spread = square - mean ** 2
+    scale = np.sqrt(np.where(spread > 1e-9 * square, spread, 1.0))
+
+    theta = np.zeros(mean.size + 1)
+    moving, moving_square, history = np.zeros_like(theta), np.zeros_like(theta), []
+    for epoch in range(epochs + 1):
+        def sums(x: np.ndarray, y: np.ndarray, train: np.ndarray, theta: np.ndarray = theta) -> np.ndarray:
+            z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
+            p = 1 / (1 + np.exp(-z @ theta))
+            sure = np.clip(p, 1e-7, 1 - 1e-7)
+            loss, right = -np.log(np.where(y == 1, sure, 1 - sure)), (p >= 0.5) == (y == 1)
+            scores = [v for rows in (train, ~train) for v in (rows.sum(), loss[rows].sum(), right[rows].sum())]
+            return np.concatenate((scores, (p - y)[train] @ z[train]))
+
+        totals = _summed(rows, sums)
+        if epoch:
+            for split, (count, loss, right) in zip(("train", "val"), totals[:6].reshape(2, 3).tolist()):
+                history.append((epoch, split, int(count), *((loss / count, right / count) if count else (None, None))))
+        if epoch < epochs:
+            gradient = totals[6:] / n + penalty * np.append(theta[:-1], 0.0)
+            moving = 0.9 * moving + 0.1 * gradient
+            moving_square = 0.999 * moving_square + 0.001 * gradient ** 2
+            theta = theta - learning_rate * (moving / (1 - 0.9 ** (epoch + 1))) / (
+                np.sqrt(moving_square / (1 - 0.999 ** (epoch + 1))) + 1e-7)
+    weights = theta[:-1] / scale
+    return CropClassifier(weights.tolist(), float(theta[-1] - weights @ mean), history)
+
+
+def class_one_probability(model: CropClassifier, df: DataFrame, out_col: str = "probability") -> DataFrame:
+    """Add the probability of class 1, computed from ``embedding`` by column arithmetic."""
+    terms = F.zip_with("embedding", F.lit(model.weights), lambda x, w: x.cast("double") * w)
+    return df.withColumn(out_col, 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.bias), lambda a, b: a + b))))
+
+
+def learning_history(spark: SparkSession, model: CropClassifier) -> DataFrame:
+    """Loss and accuracy on the training and validation photos after each epoch."""
+    return spark.createDataFrame(model.history, "epoch int, split string, n long, loss double, accuracy double")
+
+
+def save_classifier(model: CropClassifier, vocabulary: DataFrame, path: str) -> str:
+    """Save the weights, the history and the class list as JSON records below ``path``."""
+    spark = vocabulary.sparkSession
+    unit = json.dumps({"weights": model.weights, "bias": model.bias})
+    spark.createDataFrame([(unit,)], "model string").coalesce(1).write.text(f"{path}/model")
+    learning_history(spark, model).coalesce(1).write.json(f"{path}/history")
     vocabulary.orderBy("class_index").coalesce(1).write.json(f"{path}/class_names")
     return path
 
 
-def load_classifier(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, DataFrame]:
-    model = LogisticRegressionModel.load(f"{path}/model")
+def load_classifier(spark: SparkSession, path: str) -> tuple[CropClassifier, DataFrame]:
+    """The saved unit, without its history, and its class list."""
     vocab = spark.read.schema("class_index int, class_name string").json(f"{path}/class_names")
-    return model, vocab
+    return CropClassifier(**json.loads(spark.read.text(f"{path}/model").first()[0])), vocab
 
 
 def decode_predictions(scored: DataFrame, vocabulary: DataFrame, prob_col: str = "raw_probability_class_1") -> DataFrame:
@@ -227,7 +258,7 @@ def decode_predictions(scored: DataFrame, vocabulary: DataFrame, prob_col: str =
                           .otherwise(1 - F.col(prob_col))).drop("_idx")
 
 
-def classify(model: LogisticRegressionModel, vocabulary: DataFrame, embeddings: DataFrame) -> DataFrame:
+def classify(model: CropClassifier, vocabulary: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Label every embedded image: predicted crop, confidence and raw class-1 probability."""
     latest = latest_embeddings(embeddings).select("path", "embedding")
     scored = class_one_probability(model, latest, "raw_probability_class_1")

@@ -7,7 +7,7 @@ with a small pixel helper (:mod:`fieldcast.operators.imaging`).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -172,13 +172,15 @@ NORMALIZE_SCHEMA = ("path string, status string, error string, original_width in
                     "processed_width int, processed_height int, pixels binary")
 
 
-def normalize_images(files: DataFrame, size: int = IMAGE_SIZE, decoder=None) -> DataFrame:
+def normalize_images(files: DataFrame, size: int = IMAGE_SIZE, decoder=None, keep: Sequence[str] = ()) -> DataFrame:
     """Decode, orient, convert to RGB, centre-crop and resize every file.
 
     ``pixels`` holds ``size * size * 3`` RGB bytes row by row; files that do
-    not decode keep status 'undecodable' and their error text.
+    not decode keep status 'undecodable' and their error text. Columns named in
+    ``keep`` pass through, so nothing has to be joined to the pixels later.
     """
-    src = files.select("path", "content", "exif_orientation")
+    src = files.select("path", "content", "exif_orientation", *keep)
+    kept = "".join(f", {c} {src.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -189,11 +191,12 @@ def normalize_images(files: DataFrame, size: int = IMAGE_SIZE, decoder=None) ->
                     out.append((path, "ok", None, w, h, size, size, px.tobytes()))
                 except imaging.DecodeError as e:
                     out.append((path, "undecodable", str(e), None, None, None, None, None))
-            yield pd.DataFrame(out, columns=["path", "status", "error", "original_width", "original_height",
-                                             "processed_width", "processed_height", "pixels"])
+            done = pd.DataFrame(out, columns=["path", "status", "error", "original_width", "original_height",
+                                              "processed_width", "processed_height", "pixels"])
+            yield done.assign(**{c: pdf[c].to_numpy() for c in keep})
 
     ship_package(files.sparkSession)
-    return src.mapInPandas(run, NORMALIZE_SCHEMA)
+    return src.mapInPandas(run, NORMALIZE_SCHEMA + kept)
 
 
 # ----- the prepared dataset --------------------------------------------------------
@@ -208,36 +211,33 @@ def image_dataset(files: DataFrame, split_rows: DataFrame, size: int = IMAGE_SIZ
     Numbering comes from the split (before decoding), so undecodable files
     leave gaps. Returns the manifest columns plus ``pixels`` and ``status``.
     """
-    planned = split_rows.select("path", "class_name", "split", "split_index")
-    content = files.select("path", "content", "exif_orientation").join(planned.select("path"), "path", "left_semi")
-    norm = normalize_images(content, size, decoder)
-    out = planned.join(norm, "path")
-    return out.select(F.col("path").alias("source_path"), "split", "class_name",
-                      output_path().alias("output_path"), "original_width", "original_height",
-                      "processed_width", "processed_height", "pixels", "status", "error")
+    planned = split_rows.select("path", "class_name", "split", output_path().alias("output_path"))
+    content = files.select("path", "content", "exif_orientation").join(planned, "path")
+    out = normalize_images(content, size, decoder, keep=["class_name", "split", "output_path"])
+    return out.select(F.col("path").alias("source_path"), *MANIFEST_COLUMNS[1:], "pixels", "status", "error")
 
 
 def write_image_dataset(dataset: DataFrame, out_dir: str) -> dict:
     """Write images by split and class, the manifest, the counts and the rejects.
 
-    Layout below ``out_dir``: ``images/split=<s>/class_name=<c>/`` (Parquet:
-    output_path, height, width, channels, pixels), ``manifest/`` (CSV),
+    Layout below ``out_dir``: ``images/status=<s>/split=<s>/class_name=<c>/``
+    (Parquet: paths, sizes, channels and pixels), ``manifest/`` (CSV) and
     ``rejects/`` (CSV of undecodable files); the job adds ``counts/`` (see
-    :func:`split_counts`). ``out_dir`` must be new: nothing is deleted or
-    overwritten.
+    :func:`split_counts`). Every photo is decoded once: the two lists are read
+    from the written files, without the pixels. ``out_dir`` must be new:
+    nothing is deleted or overwritten.
     """
     from fieldcast.sources.files import write_csv
 
-    dataset = dataset.persist()
-    ok = dataset.where(F.col("status") == "ok")
-    (ok.select("split", "class_name", "output_path", F.col("processed_height").alias("height"),
-               F.col("processed_width").alias("width"), F.lit(3).alias("channels"), "pixels")
-     .write.partitionBy("split", "class_name").parquet(f"{out_dir}/images"))
-    write_csv(ok.select(*MANIFEST_COLUMNS), f"{out_dir}/manifest")
-    write_csv(dataset.where(F.col("status") != "ok").select("source_path", "split", "class_name", "error"),
+    rows = dataset.withColumnsRenamed({"processed_height": "height", "processed_width": "width"}).withColumn(
+        "channels", F.lit(3))
+    rows.write.partitionBy("status", "split", "class_name").parquet(f"{out_dir}/images")
+    written = (dataset.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/images")
+               .withColumnsRenamed({"height": "processed_height", "width": "processed_width"}))
+    write_csv(written.where(F.col("status") == "ok").select(*MANIFEST_COLUMNS), f"{out_dir}/manifest")
+    write_csv(written.where(F.col("status") != "ok").select("source_path", "split", "class_name", "error"),
               f"{out_dir}/rejects")
-    dataset.unpersist()
-    return {"images": f"{out_dir}/images", "manifest": f"{out_dir}/manifest", "rejects": f"{out_dir}/rejects"}
+    return {"images": f"{out_dir}/images/status=ok", "manifest": f"{out_dir}/manifest", "rejects": f"{out_dir}/rejects"}
 
 
 def split_counts(classes: DataFrame, split_rows: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -281,22 +281,13 @@ def inspection_sample(split_rows: DataFrame, vocabulary: DataFrame, n: int = 9,
 # ----- duplicates and audits ----------------------------------------------------------
 
 def content_groups(files: DataFrame) -> DataFrame:
-    """Rows with length > 0 grouped by identical bytes: adds ``content_key``.
+    """Rows with length > 0 and their ``content_key``, equal for identical bytes.
 
-    A SHA-256 of the bytes is computed map-side so only digests travel
-    through the shuffle; within each digest group the bytes are then compared
-    with the group's first file, so a digest collision could never merge
-    different files.
+    The key is the length and SHA-256 of the content, computed by the scan, so
+    the bytes themselves never travel through a shuffle.
     """
-    f = files.where(F.col("length") > 0).select("path", "length", "content",
-                                                 F.sha2(F.col("content"), 256).alias("_digest"))
-    first = (f.groupBy("length", "_digest").agg(F.min("path").alias("_first"), F.count(F.lit(1)).alias("_k"))
-             .where(F.col("_k") > 1))
-    cand = f.join(first, ["length", "_digest"])
-    rep = f.select(F.col("path").alias("_first"), F.col("content").alias("_rep"))
-    same = cand.join(rep, "_first").withColumn("_same", F.col("content") == F.col("_rep"))
-    return same.select("path", "length", F.concat_ws(":", F.col("length").cast("string"), "_digest",
-                                                     F.col("_same").cast("string")).alias("content_key"))
+    key = F.concat_ws(":", F.col("length").cast("string"), F.sha2("content", 256))
+    return files.where(F.col("length") > 0).select("path", "length", key.alias("content_key"))
 
 
 def duplicate_images(files: DataFrame, root: str) -> DataFrame:

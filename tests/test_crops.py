@@ -243,3 +243,36 @@ def test_labelled_scan_missing_splits(spark, scratch):
     assert cr.labelled_image_scan(spark, out["images"], "test", vocab).count() == 0
     with pytest.raises(FileNotFoundError):
         cr.labelled_image_scan(spark, f"{scratch}/nothing", "train", vocab)
+
+
+def test_photo_bytes_stay_out_of_shuffles(spark):
+    d = tables_dir("sf0.001")
+    for job in (jobs.duplicate_images, jobs.image_intake_audit, jobs.split_counts):
+        plan = job(spark, d)._jdf.queryExecution().executedPlan().toString().splitlines()
+        # An exchange carries what the node below it puts out.
+        carried = [below for line, below in zip(plan, plan[1:]) if "Exchange" in line]
+        assert carried and not any("content#" in c or "pixels#" in c for c in carried)
+
+
+def test_classifier_history_and_saved_model(spark, scratch):
+    rng = np.random.default_rng(3)
+    rows = [(str(i), "train" if i % 4 else "val", int(x[0] > 0.2), x.tolist())
+            for i, x in enumerate(rng.normal(size=(400, 4)) * [1, 5, 0, 1] + [0, 0, 3, 0])]
+    examples = spark.createDataFrame(rows, "path string, split string, label int, embedding array<float>")
+    model = clf.fit_classifier(examples)
+    curve = clf.learning_history(spark, model).toPandas()
+    assert len(curve) == 100 and set(curve[curve.split == "train"].n) == {300} and set(curve[curve.split == "val"].n) == {100}
+    loss = curve[curve.split == "train"].sort_values("epoch").loss.to_numpy()
+    assert loss[-1] < loss[0] and curve.accuracy.iloc[-1] > 0.9
+    vocab = spark.createDataFrame([(0, "a"), (1, "b")], "class_index int, class_name string")
+    loaded, _ = clf.load_classifier(spark, clf.save_classifier(model, vocab, f"{scratch}/classifier"))
+    scored = clf.class_one_probability(loaded, examples.where("split = 'val'"))
+    got, last = clf.evaluate(scored, "val").first(), curve[(curve.epoch == 50) & (curve.split == "val")].iloc[0]
+    assert np.isclose(got.log_loss, last.loss, rtol=1e-6) and np.isclose(got.accuracy, last.accuracy)
+
+
+def test_evaluation_by_hand(spark):
+    rows = spark.createDataFrame([(1, 0.8), (0, 0.5), (0, 0.2), (1, 1.0)], "label int, probability double")
+    got = clf.evaluate(rows).first()
+    assert (got.split, got.n, got.accuracy) == ("test", 4, 0.75)
+    assert np.isclose(got.log_loss, -(2 * np.log(0.8) + np.log(0.5) + np.log(1 - 1e-7)) / 4)
