@@ -8,6 +8,8 @@ session's shared work folder, see :func:`fieldcast.session.new_output_dir`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from fieldcast.plans import weather as wx
 from fieldcast.session import materialize, new_output_dir
 from fieldcast.sources import fetch, files
 from fieldcast.sources import payloads as pl
-from fieldcast.sources.tables import read_table
+from fieldcast.sources.tables import read_table, read_written
 from fieldcast.streaming import feeds as stream
 
 
@@ -201,12 +203,19 @@ def weather_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan
 
 
-def weather_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every planned request over HTTP; one result row per request."""
-    plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"),
-                                       read_table(spark, tables_dir, "weather_payloads"))
-    fetched = materialize(fetch.fetch_weather(plan, fetch.http_fetcher()))
-    fetch.append_payloads(fetched, new_output_dir(spark, "fetched_payloads"))
+def weather_fetch(spark: SparkSession, tables_dir: str, fetched_dir: str | None = None,
+                  fetcher: fetch.Fetcher | None = None) -> DataFrame:
+    """Fetch every planned request over HTTP; one result row per request.
+
+    Answers are appended to the payload table in ``fetched_dir`` (default: a
+    new one). A later run with the same folder asks only for what is missing.
+    """
+    fetched_dir = fetched_dir or new_output_dir(spark, "fetched_payloads")
+    payloads = read_table(spark, tables_dir, "weather_payloads")
+    payloads = payloads.unionByName(read_written(spark, fetched_dir, payloads.schema))
+    plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"), payloads)
+    fetched = materialize(fetch.fetch_weather(plan, fetcher or fetch.http_fetcher()))
+    fetch.append_payloads(fetched, fetched_dir)
     return fetched
 
 
@@ -400,11 +409,15 @@ def download_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.download_plan(read_table(spark, tables_dir, "crop_observations"))
 
 
-def image_download(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Download planned photos into a folder; failures are recorded and skipped."""
-    target = new_output_dir(spark, "photos")
+def image_download(spark: SparkSession, tables_dir: str, photo_dir: str | None = None,
+                   fetcher: Callable[[str], bytes] | None = None) -> DataFrame:
+    """Download planned photos into a folder; failures are recorded and skipped.
+
+    Photos already in ``photo_dir`` (default: a new folder) are not fetched again.
+    """
+    target = photo_dir or new_output_dir(spark, "photos")
     plan = cr.download_plan(read_table(spark, tables_dir, "crop_observations"), cr.files_present(spark, target))
-    return materialize(cr.fetch_images(plan, target))
+    return materialize(cr.fetch_images(plan, target, fetcher))
 
 
 def _trained(spark: SparkSession, tables_dir: str):
@@ -448,11 +461,18 @@ def evaluate_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.evaluate(_test_predictions(model, examples), "test")
 
 
-def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Frozen-backbone feature vectors of every decodable photo not yet embedded."""
+def embed_images(spark: SparkSession, tables_dir: str, embedding_dir: str | None = None) -> DataFrame:
+    """Frozen-backbone feature vectors of every decodable photo, each computed once.
+
+    The vectors are stored in ``embedding_dir`` (default: a new folder); a later
+    run with the same folder decodes only photos that have none there.
+    """
     f, _ = _files(spark, tables_dir)
-    stored = read_table(spark, tables_dir, "image_embeddings").where(F.col("backbone") == "random_features_v1")
-    return clf.embed_images(cr.normalize_images(f.join(stored.select("path"), "path", "left_anti")))
+    embedding_dir = embedding_dir or new_output_dir(spark, "embeddings")
+    schema = "path string, backbone string, embedding array<float>, computed_at timestamp"
+    done = read_written(spark, embedding_dir, schema).select("path")
+    clf.embed_images(cr.normalize_images(f.join(done, "path", "left_anti"))).write.mode("append").parquet(embedding_dir)
+    return read_written(spark, embedding_dir, schema)
 
 
 def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,38 +482,40 @@ def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.augment_images(train)
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_output_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
+    """Table and checkpoint folders; a stream goes on where the last run with ``state_dir`` stopped."""
+    base = state_dir or new_output_dir(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def daily_weather_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_weather_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current daily weather table kept by merging arriving feed batches."""
-    table, ckpt = _stream_dirs(spark, "daily_weather_current")
+    table, ckpt = _stream_dirs(spark, "daily_weather_current", state_dir)
     return stream.daily_weather_current(spark, tables_dir, table, ckpt)
 
 
-def hourly_weather_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_weather_current(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current hourly weather table kept by merging arriving readings."""
-    table, ckpt = _stream_dirs(spark, "hourly_weather_current")
+    table, ckpt = _stream_dirs(spark, "hourly_weather_current", state_dir)
     return stream.hourly_weather_current(spark, tables_dir, table, ckpt)
 
 
-def hourly_to_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_to_daily_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily humidity and wind rolled up from streaming hourly readings."""
-    table, ckpt = _stream_dirs(spark, "hourly_to_daily")
+    table, ckpt = _stream_dirs(spark, "hourly_to_daily", state_dir)
     return stream.hourly_to_daily_stream(spark, tables_dir, table, ckpt)
 
 
-def model_dataset_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_dataset_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Proxy model dataset kept current from streaming daily and hourly feeds."""
-    root, ckpt = _stream_dirs(spark, "model_dataset_incremental")
+    root, ckpt = _stream_dirs(spark, "model_dataset_incremental", state_dir)
     return stream.maintain_dataset(spark, tables_dir, root, ckpt, measured=False).select(*ds.PROXY_COLUMNS)
 
 
-def model_dataset_measured_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_dataset_measured_incremental(spark: SparkSession, tables_dir: str,
+                                       state_dir: str | None = None) -> DataFrame:
     """Measured-target model dataset kept current from streaming feeds and log entries."""
-    root, ckpt = _stream_dirs(spark, "model_dataset_measured_incremental")
+    root, ckpt = _stream_dirs(spark, "model_dataset_measured_incremental", state_dir)
     out = stream.maintain_dataset(spark, tables_dir, root, ckpt, measured=True)
     return out.select("site_id", "field_name", "date", "target_type", "irrigation_amount", "irrigation_unit",
                       "previous_irrigation_amount", "days_since_irrigation", "days_since_rain", "temp_3day_avg_f",
