@@ -1,21 +1,26 @@
-"""Nearly parallel vectors, found by sorting them along random projections."""
+"""Nearly parallel vectors, found by halving them again and again along random projections."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.components import components
 from fieldcast.llm.tables import numbered, stored
 from fieldcast.session import ship_package
 
-PASSES, BITS = 24, 48
-#: Sorted neighbours on either side that a vector is compared with in a pass.
-NEIGHBOURS = 32
+#: Trees that are grown before the groups are looked at again.
+TREES = 12
+#: Vectors that are all compared at the end of a branch, and about how many one task splits further.
+LEAF, CELL = 1024, 8192
+#: Sampled vectors for each cell that place the first splits of a tree.
+SAMPLED = 32
 BLOCK = 2048
 #: Vectors of a group that one task compares with as many others.
 PART = 4096
@@ -27,57 +32,80 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def projection_keys(vectors: np.ndarray) -> np.ndarray:
-    """For each vector and pass, the signs of 48 random projections as the bits of a number."""
-    random = np.random.default_rng(vectors.shape[1])
-    planes = random.standard_normal((vectors.shape[1], PASSES * BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), PASSES, BITS)
-    return signs @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-
-
 def _matrix(column: pa.ListArray) -> np.ndarray:
     return directions(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64))
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def first_splits(sample: np.ndarray, levels: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """One random projection for each level of a tree, and the median along it in each of the level's cells.
+
+    Cells are numbered from 1, and the halves of cell c are 2c and 2c + 1.
+    """
+    planes = np.random.default_rng(tree).standard_normal((levels, sample.shape[1]))
+    medians, cell = np.zeros(1 << levels), np.ones(len(sample), np.int64)
+    for plane in planes:
+        along = sample @ plane
+        order = np.lexsort((along, cell))
+        known, start, n = np.unique(cell[order], return_index=True, return_counts=True)
+        medians[known] = along[order][start + n // 2]
+        cell = 2 * cell + (along > medians[cell])
+    return planes, medians
+
+
+def cells(unit: np.ndarray, planes: np.ndarray, medians: np.ndarray, seed: int) -> np.ndarray:
+    """The last cell that each vector falls into; equal directions are dealt to both halves at random."""
+    cell = np.ones(len(unit), np.int64)
+    tie = 1e-9 * np.random.default_rng(seed).standard_normal((len(planes), len(unit)))
+    for plane, either in zip(planes, tie):
+        cell = 2 * cell + (unit @ plane + either > medians[cell])
+    return cell
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], splits: dict[int, list]) -> Iterator[pa.RecordBatch]:
+    """(node, vector) to (node, vector, size, the vector's cell in each tree)."""
     for batch in batches:
         sizes = np.diff(batch.column(1).offsets.to_numpy())
         for size in np.unique(sizes):
             rows = batch.filter(pa.array(sizes == size))
             for start in range(0, len(rows), BLOCK):
                 part = rows.slice(start, BLOCK)
-                keys = projection_keys(_matrix(part.column(1)))
+                found = np.ones((len(part), TREES), np.int64)
+                if size in splits:
+                    unit, seed = _matrix(part.column(1)), part.column(0)[0].as_py()
+                    found = np.stack([cells(unit, *split, seed) for split in splits[size]], axis=1)
+                offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * TREES)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part.column(0).to_numpy(), PASSES)), pa.array(np.full(keys.size, size, np.int32)),
-                     pa.array(np.tile(np.arange(PASSES, dtype=np.int32), len(part))), pa.array(keys.ravel())],
-                    ["node", "size", "pass", "key"])
-
-
-def spanning_links(pairs: np.ndarray, n: int) -> list[int]:
-    """Rows of ``pairs`` that already connect everything that all pairs connect."""
-    parent, used = list(range(n)), []
-    for row, (a, b) in enumerate(pairs.tolist()):
-        while parent[a] != a:
-            parent[a] = a = parent[parent[a]]
-        while parent[b] != b:
-            parent[b] = b = parent[parent[b]]
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            used.append(row)
-    return used
-
-
-def neighbour_links(table: pa.Table, cosine: float) -> pa.Table:
-    """Links between rows of one sorted block that are at most ``NEIGHBOURS`` places apart."""
-    table = table.sort_by("at").combine_chunks()
+                    [part.column(0), part.column(1), pa.array(np.full(len(part), size, np.int32)),
+                     pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], ["node", "vector", "size", "cells"])
+
+
+def group_starts(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix, the first row that its links lead to."""
+    start, waiting = np.arange(len(linked)), linked.sum(axis=1) > 1
+    for row in np.flatnonzero(waiting):
+        reached = np.array([row] if waiting[row] else [], np.int64)
+        while reached.size:
+            start[reached], waiting[reached] = row, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
+    return start
+
+
+def branch_links(table: pa.Table, cosine: float, seed: list[int]) -> pa.Table:
+    """Halve a cell along random projections down to ``LEAF`` vectors and join what is linked in each leaf."""
+    table = table.sort_by("node").combine_chunks()
     unit, node = _matrix(table.column("vector").chunk(0)), table.column("node").to_numpy()
-    pairs = []
-    for step in range(1, min(NEIGHBOURS, len(unit) - 1) + 1):
-        close = np.flatnonzero(np.einsum("ij,ij->i", unit[:-step], unit[step:]) >= cosine)
-        pairs.append(np.stack((close, close + step), axis=1))
-    pairs = np.concatenate(pairs) if pairs else np.empty((0, 2), np.int64)
-    pairs = pairs[spanning_links(pairs, len(unit))]
-    return pa.table({"a": pa.array(node[pairs[:, 0]], pa.int64()), "b": pa.array(node[pairs[:, 1]], pa.int64())})
+    random = np.random.default_rng(seed)
+    parts, a, b = [random.permutation(len(unit))], [], []
+    while parts:
+        rows = parts.pop()
+        if len(rows) > LEAF:
+            parts += np.array_split(rows[np.argsort(unit[rows] @ random.standard_normal(unit.shape[1]))], 2)
+            continue
+        start = group_starts(unit[rows] @ unit[rows].T >= cosine)
+        joined = np.flatnonzero(start != np.arange(len(rows)))
+        a.append(node[rows[joined]])
+        b.append(node[rows[start[joined]]])
+    return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
 
 
 def links_per_vector(table: pa.Table, cosine: float) -> pa.Table:
@@ -98,10 +126,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  cosine: float = 0.95) -> DataFrame:
     """Vectors linked by a cosine of at least ``cosine``, and the groups they form.
 
-    Each pass sorts all distinct vectors by the signs of random projections and
-    compares every vector with its next neighbours; the verified pairs of
-    all passes give the groups. Within a group all vectors are then compared, in
-    parts of bounded size, so links beyond a window's reach count too.
+    Each tree sorts the distinct vectors along a random projection, halves them
+    at the median, and does the same with each half until few enough are left to
+    compare all of them. Medians follow the data, so vectors of one crowded topic
+    are told apart like any others. Trees are added until a whole round of them
+    joins no more groups. Within a group all vectors are then compared, in parts
+    of bounded size, so links that no tree has met count too.
 
     Returns, per row: the id, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id that links lead to) and ``kept`` (it is the
@@ -115,19 +145,25 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = numbered(rows.where(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
                         ["first", "vector"], "node", "vectors")
 
-    keys = distinct.select("node", "vector").mapInArrow(_keys, "node bigint, size int, pass int, key bigint")
-    ranked = numbered(keys, ["size", "pass", "key", "node"], "number", "passes")
-    piece, within = F.shiftright("number", 33), F.col("number").bitwiseAND((1 << 33) - 1)
-    lengths = ranked.groupBy(piece.alias("piece")).agg(F.count("*").alias("rows"))
-    before = F.sum("rows").over(Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
-    lengths = lengths.select("piece", F.coalesce(before, F.lit(0)).alias("before"))
-    block, place = F.floor(F.col("at") / BLOCK), F.col("at") % BLOCK
-    blocks = (ranked.join(lengths, piece == lengths.piece).select("node", "size", "pass", (F.col("before") + within).alias("at"))
-              .withColumn("block", F.explode(F.when(place >= BLOCK - NEIGHBOURS, F.array(block, block + 1)).otherwise(F.array(block))))
-              .join(distinct.select("node", "vector"), "node"))
-    links = blocks.groupBy("size", "pass", "block").applyInArrow(
-        lambda table: neighbour_links(table, cosine), "a bigint, b bigint")
-    group = components(links, "a", "b")
+    large = distinct.groupBy(F.size("vector").alias("size")).count().where(F.col("count") > CELL).collect()
+    samples = {}
+    for size, n in large:
+        levels = int(np.ceil(np.log2(n / CELL)))
+        sample = distinct.where(F.size("vector") == size).select("vector").sample(min(1.0, SAMPLED * 2 ** levels / n), seed=size)
+        samples[size] = (_matrix(sample.toArrow().combine_chunks().column("vector").chunk(0)), levels)
+    group, joined = None, None
+    for first in count(0, TREES):
+        splits = {size: [first_splits(*sample, tree) for tree in range(first, first + TREES)] for size, sample in samples.items()}
+        links = (distinct.select("node", "vector")
+                 .mapInArrow(partial(_dealt, splits=splits), "node bigint, vector array<double>, size int, cells array<bigint>")
+                 .select("node", "vector", "size", F.posexplode("cells").alias("tree", "cell"))
+                 .groupBy("size", "tree", "cell")
+                 .applyInArrow(lambda key, table: branch_links(table, cosine, [first, *(k.as_py() for k in key)]),
+                               "a bigint, b bigint"))
+        group = components(links if group is None else links.union(group), "a", "b")
+        before, joined = joined, group.where("node <> root").count()
+        if joined == before:
+            break
 
     sizes = group.groupBy("root").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     member = (group.join(sizes, "root").join(distinct.select("node", "vector", "copies"), "node")

@@ -58,3 +58,27 @@ def test_links_equal_brute_force(spark):
     assert [got[i].component_id for i in range(n + 2)] == label.tolist()
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(n + 2, n + 7))
     assert (got[n + 8].component_id, got[n + 8].n_links, got[n + 8].kept) == (n + 7, 1, False)
+
+
+def test_pairs_within_one_crowded_topic(spark):
+    rng = np.random.default_rng(8)
+    n, size = 20_000, 64
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    own = unit(rng.normal(size=(n // 2, size)))
+    near = unit(own + 0.8 * unit(rng.normal(size=own.shape)))
+    x = unit(np.sqrt(0.8) * unit(rng.normal(size=(1, size))) + np.sqrt(0.2) * np.concatenate((own, near)))
+    label, links = np.arange(n), np.zeros(n, int)
+    pairs = np.concatenate([np.argwhere(x[i:i + 2000] @ x.T >= 0.95) + (i, 0) for i in range(0, n, 2000)])
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    np.add.at(links, pairs[:, 0], 1)
+    before = None
+    while not np.array_equal(before, label):
+        before = label.copy()
+        np.minimum.at(label, pairs[:, 0], before[pairs[:, 1]])
+    assert links.sum() > n // 4
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = near_vectors(table).toPandas().sort_values("vec_id")
+    assert got.n_links.tolist() == links.tolist() and got.component_id.tolist() == label.tolist()
