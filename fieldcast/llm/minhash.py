@@ -27,13 +27,13 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return joined_hashes(words, min(SHINGLE_WORDS, words.size)) if words.size else words
 
 
-def probability_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_sets: int,
-                        registers: int) -> np.ndarray:
-    """Signatures whose registers agree with the probability Jaccard similarity of weighted sets.
+def probability_minhash(elements: np.ndarray, owner: np.ndarray, n_sets: int, registers: int) -> np.ndarray:
+    """Signatures whose registers agree with the Jaccard similarity of sets.
 
     Each element of a set arrives again and again after exponential waiting
-    times, faster for larger weights, and each arrival falls into a random
-    register (ProbMinHash, Ertl 2020). A register keeps its earliest element. An
+    times, and each arrival falls into a random register (ProbMinHash, Ertl
+    2020, with equal weights: the similarity of two texts counts each distinct
+    shingle once, however often it occurs). A register keeps its earliest element. An
     element stops once it arrives later than all registers of its set were filled.
     """
     earliest = np.full(n_sets * registers, np.inf)
@@ -43,13 +43,13 @@ def probability_minhash(elements: np.ndarray, weights: np.ndarray, owner: np.nda
     while elements.size:
         step += np.uint64(1)
         bits = mix(elements ^ mix(np.full(1, step)))
-        time = time - np.log(((bits >> np.uint64(11)) + 0.5) * 2.0 ** -53) / weights
+        time = time - np.log(((bits >> np.uint64(11)) + 0.5) * 2.0 ** -53)
         register = owner * registers + (mix(bits) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(earliest, register, time)
         won = earliest[register] == time
         chosen[register[won]] = elements[won]
         live = time < earliest.reshape(n_sets, registers).max(axis=1)[owner]
-        elements, weights, owner, time = elements[live], weights[live], owner[live], time[live]
+        elements, owner, time = elements[live], owner[live], time[live]
     return chosen.reshape(n_sets, registers)
 
 
@@ -75,16 +75,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while end < len(batch) and size < SKETCHED_AT_ONCE:
                 words = word_hashes(texts[end].as_py())
                 if words.size:
-                    sets.append((len(digests), *np.unique(shingles(words), return_counts=True)))
+                    sets.append((len(digests), np.unique(shingles(words))))
                 digests.append(_digest(words) if words.size else None)
                 size, end = size + words.size, end + 1
             keys, lengths = np.empty(0, np.int64), np.zeros(len(digests), np.int64)
             if sets:
-                at, elements, counts = zip(*sets)
+                at, elements = zip(*sets)
                 owner = np.repeat(np.arange(len(sets)), [e.size for e in elements])
-                weights = 1 + np.log(np.concatenate(counts))
-                keys = band_keys(probability_minhash(np.concatenate(elements), weights, owner, len(sets),
-                                                     BANDS * BAND_ROWS)).ravel()
+                keys = band_keys(probability_minhash(np.concatenate(elements), owner, len(sets), BANDS * BAND_ROWS)).ravel()
                 lengths[list(at)] = BANDS
             offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -77,6 +77,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(table(spark, texts)).collect()} == dict(enumerate(root))
 
 
+def test_near_copies_whose_differences_repeat(spark):
+    texts = []
+    for i in range(40):
+        common = prose(1000 + i, 84)
+        texts += [f"{common} {' '.join([' '.join(f'{side}{i}x{j}' for j in range(6))] * 50)}" for side in ("left", "right")]
+    got = {r.doc_id: r.class_id for r in near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(80)}
+
+
 def test_links_across_parts_of_a_band():
     rows = {"ours": [True, True, False, False, False], "node": [1, 2, 3, 4, 5], "root": [1, 2, 3, 3, 1],
             "shingles": pa.array([range(10), range(50, 60), range(9), range(1, 10), range(10)], pa.list_(pa.int32()))}
