@@ -29,7 +29,7 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     """Documents without later copies of repeated line runs; those with nothing else left go."""
     cut = drop_repeated_lines(docs)
     changed = F.col(cut.columns[-1]) > 0
-    left = cut.where(~changed | (F.trim("text") != ""))
+    left = cut.where(~changed | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

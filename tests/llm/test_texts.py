@@ -14,7 +14,9 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_copied_lines
 from fieldcast.llm.benchmarks import benchmark_overlap
 from fieldcast.llm.chat import conversation_digests, format_conversations, read_windows
 from fieldcast.llm.credentials import find_secrets
@@ -161,6 +163,14 @@ def test_repeated_runs_are_cut_once(spark):
     assert all(rows[i].text == texts[i] and rows[i].cut_lines == 0 for i in (0, 1, 4, 5, 6))
 
 
+def test_copies_of_spaced_paragraphs_leave_no_empty_documents(spark):
+    text = "\n\n".join(prose(i, 30) for i in (31, 32, 33, 34))
+    docs = table(spark, [text, text, f"{text}\n\nown", " \n "]).withColumn("n_chars", F.length("text"))
+    rows = {r.doc_id: r for r in drop_copied_lines(spark, docs, "").collect()}
+    assert sorted(rows) == [0, 2, 3] and rows[0].text == text
+    assert rows[2].text.strip() == "own" and rows[2].n_chars == len(rows[2].text)
+
+
 def test_toxicity_on_held_out_texts(spark):
     insults = ["flobber", "grontik", "vexling"]
     texts = [prose(i, 40) + (f" you {insults[i % 3]} and {insults[(i + 1) % 3]}" if i % 4 == 0 else "") for i in range(400)]
