@@ -9,8 +9,12 @@ from fieldcast.llm.tables import free_name, numbered, stored
 
 
 def _words(line: Column) -> Column:
-    text = F.trim(line)
-    return F.when(text == "", 0).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
+    return F.regexp_count(line, F.lit(r"(?U)\S+"))
+
+
+def _stripped(line: Column) -> Column:
+    """The line from its first to its last character that isn't white space."""
+    return F.regexp_extract(line, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def line_positions(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -22,7 +26,7 @@ def line_positions(docs: DataFrame, id_col: str, text_col: str, min_words: int)
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
     content = F.transform(lines, lambda line, i: F.struct(
-        i.alias("line"), F.unhex(F.md5(F.trim(line))).alias("content"), _words(line).alias("words")))
+        i.alias("line"), F.unhex(F.md5(_stripped(line))).alias("content"), _words(line).alias("words")))
     end = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.lit(None).cast("binary").alias("content"),
                            F.lit(0).alias("words")))
     parsed = stored(docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("digest"),

@@ -163,6 +163,15 @@ def test_repeated_runs_are_cut_once(spark):
     assert all(rows[i].text == texts[i] and rows[i].cut_lines == 0 for i in (0, 1, 4, 5, 6))
 
 
+def test_words_of_a_run_are_separated_by_any_white_space(spark):
+    lines = [prose(20 + i, 6).replace(" ", "\t") for i in range(10)]
+    heading = "Name" + " " * 60 + "Amount"
+    texts = ["\n".join(["first", *lines]), "\r\n".join(["second", *(f"\t{x}\u00a0" for x in lines), "end"]), heading, f"{heading}\nrow"]
+    rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts)).collect()}
+    assert (rows[1].text, rows[1].cut_lines) == ("second\r\nend", 10)
+    assert all(rows[i].text == texts[i] and rows[i].cut_lines == 0 for i in (0, 2, 3))
+
+
 def test_copies_of_spaced_paragraphs_leave_no_empty_documents(spark):
     text = "\n\n".join(prose(i, 30) for i in (31, 32, 33, 34))
     docs = table(spark, [text, text, f"{text}\n\nown", " \n "]).withColumn("n_chars", F.length("text"))
