@@ -12,9 +12,12 @@ from fieldcast.llm.licenses import scan_licenses
 from fieldcast.llm.lines import drop_repeated_lines
 from fieldcast.llm.minhash import near_duplicates
 from fieldcast.llm.pieces import piece_digests
+from fieldcast.llm.quality import score_quality
+from fieldcast.llm.spelling import spelling_variants
 from fieldcast.llm.toxicity import score_toxicity
 from fieldcast.llm.vectors import near_vectors
 from fieldcast.llm.warc import archive_pages
+from fieldcast.llm.whitening import whiten
 from fieldcast.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -69,3 +72,18 @@ def license_scan(spark: SparkSession, tables: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, tables: str) -> DataFrame:
     """Documents without later copies of repeated line runs."""
     return drop_repeated_lines(read_table(spark, tables, "documents")).select("doc_id", "text", "cut_lines")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    return score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings along their 32 leading principal components, at unit variance."""
+    return whiten(read_table(spark, tables, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequent words of all documents and the more frequent words they are variants of."""
+    return spelling_variants(read_table(spark, tables, "documents"))
