@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.tables import stored
@@ -24,9 +24,9 @@ DAMAGED = 97
 RARE, ADDED = 3, 2
 
 
-def damaged(doc_id: object, word: str) -> str:
-    """The word, without one of its letters where the checksum of document and word says so."""
-    checksum = zlib.crc32(f"{'' if doc_id is None else doc_id}:{word}".encode())
+def damaged(word: str, start: int) -> str:
+    """The word, without one of its letters where its checksum, continued from ``start``, says so."""
+    checksum = zlib.crc32(word.encode(), start)
     if checksum % DAMAGED:
         return word
     gap = checksum % len(word)
@@ -50,12 +50,13 @@ def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_id = doc_id.as_py()
+                start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
                 for block in words(text.as_py()):
                     lowered: Counter[str] = Counter()
                     for run, n in Counter(block).items():
-                        lowered[run.translate(LOWER)] += n
+                        lowered[run.lower() if run.isascii() else run.translate(LOWER)] += n
                     for word, n in lowered.items():
-                        word = damaged(doc_id, word)
+                        word = damaged(word, start)
                         if len(word) >= shortest:
                             total[word] += n
                     if len(total) > TABLE_WORDS:
@@ -89,6 +90,14 @@ def disjoint_pair(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return best_pair
 
 
+def odd_letters(word: str) -> int:
+    """Letters that occur an odd number of times, as bits that some of them share."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def signature(word: str, ranks: dict[str, int]) -> tuple[int, list[tuple[int, int]], list[tuple[int, int]]]:
     """(reach, pivots, prefix) of a word of four letters or more; grams are (rank, position), the rarest first.
 
@@ -110,36 +119,39 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([
-                {"word": word, "n": n, "length": len(word), "reach": reach,
+                {"word": word, "n": n, "letters": odd_letters(word), "length": len(word), "reach": reach,
                  "pivots": [{"gram": g, "at": at} for g, at in pivots], "prefix": [{"gram": g, "at": at} for g, at in prefix]}
                 for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for reach, pivots, prefix in [signature(word, ranks)]], fields)
 
     gram = pa.list_(pa.struct([("gram", pa.int32()), ("at", pa.int32())]))
-    fields = pa.schema([("word", pa.string()), ("n", pa.int64()), ("length", pa.int32()), ("reach", pa.int32()),
+    fields = pa.schema([("word", pa.string()), ("n", pa.int64()), ("letters", pa.int64()), ("length", pa.int32()), ("reach", pa.int32()),
                         ("pivots", gram), ("prefix", gram)])
     # The letters allowed make some 8,000 bigrams at most, however many words there are.
-    pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2))
-    grams = vocabulary.select(F.explode(F.array_distinct(pairs)).alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
+    bigrams = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2))
+    grams = vocabulary.select(F.explode(F.array_distinct(bigrams)).alias("gram")).groupBy("gram").count().orderBy("count", "gram").collect()
     ranks = {row.gram: rank for rank, row in enumerate(grams)}
     spans = "array<struct<gram: int, at: int>>"
     signatures = stored(vocabulary.select("word", "n").mapInArrow(
-        signed, f"word string, n bigint, length int, reach int, pivots {spans}, prefix {spans}"), "word-signatures")
+        signed, f"word string, n bigint, letters bigint, length int, reach int, pivots {spans}, prefix {spans}"), "word-signatures")
 
     # Where lengths differ by one, a gram before the edit keeps its place and one behind it moves by one.
     moves = F.array(*(F.struct(F.lit(a).alias("longer"), F.lit(b).alias("later")) for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))))
-    probes = (signatures.select("word", "n", "length", "reach", F.explode("pivots").alias("pivot"))
-              .select("*", F.explode(moves).alias("move"))
-              .select("word", "n", "reach", F.col("pivot.gram").alias("gram"), (F.col("length") + F.col("move.longer")).alias("length"),
+    probes = (signatures.select("word", "n", "letters", "length", "reach", F.explode("pivots").alias("pivot")).select("*", F.explode(moves).alias("move"))
+              .select("word", "n", "letters", "reach", F.col("pivot.gram").alias("gram"), (F.col("length") + F.col("move.longer")).alias("length"),
                       (F.col("pivot.at") + F.col("move.later")).alias("at")))
-    index = (signatures.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("reach").alias("other_reach"),
-                               "length", F.explode("prefix").alias("place"))
-             .select("other", "other_n", "other_reach", "length", "place.*"))
-    found = (probes.join(index, ["gram", "length", "at"])
-             .where((F.col("reach") <= F.col("other_reach")) & (F.levenshtein("word", "other", 1) == 1)))
-    return (found.select(F.explode(F.array(F.struct("word", "other", "other_n"),
-                                           F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n")))).alias("x"))
-            .select("x.*").distinct())
+    others = [F.col(c).alias(name) for c, name in (("word", "other"), ("n", "other_n"), ("letters", "other_letters"), ("reach", "other_reach"))]
+    index = signatures.select(*others, "length", F.explode("prefix").alias("place")).select("*", "place.*").drop("place")
+    # One edit changes how often two letters occur at most, which is quicker to see than the edit.
+    similar = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
+    found = (probes.join(index, ["gram", "length", "at"]).where((F.col("reach") <= F.col("other_reach")) & similar)
+             .where(F.levenshtein("word", "other", 1) == 1))
+    # Both pivots may lead to a word, and words that reach equally far find each other.
+    swapped = F.col("word") > F.col("other")
+    pair = [F.struct("word", "n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"))]
+    pairs = found.select(F.when(swapped, pair[1]).otherwise(pair[0]).alias("a"), F.when(swapped, pair[0]).otherwise(pair[1]).alias("b")).distinct()
+    return pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")).select(
+        F.col("x.a.word").alias("word"), F.col("x.b.word").alias("other"), F.col("x.b.n").alias("other_n"))
 
 
 def variant_roots(forms: DataFrame) -> DataFrame:
