@@ -52,29 +52,41 @@ class ChunkTable:
         self.start = np.concatenate((self.start, self.start[-1] + np.cumsum([len(x) for x in ids])))
         self.ids = np.concatenate((self.ids, np.fromiter((i for x in ids for i in x), np.int32)))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text that starts with a space."""
-        chunks = CHUNK.findall(text)
-        if len(self.row) > TABLE_CHUNKS:
-            self.clear()
-        if new := set(chunks).difference(self.row):
-            self._add(list(new))
+    def _ids(self, chunks: list[str]) -> np.ndarray:
         row = np.fromiter(map(self.row.__getitem__, chunks), np.int64, len(chunks))
         length = self.start[row + 1] - self.start[row]
         before = np.cumsum(length) - length
         return self.ids[np.repeat(self.start[row] - before, length) + np.arange(length.sum())]
 
-    def encode_long(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text, in parts cut before a space so that memory stays bounded."""
-        if not text:
-            return np.empty(0, np.int32)
-        parts, start, text = [], 0, " " + text.replace("▁", " ")  # the library marks spaces with this character
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each whole text. The new chunks of many texts are segmented in one call."""
+        found: list[list[np.ndarray]] = [[np.empty(0, np.int32)] for _ in texts]
+        for parts in text_parts(texts):
+            chunks = [(i, CHUNK.findall(part)) for i, part in parts]
+            if len(self.row) > TABLE_CHUNKS:
+                self.clear()
+            if new := set().union(*(c for _, c in chunks)).difference(self.row):
+                self._add(list(new))
+            for i, c in chunks:
+                found[i].append(self._ids(c))
+        return [np.concatenate(ids) for ids in found]
+
+
+def text_parts(texts: list[str | None]) -> Iterator[list[tuple[int, str]]]:
+    """Texts with their numbers, in lists of about ``TEXT_CHARS`` characters; longer ones are cut before a space."""
+    parts, size = [], 0
+    for i, text in enumerate(texts):
+        text, start = " " + text.replace("▁", " ") if text else "", 0  # the library marks spaces with this character
         while start < len(text):
             cut = CUT.search(text, start + TEXT_CHARS)
             end = cut.start() if cut else len(text)
-            parts.append(self.encode(text[start:end]))
+            parts.append((i, text[start:end]))
+            size += end - start
             start = end
-        return np.concatenate(parts)
+            if size >= TEXT_CHARS:
+                yield parts
+                parts, size = [], 0
+    yield parts
 
 
 def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,7 +101,7 @@ def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
         end = np.array([table.processor.eos_id()], np.int32)
         for batch in batches:
             for part in slices(batch, 500):
-                ids = [np.concatenate((table.encode_long(t), end)) for t in part.column(1).to_pylist()]
+                ids = [np.append(found, end) for found in table.encode(part.column(1).to_pylist())]
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
@@ -132,7 +144,7 @@ def token_counts(df: DataFrame, model: bytes) -> Callable[[str], Column]:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = ChunkTable(shared.value)
         for texts in batches:
-            yield pd.Series([len(table.encode_long(t)) for t in texts], dtype="int64")
+            yield pd.Series([len(ids) for ids in table.encode(texts.tolist())], dtype="int64")
 
     return count
 
