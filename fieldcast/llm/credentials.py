@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.llm.tables import stored
@@ -14,26 +14,40 @@ KINDS = [("assign", ASSIGNED, 2, 8), ("access", "AKIA[A-Z0-9]{12,}", 0, 16), ("h
 BARE = ("bare", "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 
-def found(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches as (start, rank, end, secret), positions in characters.
+def matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
+    """Leftmost non-overlapping matches of a kind: characters since the last one, length and the secret's hash.
 
-    The text between the matches gives their positions.
+    The hash is null where the secret is too short.
     """
     match = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gap = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,rank:int,end:int,secret:string>>").alias("spans"))
+    gap = F.slice(F.split(text, pattern, -1), 1, F.size(match))
 
-    def add(done: Column, pair: Column) -> Column:
-        at = done["at"] + F.length(pair["gap"])
-        end = at + F.length(pair["match"])
+    def described(pair: Column) -> Column:
         secret = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
-        span = F.struct(at.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), secret.alias("secret"))
-        return F.struct(end.alias("at"), F.when(F.length(secret) >= least, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+        return F.struct(F.lit(rank).alias("rank"), F.length(pair["gap"]).alias("gap"), F.length(pair["match"]).alias("length"),
+                        F.when(F.length(secret) >= least, F.sha2(secret, 256)).alias("hash"))
 
-    pairs = F.arrays_zip(F.slice(gap, 1, F.size(match)).alias("gap"), match.alias("match"))
-    return F.when(F.size(match) > 0, F.aggregate(pairs, start, add)["spans"]).otherwise(start["spans"])
+    return F.transform(F.arrays_zip(gap.alias("gap"), match.alias("match")), described)
+
+
+def placed(scanned: DataFrame) -> DataFrame:
+    """(row, owner, repository, rank, start, end, hash) of every match; unlabelled tokens only outside labelled secrets.
+
+    Places are prefix sums, and a token meets a labelled secret if the furthest end before it or
+    the next start after it lies within. So a text with many secrets costs one sort.
+    """
+    each = (scanned.select("row", "owner", "repository", F.posexplode("matches").alias("at", "match"))
+            .select("row", "owner", "repository", "at", "match.*").repartition("row"))
+    in_kind = Window.partitionBy("row", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (each.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind).cast("int"))
+             .withColumn("start", F.col("end") - F.col("length")).where("hash is not null"))
+    rows, labelled = Window.partitionBy("row"), F.col("rank") < len(KINDS)
+    before = rows.orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    after = rows.orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+    covered = (F.coalesce(F.max(F.when(labelled, F.col("end"))).over(before), F.lit(0)) > F.col("start")) | F.coalesce(
+        F.min(F.when(labelled, F.col("start"))).over(after) < F.col("end"), F.lit(False))
+    return (spans.withColumn("covered", covered).where(labelled | ~F.col("covered"))
+            .select("row", "owner", "repository", "rank", "start", "end", "hash"))
 
 
 def span_list(spans: Column) -> Column:
@@ -59,32 +73,29 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null texts are empty; null owners or repositories count as one owner or repository.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    labelled_spans = F.concat(*(found(text, rank, *kind[1:]) for rank, kind in enumerate(KINDS)))
-    alone = F.filter(found(text, len(KINDS), *BARE[1:]), lambda b: ~F.exists(
-        labelled_spans, lambda s: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    spans = F.concat(labelled_spans, alone)
     scanned = stored(docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
-        F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["end"], F.sha2(s["secret"], 256).alias("hash")))
-        .alias("found")).withColumn("row", F.monotonically_increasing_id()), "secrets")
-
-    each = scanned.select("row", "owner", "repository", F.inline("found"))
-    shared = (each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
-              .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+        F.concat(*(matches(text, rank, *kind[1:]) for rank, kind in enumerate([*KINDS, BARE]))).alias("matches"))
+        .withColumn("row", F.monotonically_increasing_id()), "matches")
+    spans = stored(placed(scanned), "secrets")
+
+    # Stored before the join, so that the many uses of one example can be split between tasks.
+    shared = stored(spans.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
+                    .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
+                    .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret-owners")
     live = F.col("owners") < example_owners
-    labelled = F.col("rank") < len(KINDS)
-    graded = (each.join(shared, "hash").where(labelled | live).groupBy("row").agg(
+    graded = spans.join(shared, "hash").where((F.col("rank") < len(KINDS)) | live).groupBy("row").agg(
         F.collect_list(F.struct("start", "rank", "end")).alias("all"),
+        *(F.count_if(F.col("rank") == rank).alias(f"n_{kind[0]}") for rank, kind in enumerate(KINDS)),
         F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_example"),
-        F.max("repositories").alias("max_repositories")))
-
-    base = F.filter("found", lambda s: s["rank"] < len(KINDS))
-    ranks = F.transform("found", lambda s: s["rank"])
-    counts = [(F.size("found") - F.size(F.array_remove(ranks, rank))).cast("bigint").alias(f"n_{kind[0]}")
-              for rank, kind in enumerate(KINDS)]
-    return scanned.join(graded, "row", "left").select(
-        F.col("id").alias(id_col), *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
-        F.coalesce(span_list(F.col("all")), F.lit("")).alias("spans"),
-        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_example", "max_repositories")))
+        F.max("repositories").alias("max_repositories"))
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+
+    every = F.coalesce("all", F.array().cast("array<struct<start:int,rank:int,end:int>>"))
+    base = F.filter(every, lambda s: s["rank"] < len(KINDS))
+    return scanned.select("row", "id").join(graded, "row", "left").select(
+        F.col("id").alias(id_col), *(count(f"n_{kind[0]}") for kind in KINDS), F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(every).alias("spans"), *map(count, ("n_live", "n_example", "max_repositories")))
