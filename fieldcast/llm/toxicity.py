@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm.tables import stored
 
-#: First letters of a word: inflected and compound forms count as one.
-STEMS = [r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{1,%d}" % letters for letters in (5, 8)]
+#: First letters of a word, so that inflected forms count as one; three letters at every place behind the sixth, for
+#: compounds and scripts without spaces. Each with its capture group.
+STEMS = [*((r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{1,%d}" % letters, 0) for letters in (5, 8)),
+         (r"(?<=[\p{L}\p{N}]{6})(?=([\p{L}\p{N}]{3}))", 1)]
 #: Stems of common English insults.
 INSULTS = ["clown", "disgusti", "dumb", "filthy", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly",
            "worthles"]
@@ -26,9 +28,9 @@ RELATED = 0.3
 
 
 def stems(text: Column) -> Column:
-    """The distinct stems of a text, of up to five and up to eight letters."""
+    """The distinct stems of a text: of up to five and up to eight letters, and from the rest of longer words."""
     lower = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_union(*(F.regexp_extract_all(lower, F.lit(stem), F.lit(0)) for stem in STEMS))
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(lower, F.lit(stem), F.lit(group)) for stem, group in STEMS)))
 
 
 def held_out(doc_id: Column) -> Column:
