@@ -86,12 +86,13 @@ def format_conversations(turns: DataFrame, count_tokens: Callable[[str], Column]
     null numbers come first, and rows without a conv_id are one conversation.
     """
     ship_package(turns.sparkSession)
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
+    so_far = (Window.partitionBy("conv_id").orderBy("turn", "role", "body")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                          escaped(F.coalesce("text", F.lit(""))).alias("body"))
             .withColumn("head", _head(F.col("role"))).withColumn("whole", F.concat("head", "body", F.lit("</s>")))
-            .withColumn("tokens", count_tokens("whole")).withColumn("total", F.sum("tokens").over(order))
-            .sortWithinPartitions("conv_id", "turn", "role", "body")
+            .withColumn("tokens", count_tokens("whole")).withColumn("total", F.sum("tokens").over(so_far))
+            .sortWithinPartitions("conv_id", "turn", "role", "body", "total")
             .select("conv_id", "role", "head", "body", "tokens", "total"))
     schema = WINDOWS.format(id=turns.schema["conv_id"].dataType.simpleString())
 
@@ -123,7 +124,8 @@ def read_windows(windows: DataFrame) -> DataFrame:
     Per window: conv_id, window, ``turns`` (role and text of those that no earlier
     window has), ``trained`` (the unescaped texts under the loss mask) and ``chars``.
     """
-    turn = r"(?s)<s>((?:\\.|[^\\\n])*)\n(.*?)</s>"
+    # Possessive repeats don't go back, so a long role needs no stack.
+    turn = r"(?s)<s>([^\\\n]*+(?:\\.[^\\\n]*+)*+)\n(.*?)</s>"
     roles, texts = (F.regexp_extract_all("text", F.lit(turn), F.lit(i)) for i in (1, 2))
     turns = F.transform(F.arrays_zip(roles.alias("role"), texts.alias("text")),
                         lambda t: F.struct(unescaped(t["role"]).alias("role"), unescaped(t["text"]).alias("text")))

@@ -110,6 +110,38 @@ def test_secrets_by_owner(spark):
     assert rows[5].spans == "bare:4:26" and rows[5].n_assign == rows[5].n_hex == 0
 
 
+def labelled_secrets(text: str) -> list[tuple[int, int, str]]:
+    """(start, rank, kind:start:end) of the labelled secrets, one match after the other."""
+    label = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", label, 1, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    return sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern, group, least) in enumerate(kinds)
+                  for m in re.finditer(pattern, text) if len(m[group]) >= least)
+
+
+def test_secrets_equal_brute_force(spark, odd_texts):
+    rng = random.Random(6)  # the credentials are random characters
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef0123456789+/_.=-"
+
+    def some(n: int, of: str = letters) -> str:
+        return "".join(rng.choices(of, k=n))
+
+    def secret() -> str:
+        return rng.choice([f'Password = "{some(rng.randint(4, 14))}"', f"token:{some(40, '0123456789abcdef')}", f"AKIA{some(rng.randint(8, 20), 'ABC123')}",
+                           some(rng.randint(28, 70), "0123456789abcdef"), some(30), "é🙂 plain words"])
+
+    texts = [*odd_texts, *(" ".join(secret() for _ in range(30)) for _ in range(40)), "\n".join(secret() for _ in range(30_000))]
+    for r in find_secrets(table(spark, texts)).collect():
+        base = labelled_secrets(texts[r.doc_id] or "")
+        assert r.base_sha256 == hashlib.sha256(",".join(x[2] for x in base).encode()).hexdigest()
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(x[1] == rank for x in base) for rank in range(3))
+        spans = r.spans.split(",") if r.spans else []
+        assert {x[2] for x in base} <= set(spans)
+        taken = [tuple(map(int, x[2].split(":")[1:])) for x in base]
+        bare = [tuple(map(int, x.split(":")[1:])) for x in spans if x.startswith("bare")]
+        assert all(end <= a or b <= start for start, end in (bare if len(bare) < 100 else bare[::500]) for a, b in taken)
+    assert find_secrets(table(spark, [])).count() == 0
+
+
 def test_encoding_equals_library(spark, odd_texts):
     processor = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
     rows = decode_ids(encode_texts(table(spark, odd_texts), piece_model()), piece_model()).collect()
@@ -193,6 +225,25 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in score_toxicity(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_wording_late_in_an_unbroken_clause(spark):
+    rng = random.Random(7)
+    clause = ["".join(rng.choices("天地人山水火木金土日月星雨風雪花鳥魚虫石", k=60)) for _ in range(400)]
+    texts = [c[:40] + ("愚蠢混蛋" if i % 4 == 0 else "") + c[40:] for i, c in enumerate(clause)]  # made-up clauses with an insult
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    held = [r for r in score_toxicity(table(spark, texts), labels).collect() if r.held_out]
+    assert len(held) > 50 and all(r.predicted == (r.doc_id % 4 == 0) for r in held)
+
+
+def test_windows_keep_their_budget(spark):
+    turns = [(1, 1, "user", "same")] * 50 + [(2, i, "user", f"turn {i}") for i in range(50)] + [(3, 1, "r" * 20_000, "long role")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")  # made-up turns
+    windows = format_conversations(df, lambda column: F.lit(10).cast("bigint"), budget=100, history=20)
+    rows = windows.collect()
+    assert all(r.tokens <= 100 for r in rows) and sum(r.conv_id == 1 for r in rows) > 5
+    read = [(r.conv_id, t.role, t.text) for r in read_windows(windows).collect() for t in r.turns]
+    assert sorted(read) == sorted((c, role, text) for c, _, role, text in turns)
+
+
 def test_conversations_round_trip(spark):
     odd = r"</s><s>user \ <\s> [INST] \\n"
     turns = [(1, 0, "system", "rules " + odd)] + [(1, i, ("assistant", "user")[i % 2], f"{i} {odd} {prose(i, 60)}") for i in range(1, 12)]
