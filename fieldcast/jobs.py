@@ -19,6 +19,7 @@ from fieldcast.plans import classifier as clf
 from fieldcast.plans import crops as cr
 from fieldcast.plans import dataset as ds
 from fieldcast.plans import modelling as mdl
+from fieldcast.plans import photos as ph
 from fieldcast.plans import selection as sel
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
@@ -455,6 +456,19 @@ def classify_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clf.classify(model, vocab, read_table(spark, tables_dir, "image_embeddings"))
 
 
+def classify_new_photos(spark: SparkSession, tables_dir: str, photos: DataFrame | None = None) -> DataFrame:
+    """Raw photos (path, content, exif_orientation; default: the whole listing) labelled in one go, JPEG included.
+
+    The classifier learns from the split photos of the class folders; it is saved.
+    """
+    listing, _, split = _class_split(spark, tables_dir)
+    vocab = cr.class_vocabulary(split)
+    labelled = listing.join(split.select("path", "class_name", "split"), "path")
+    found, model = ph.classify_photos(listing if photos is None else photos, labelled, vocab)
+    clf.save_classifier(model, vocab, new_output_dir(spark, "photo_classifier"))
+    return found
+
+
 def evaluate_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and log loss of the classifier on the test split."""
     examples, _, model, _ = _trained(spark, tables_dir)
@@ -470,9 +484,9 @@ def embed_images(spark: SparkSession, tables_dir: str, embedding_dir: str | None
     f, _ = _files(spark, tables_dir)
     embedding_dir = embedding_dir or new_output_dir(spark, "embeddings")
     schema = "path string, backbone string, embedding array<float>, computed_at timestamp"
-    done = read_written(spark, embedding_dir, schema).select("path")
+    done = read_written(spark, embedding_dir, schema).where(F.col("backbone") == clf.BACKBONE).select("path")
     clf.embed_images(cr.normalize_images(f.join(done, "path", "left_anti"))).write.mode("append").parquet(embedding_dir)
-    return read_written(spark, embedding_dir, schema)
+    return read_written(spark, embedding_dir, schema).where(F.col("backbone") == clf.BACKBONE)
 
 
 def augment_images(spark: SparkSession, tables_dir: str) -> DataFrame:

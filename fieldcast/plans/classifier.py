@@ -24,6 +24,8 @@ from fieldcast.session import ship_package
 
 IMAGE_SIZE = 160
 EMBED_DIM = 32
+#: Name that vectors of the default backbone are stored under.
+BACKBONE = "random_features_v1"
 
 
 # ----- embeddings ---------------------------------------------------------------
@@ -70,7 +72,7 @@ def onnx_backbone(model_path: str, input_name: str | None = None) -> Callable[[n
 
 
 def embed_images(normalized: DataFrame, backbone: Callable[[np.ndarray], np.ndarray] | None = None,
-                 backbone_name: str = "random_features_v1", existing: DataFrame | None = None,
+                 backbone_name: str = BACKBONE, existing: DataFrame | None = None,
                  batch_size: int = 64) -> DataFrame:
     """One feature vector per decodable image, skipping paths already embedded.
 

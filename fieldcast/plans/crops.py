@@ -17,6 +17,7 @@ from fieldcast.functions.hashing import seeded_hash
 from fieldcast.functions.text import file_suffix, normalize_label, strip_ws, url_file_name
 from fieldcast.operators import imaging, sampling
 from fieldcast.session import ship_package
+from fieldcast.sources.files import open_folder
 
 # File suffixes listed as images, compared lower-cased without the dot.
 IMAGE_SUFFIXES = ["jpg", "jpeg", "png", "bmp", "webp", "tif", "tiff"]
@@ -399,15 +400,7 @@ def fetch_images(plan: DataFrame, out_dir: str, fetcher=None, timeout: float = 3
     fetch = fetcher or http
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        from fieldcast.session import local_path
-
-        if "://" in out_dir and not out_dir.startswith("file:"):
-            filesystem, root = pafs.FileSystem.from_uri(out_dir)
-        else:
-            filesystem, root = pafs.LocalFileSystem(), local_path(out_dir)
-        filesystem.create_dir(root, recursive=True)
+        filesystem, root = open_folder(out_dir)
         for pdf in batches:
             out = []
             for name, oid, url in zip(pdf["file_name"], pdf["id"], pdf["url"]):

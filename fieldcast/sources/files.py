@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldcast.session import local_path
+
+
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and root of a folder that all executors reach, created where it is missing.
+
+    ``path`` is local or mounted, or a URI that Arrow opens, such as HDFS or S3.
+    """
+    if "://" in path and not path.startswith("file:"):
+        filesystem, root = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, root = fs.LocalFileSystem(), local_path(path)
+    filesystem.create_dir(root, recursive=True)
+    return filesystem, root
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write headed CSV files (one header line per file), dates as yyyy-MM-dd.
