@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators import linear as lin
 from fieldcast.operators.metrics import regression_metrics as _regression_metrics
+from fieldcast.plans import backtest, label_review, monitoring
 from fieldcast.plans import classifier as clf
 from fieldcast.plans import crops as cr
 from fieldcast.plans import dataset as ds
@@ -230,6 +231,41 @@ def kfold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.kfold(_reused_dataset(spark, tables_dir)).select("site_id", "date", "fold")
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the linear model on each year when it is fitted on the earlier years only."""
+    return backtest.walk_forward(proxy_dataset(spark, tables_dir))
+
+
+def weather_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather with the feed's gaps filled from archived payloads, written as Parquet."""
+    filled = monitoring.fill_gaps(read_table(spark, tables_dir, "daily_weather"), read_table(spark, tables_dir, "weather_payloads"))
+    return publish(filled, "weather_gap_fill")
+
+
+def weather_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose temperature, rain or ET0 is far from the site's own climatology of the month."""
+    return monitoring.anomalies(read_table(spark, tables_dir, "daily_weather"))
+
+
+def site_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift and spread of each site's weather features per season against the model's training rows."""
+    data = _reused_dataset(spark, tables_dir)
+    train = mdl.holdout(data).where(F.col("split") == "train")
+    return monitoring.feature_drift(data, train, mdl.WEATHER_FEATURES)
+
+
+def irrigation_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Next day's irrigation need per site from a saved linear model.
+
+    ``model_path`` names a model that :func:`linear_irrigation_model` saved; by default one is fitted and saved first.
+    """
+    weather = materialized(_weather(spark, tables_dir))
+    if model_path is None:
+        model_path = f"{new_output_dir(spark, 'linear_model')}/model"
+        mdl.linear_irrigation_model(ds.model_dataset_proxy(weather), save_path=model_path)
+    return monitoring.forecast(weather, lin.load_model(model_path))
+
+
 def noise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five seeded random integer columns per model row, as a negative control."""
     return mdl.noise_features(proxy_dataset(spark, tables_dir))
@@ -469,6 +505,13 @@ def classify_new_photos(spark: SparkSession, tables_dir: str, photos: DataFrame
     return found
 
 
+def doubtful_photo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled photos with the label that a classifier fitted without them suggests."""
+    _, _, split = _class_split(spark, tables_dir)
+    vocab = cr.class_vocabulary(split)
+    return label_review.doubtful_labels(clf.training_examples(read_table(spark, tables_dir, "image_embeddings"), split, vocab), vocab)
+
+
 def evaluate_crop_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and log loss of the classifier on the test split."""
     examples, _, model, _ = _trained(spark, tables_dir)

@@ -170,15 +170,30 @@ class CropClassifier:
     history: list[tuple[int, str, int, float | None, float | None]] = field(default_factory=list)
 
 
-def _summed(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One pass over (embedding, label, train): ``sums`` of every Arrow batch, added up."""
+def summed(rows: DataFrame, sums: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass over (embedding, label, part): ``sums`` of every Arrow batch, added up; empty without rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [sums(b.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(b), -1).astype(np.float64),
                       b.column(1).to_numpy(), b.column(2).to_numpy(zero_copy_only=False)) for b in batches if len(b)]
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0).tolist()])], ["sums"])
 
-    return np.sum([r.sums for r in rows.mapInArrow(run, "sums array<double>").collect()], axis=0)
+    found = [r.sums for r in rows.mapInArrow(run, "sums array<double>").collect()]
+    return np.sum(found, axis=0) if found else np.empty(0)
+
+
+def adam(theta: np.ndarray, learning_rate: float) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the next gradient to the next parameters, by Adam's update rule."""
+    moving, moving_square, steps = np.zeros_like(theta), np.zeros_like(theta), 0
+
+    def step(gradient: np.ndarray) -> np.ndarray:
+        nonlocal theta, moving, moving_square, steps
+        steps += 1
+        moving = 0.9 * moving + 0.1 * gradient
+        moving_square = 0.999 * moving_square + 0.001 * gradient ** 2
+        theta = theta - learning_rate * (moving / (1 - 0.9 ** steps)) / (np.sqrt(moving_square / (1 - 0.999 ** steps)) + 1e-7)
+        return theta
+    return step
 
 
 def fit_classifier(examples: DataFrame, epochs: int = 50, learning_rate: float = 0.1,
@@ -192,7 +207,7 @@ def fit_classifier(examples: DataFrame, epochs: int = 50, learning_rate: float =
     rows = examples.where(F.col("split").isin("train", "val") & F.col("embedding").isNotNull()).select(
         "embedding", F.col("label").cast("double").alias("label"), (F.col("split") == "train").alias("train"))
     ship_package(examples.sparkSession)
-    totals = _summed(rows, lambda x, y, train: np.concatenate(([train.sum()], x[train].sum(0), (x[train] ** 2).sum(0))))
+    totals = summed(rows, lambda x, y, train: np.concatenate(([train.sum()], x[train].sum(0), (x[train] ** 2).sum(0))))
     if not totals.size or not totals[0]:
         raise ValueError("there are no rows to fit")
     n, (mean, square) = totals[0], totals[1:].reshape(2, -1) / totals[0]
@@ -200,7 +215,7 @@ def fit_classifier(examples: DataFrame, epochs: int = 50, learning_rate: float =
     scale = np.sqrt(np.where(spread > 1e-9 * square, spread, 1.0))
 
     theta = np.zeros(mean.size + 1)
-    moving, moving_square, history = np.zeros_like(theta), np.zeros_like(theta), []
+    step, history = adam(theta, learning_rate), []
     for epoch in range(epochs + 1):
         def sums(x: np.ndarray, y: np.ndarray, train: np.ndarray, theta: np.ndarray = theta) -> np.ndarray:
             z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
@@ -210,16 +225,13 @@ def fit_classifier(examples: DataFrame, epochs: int = 50, learning_rate: float =
             scores = [v for rows in (train, ~train) for v in (rows.sum(), loss[rows].sum(), right[rows].sum())]
             return np.concatenate((scores, (p - y)[train] @ z[train]))
 
-        totals = _summed(rows, sums)
+        totals = summed(rows, sums)
         if epoch:
             for split, (count, loss, right) in zip(("train", "val"), totals[:6].reshape(2, 3).tolist()):
                 history.append((epoch, split, int(count), *((loss / count, right / count) if count else (None, None))))
         if epoch < epochs:
             gradient = totals[6:] / n + penalty * np.append(theta[:-1], 0.0)
-            moving = 0.9 * moving + 0.1 * gradient
-            moving_square = 0.999 * moving_square + 0.001 * gradient ** 2
-            theta = theta - learning_rate * (moving / (1 - 0.9 ** (epoch + 1))) / (
-                np.sqrt(moving_square / (1 - 0.999 ** (epoch + 1))) + 1e-7)
+            theta = step(gradient)
     weights = theta[:-1] / scale
     return CropClassifier(weights.tolist(), float(theta[-1] - weights @ mean), history)
 

@@ -19,7 +19,7 @@ from fieldcast.plans.dataset import FEATURE_COLUMNS, TARGET_COL
 from fieldcast.session import materialize, ship_package
 
 KEYS = ["site_id", "date"]
-# The notebook's weather feature set.
+# Weather features of the linear model by default: the day's own measures and the trailing temperature.
 WEATHER_FEATURES = ["max_temp_f", "mean_humidity_pct", "avg_wind_mph", "precip_in", "temp_3day_avg_f"]
 # Negative-control columns and their inclusive bounds.
 NOISE_COLUMNS = {
