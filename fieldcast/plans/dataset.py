@@ -124,18 +124,25 @@ def add_model_features(df: DataFrame, keys: Sequence[str], order_by: Sequence,
     return df.withColumns(cols)
 
 
+def proxy_rows(weather: DataFrame) -> DataFrame:
+    """Weather rows with the proxy target, before windows and counters."""
+    df, _ = conform_columns(add_proxy_target(weather))
+    return df
+
+
+def proxy_result(featured: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
+    """The proxy dataset's columns of rows that have all features, rounded."""
+    out = featured.select(*keys, *[c for c in PROXY_COLUMNS if c not in keys])
+    return round_doubles(out.where(F.col(TARGET_COL).isNotNull()), DATASET_ROUND_PLACES)
+
+
 def model_dataset_proxy(weather: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Model-ready rows per site with the proxy target and the 17 features.
 
     ``weather`` is the rounded daily weather table. Rows are never dropped: the
     proxy target is never NULL.
     """
-    df = add_proxy_target(weather)
-    df, _ = conform_columns(df)
-    df = add_model_features(df, keys, ["date"])
-    out = df.select(*keys, *[c for c in PROXY_COLUMNS if c not in keys])
-    out = out.where(F.col(TARGET_COL).isNotNull())
-    return round_doubles(out, DATASET_ROUND_PLACES)
+    return proxy_result(add_model_features(proxy_rows(weather), keys, ["date"]), keys)
 
 
 def prepare_irrigation_log(log_df: DataFrame) -> DataFrame:
@@ -163,14 +170,17 @@ MEASURED_COLUMNS = ["site_id", "field_name", "date", "target_type", TARGET_COL,
                     *[c for c in FEATURE_COLUMNS], *MEASURED_EXTRA_FEATURES]
 
 
-def model_dataset_measured(weather: DataFrame, log_df: DataFrame) -> DataFrame:
-    """Model-ready rows per site and field with the logged amount as target.
+def measured_order() -> list[Column]:
+    """Order of a field's log rows: date, entry time and amount.
 
-    Each log row (repeats included) joins the weather row of its site and date;
-    windows run per (site_id, field_name) over the joined rows ordered by date,
-    entry time and amount, so "3-day" means three logged rows. Rows whose
-    amount is NULL are dropped only after the windows.
+    The other logged columns only break remaining ties, so repeated entries always order the same way.
     """
+    return [F.col("date"), F.col("entered_at"), F.col(TARGET_COL).asc_nulls_last(),
+            *[F.col(c).asc_nulls_first() for c in ("irrigation_unit", "notes", "pivot_runtime_hours", "pivot_speed_pct")]]
+
+
+def measured_rows(weather: DataFrame, log_df: DataFrame) -> DataFrame:
+    """Log rows (repeats included) with the weather of their site and date, before windows and counters."""
     logged = prepare_irrigation_log(log_df)
     if "irrigation_unit" not in logged.columns:
         logged = logged.withColumn("irrigation_unit", F.lit("unknown"))
@@ -192,14 +202,24 @@ def model_dataset_measured(weather: DataFrame, log_df: DataFrame) -> DataFrame:
     weather_cols = ["site_id", "date", *BASIC_COLUMNS]
     joined = logged.select(*log_cols).join(weather.select(*weather_cols), ["site_id", "date"], "inner")
     joined, _ = conform_columns(joined.withColumn("target_type", F.lit(MEASURED_TARGET_TYPE)))
-    # Date, entry time and amount order the rows; the other logged columns
-    # only break remaining ties, so repeated entries always order the same way.
-    order = [F.col("date"), F.col("entered_at"), F.col(TARGET_COL).asc_nulls_last(),
-             *[F.col(c).asc_nulls_first() for c in ("irrigation_unit", "notes", "pivot_runtime_hours",
-                                                    "pivot_speed_pct")]]
-    df = add_model_features(joined, ["site_id", "field_name"], order, with_et0_sum=True)
-    out = df.where(F.col(TARGET_COL).isNotNull()).select(*MEASURED_COLUMNS)
-    return round_doubles(out, DATASET_ROUND_PLACES)
+    return joined
+
+
+def measured_result(featured: DataFrame) -> DataFrame:
+    """The measured dataset's columns of rows that have all features; rows without an amount go."""
+    return round_doubles(featured.where(F.col(TARGET_COL).isNotNull()).select(*MEASURED_COLUMNS), DATASET_ROUND_PLACES)
+
+
+def model_dataset_measured(weather: DataFrame, log_df: DataFrame) -> DataFrame:
+    """Model-ready rows per site and field with the logged amount as target.
+
+    Each log row (repeats included) joins the weather row of its site and date;
+    windows run per (site_id, field_name) over the joined rows ordered by date,
+    entry time and amount, so "3-day" means three logged rows. Rows whose
+    amount is NULL are dropped only after the windows.
+    """
+    rows = measured_rows(weather, log_df)
+    return measured_result(add_model_features(rows, ["site_id", "field_name"], measured_order(), with_et0_sum=True))
 
 
 def dataset_metadata(dataset: DataFrame, keys: Sequence[str] = ("site_id",),

@@ -205,7 +205,11 @@ def weather_table_from_payloads(payloads: DataFrame) -> DataFrame:
 def hourly_to_daily(hourly: DataFrame) -> DataFrame:
     """Daily mean humidity and wind per site from the newest reading of each hour,
     with the number of distinct hours behind each day; doubles rounded to 3 places."""
-    hours = current_hourly(hourly)
+    return day_means(current_hourly(hourly))
+
+
+def day_means(hours: DataFrame) -> DataFrame:
+    """The daily roll-up of hours that are distinct per site."""
     means = (hours.withColumn("date", F.to_date(F.col("time")))
              .groupBy("site_id", "date")
              .agg(exact_mean(F.col("relative_humidity_2m")).alias("mean_humidity_pct"),
