@@ -25,7 +25,7 @@ from fieldcast.plans import selection as sel
 from fieldcast.plans import reports as rp
 from fieldcast.plans import weather as wx
 from fieldcast.session import materialize, new_output_dir
-from fieldcast.sources import fetch, files
+from fieldcast.sources import csv_feeds, fetch, files
 from fieldcast.sources import payloads as pl
 from fieldcast.sources.tables import read_table, read_written
 from fieldcast.streaming import feeds as stream
@@ -170,6 +170,16 @@ def irrigation_vs_need(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  proxy_dataset(spark, tables_dir))
 
 
+def weather_csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Typed daily weather from a folder of CSV files, one per site; unreadable lines also go to a quarantine table."""
+    return csv_feeds.with_quarantine(csv_feeds.load_weather_csv(spark, csv_dir), new_output_dir(spark, "weather_csv_quarantine"))
+
+
+def irrigation_csv_load(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Typed irrigation log entries from a folder of CSV files, one per site, with the same quarantine."""
+    return csv_feeds.with_quarantine(csv_feeds.load_irrigation_csv(spark, csv_dir), new_output_dir(spark, "irrigation_csv_quarantine"))
+
+
 def weather_payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every raw payload; failing ones are written to a quarantine folder."""
     payloads = read_table(spark, tables_dir, "weather_payloads")
