@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from fieldcast.llm.tables import stored
 from fieldcast.session import ship_package
 
-LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-OTHER = re.compile("[^A-Za-zÀ-ÿ]")
+LETTER, OTHER = "[A-Za-zÀ-ÿ]", re.compile("[^A-Za-zÀ-ÿ]")
 LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 BLOCK_CHARS, TABLE_WORDS = 1 << 20, 200_000
 #: One run in so many gets a typing error.
@@ -33,13 +32,13 @@ def damaged(word: str, start: int) -> str:
     return word[:gap] + word[gap + 1:]
 
 
-def words(text: str | None) -> Iterator[list[str]]:
-    """The runs of letters of a whole text, in blocks that end between runs."""
-    start, text = 0, text or ""
+def words(text: str | None, shortest: int = 1) -> Iterator[list[str]]:
+    """The runs of at least so many letters of a whole text, in blocks that end between runs."""
+    start, text, runs = 0, text or "", re.compile(f"{LETTER}{{{shortest},}}")
     while start < len(text):
         cut = OTHER.search(text, start + BLOCK_CHARS) if len(text) - start > BLOCK_CHARS else None
         end = cut.start() if cut else len(text)
-        yield LETTERS.findall(text, start, end)
+        yield runs.findall(text, start, end)
         start = end
 
 
@@ -51,7 +50,7 @@ def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_id = doc_id.as_py()
                 start = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode())
-                for block in words(text.as_py()):
+                for block in words(text.as_py(), shortest):  # an error only shortens a word
                     lowered: Counter[str] = Counter()
                     for run, n in Counter(block).items():
                         lowered[run.lower() if run.isascii() else run.translate(LOWER)] += n
