@@ -54,13 +54,11 @@ def image_file_scan(files: DataFrame, root: str) -> DataFrame:
 def class_alias_join(folders: DataFrame, aliases: DataFrame) -> DataFrame:
     """One folder per class: the first alias (by priority) matching a folder's normalised name.
 
-    ``folders`` has a ``folder`` column. The alias table is a small fixed
-    list, so it is broadcast. Raises :class:`MissingClassError` naming the
-    available folders when a class matches nothing.
+    ``folders`` has a ``folder`` column. Raises :class:`MissingClassError` naming
+    the available folders when a class matches nothing.
     """
     f = folders.select("folder").distinct().withColumn("_norm", normalize_label(F.col("folder")))
-    a = F.broadcast(aliases.select("class_name", "alias", "priority")
-                    .withColumn("_norm", normalize_label(F.col("alias"))))
+    a = aliases.select("class_name", "alias", "priority").withColumn("_norm", normalize_label(F.col("alias")))
     matches = a.join(f, "_norm")
     w = Window.partitionBy("class_name").orderBy("priority", "folder")
     picked = (matches.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
