@@ -1,4 +1,4 @@
-"""Nearly parallel vectors, found by halving them again and again along random projections."""
+"""Nearly parallel vectors, found by sorting them along random projections."""
 
 from __future__ import annotations
 
@@ -8,20 +8,20 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from fieldcast.llm.components import components
-from fieldcast.llm.tables import numbered, stored
+from fieldcast.llm.tables import numbered
 from fieldcast.session import ship_package
 
-#: Trees that are grown before the groups are looked at again.
-TREES = 12
-#: Vectors that are all compared at the end of a branch, and about how many one task splits further.
-LEAF, CELL = 1024, 8192
-#: Sampled vectors for each cell that place the first splits of a tree.
-SAMPLED = 32
-BLOCK = 2048
+#: Random hashes of one bit each that make up a sort key.
+BITS = 48
+#: Places up to which sorted vectors are always compared, and places that one task holds.
+WINDOW, BLOCK = 512, 4096
+#: Sampled vectors that the hashes are centred with, and how many of them share a centre.
+SAMPLED, SHARED = 16_384, 32
 #: Vectors of a group that one task compares with as many others.
 PART = 4096
 
@@ -36,47 +36,57 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return directions(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64))
 
 
-def first_splits(sample: np.ndarray, levels: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
-    """One random projection for each level of a tree, and the median along it in each of the level's cells.
+def projections(size: int, number: int) -> np.ndarray:
+    """The random directions of one pass: one for each bit of its keys and one that orders equal keys."""
+    return np.random.default_rng([size, number]).standard_normal((size, BITS + 1))
 
-    Cells are numbered from 1, and the halves of cell c are 2c and 2c + 1.
+
+def centres(sample: np.ndarray, number: int) -> np.ndarray:
+    """Where each hash of a pass divides the vectors, by the bits before it.
+
+    A hash divides the vectors that share the first bits of a key at their own
+    mean, so those of one crowded topic are told apart like any others.
+    """
+    along = sample @ projections(sample.shape[1], number)
+    levels = max(0, int(np.log2(max(1, len(sample)) / SHARED)))
+    cell, at = np.zeros(len(sample), np.int64), np.zeros((BITS, 1 << levels))
+    for bit in range(BITS):
+        members = np.bincount(cell, minlength=1 << levels)
+        total = np.bincount(cell, along[:, bit], minlength=1 << levels)
+        at[bit] = np.where(members > 0, total / np.maximum(members, 1), along[:, bit].mean())
+        if bit < levels:
+            cell = 2 * cell + (along[:, bit] > at[bit, cell])
+    return at
+
+
+def sort_keys(unit: np.ndarray, at: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The concatenated hashes of each vector in one pass, and its place among equal keys."""
+    along = unit @ projections(unit.shape[1], number)
+    levels = at.shape[1].bit_length() - 1
+    key, cell = np.zeros(len(unit), np.int64), np.zeros(len(unit), np.int64)
+    for bit in range(BITS):
+        above = along[:, bit] > at[bit, cell]
+        key = 2 * key + above
+        if bit < levels:
+            cell = key
+    return key, along[:, BITS]
+
+
+def _keys(batches: Iterator[pa.RecordBatch], passes: dict[int, dict[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """(node, vector) to (node, size, pass, key, along), one row for each pass.
+
+    Lengths that no more than ``WINDOW`` vectors have need a single pass.
     """
-    planes = np.random.default_rng(tree).standard_normal((levels, sample.shape[1]))
-    medians, cell = np.zeros(1 << levels), np.ones(len(sample), np.int64)
-    for plane in planes:
-        along = sample @ plane
-        order = np.lexsort((along, cell))
-        known, start, n = np.unique(cell[order], return_index=True, return_counts=True)
-        medians[known] = along[order][start + n // 2]
-        cell = 2 * cell + (along > medians[cell])
-    return planes, medians
-
-
-def cells(unit: np.ndarray, planes: np.ndarray, medians: np.ndarray, seed: int) -> np.ndarray:
-    """The last cell that each vector falls into; equal directions are dealt to both halves at random."""
-    cell = np.ones(len(unit), np.int64)
-    tie = 1e-9 * np.random.default_rng(seed).standard_normal((len(planes), len(unit)))
-    for plane, either in zip(planes, tie):
-        cell = 2 * cell + (unit @ plane + either > medians[cell])
-    return cell
-
-
-def _dealt(batches: Iterator[pa.RecordBatch], splits: dict[int, list]) -> Iterator[pa.RecordBatch]:
-    """(node, vector) to (node, vector, size, the vector's cell in each tree)."""
     for batch in batches:
         sizes = np.diff(batch.column(1).offsets.to_numpy())
         for size in np.unique(sizes):
             rows = batch.filter(pa.array(sizes == size))
-            for start in range(0, len(rows), BLOCK):
-                part = rows.slice(start, BLOCK)
-                found = np.ones((len(part), TREES), np.int64)
-                if size in splits:
-                    unit, seed = _matrix(part.column(1)), part.column(0)[0].as_py()
-                    found = np.stack([cells(unit, *split, seed) for split in splits[size]], axis=1)
-                offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * TREES)
+            unit = _matrix(rows.column(1))
+            for number, at in passes.get(size, {0: np.zeros((BITS, 1))}).items():
+                key, along = sort_keys(unit, at, number)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(np.full(len(part), size, np.int32)),
-                     pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], ["node", "vector", "size", "cells"])
+                    [rows.column(0), pa.array(np.full(len(rows), size, np.int32)), pa.array(np.full(len(rows), number, np.int32)),
+                     pa.array(key), pa.array(along)], ["node", "size", "pass", "key", "along"])
 
 
 def group_starts(linked: np.ndarray) -> np.ndarray:
@@ -90,22 +100,46 @@ def group_starts(linked: np.ndarray) -> np.ndarray:
     return start
 
 
-def branch_links(table: pa.Table, cosine: float, seed: list[int]) -> pa.Table:
-    """Halve a cell along random projections down to ``LEAF`` vectors and join what is linked in each leaf."""
-    table = table.sort_by("node").combine_chunks()
+def neighbour_links(table: pa.Table, cosine: float) -> pa.Table:
+    """Compare the vectors of a sorted block with their next neighbours and join what is linked."""
+    table = table.sort_by("at").combine_chunks()
     unit, node = _matrix(table.column("vector").chunk(0)), table.column("node").to_numpy()
-    random = np.random.default_rng(seed)
-    parts, a, b = [random.permutation(len(unit))], [], []
-    while parts:
-        rows = parts.pop()
-        if len(rows) > LEAF:
-            parts += np.array_split(rows[np.argsort(unit[rows] @ random.standard_normal(unit.shape[1]))], 2)
-            continue
-        start = group_starts(unit[rows] @ unit[rows].T >= cosine)
-        joined = np.flatnonzero(start != np.arange(len(rows)))
-        a.append(node[rows[joined]])
-        b.append(node[rows[start[joined]]])
-    return pa.table({"a": pa.array(np.concatenate(a), pa.int64()), "b": pa.array(np.concatenate(b), pa.int64())})
+    linked = np.zeros((len(unit), len(unit)), bool)
+    for start in range(0, len(unit), WINDOW):
+        ours, near = slice(start, start + WINDOW), slice(start, start + 2 * WINDOW)
+        linked[ours, near] = unit[ours] @ unit[near].T >= cosine
+        linked[near, ours] = linked[ours, near].T
+    start = group_starts(linked)
+    joined = np.flatnonzero(start != np.arange(len(unit)))
+    return pa.table({"a": pa.array(node[joined], pa.int64()), "b": pa.array(node[start[joined]], pa.int64())})
+
+
+def _pass_links(distinct: DataFrame, passes: dict[int, dict[int, np.ndarray]], cosine: float) -> DataFrame:
+    """Sort all vectors once for each pass and link near ones that are at most ``WINDOW`` places apart."""
+    keys = distinct.select("node", "vector").mapInArrow(
+        partial(_keys, passes=passes), "node bigint, size int, pass int, key bigint, along double")
+    ranked = numbered(keys, ["size", "pass", "key", "along"], "number", "passes")
+    piece, within = F.shiftright("number", 33), F.col("number").bitwiseAND((1 << 33) - 1)
+    lengths = ranked.groupBy(piece.alias("piece")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
+    lengths = lengths.select("piece", F.coalesce(before, F.lit(0)).alias("before"))
+    block = F.floor(F.col("at") / BLOCK)
+    blocks = F.when(F.col("at") % BLOCK < WINDOW, F.array(block - 1, block)).otherwise(F.array(block))
+    return (ranked.join(lengths, piece == lengths.piece)
+            .select("node", "size", "pass", (F.col("before") + within).alias("at"))
+            .withColumn("block", F.explode(blocks))
+            .join(distinct.select("node", "vector"), "node")
+            .groupBy("size", "pass", "block")
+            .applyInArrow(lambda table: neighbour_links(table, cosine), "a bigint, b bigint"))
+
+
+def passes_for(vectors: int) -> int:
+    """Passes of one round: more where more vectors can come between a pair.
+
+    A pair within a crowded topic keeps about 0.79 of its chance to stay
+    together with each further bit, and twice the vectors need one more bit.
+    """
+    return int(np.ceil(3 * max(1.0, vectors / WINDOW) ** 0.35))
 
 
 def links_per_vector(table: pa.Table, cosine: float) -> pa.Table:
@@ -126,12 +160,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                  cosine: float = 0.95) -> DataFrame:
     """Vectors linked by a cosine of at least ``cosine``, and the groups they form.
 
-    Each tree sorts the distinct vectors along a random projection, halves them
-    at the median, and does the same with each half until few enough are left to
-    compare all of them. Medians follow the data, so vectors of one crowded topic
-    are told apart like any others. Trees are added until a whole round of them
-    joins no more groups. Within a group all vectors are then compared, in parts
-    of bounded size, so links that no tree has met count too.
+    Each pass sorts the distinct vectors by the concatenated bits of random
+    hashes and compares every vector with its next neighbours; the verified
+    pairs of all passes are joined to groups. The hashes are centred with a
+    sample of fixed size. Rounds of passes go on until a whole round joins no
+    more groups. Within a group all vectors are then compared, in parts of
+    bounded size, so links beyond a window's reach count too.
 
     Returns, per row: the id, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id that links lead to) and ``kept`` (it is the
@@ -139,27 +173,24 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     components, link with nothing; nor do vectors of different lengths.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+    if not isinstance(rows.schema["vector"].dataType.elementType, FloatType):
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     distinct = numbered(rows.where(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
                         ["first", "vector"], "node", "vectors")
 
-    large = distinct.groupBy(F.size("vector").alias("size")).count().where(F.col("count") > CELL).collect()
-    samples = {}
-    for size, n in large:
-        levels = int(np.ceil(np.log2(n / CELL)))
-        sample = distinct.where(F.size("vector") == size).select("vector").sample(min(1.0, SAMPLED * 2 ** levels / n), seed=size)
-        samples[size] = (_matrix(sample.toArrow().combine_chunks().column("vector").chunk(0)), levels)
+    size = F.size("vector")
+    large = dict(distinct.groupBy(size).count().where(F.col("count") > WINDOW).collect())
+    samples = {length: _matrix(distinct.where(size == length).select("vector").sample(min(1.0, SAMPLED / n), seed=length)
+                               .toArrow().column("vector").combine_chunks()) for length, n in large.items()}
+    step = passes_for(max(large.values(), default=0))
     group, joined = None, None
-    for first in count(0, TREES):
-        splits = {size: [first_splits(*sample, tree) for tree in range(first, first + TREES)] for size, sample in samples.items()}
-        links = (distinct.select("node", "vector")
-                 .mapInArrow(partial(_dealt, splits=splits), "node bigint, vector array<double>, size int, cells array<bigint>")
-                 .select("node", "vector", "size", F.posexplode("cells").alias("tree", "cell"))
-                 .groupBy("size", "tree", "cell")
-                 .applyInArrow(lambda key, table: branch_links(table, cosine, [first, *(k.as_py() for k in key)]),
-                               "a bigint, b bigint"))
+    for first in count(0, step):
+        passes = {length: {number: centres(sample, number) for number in range(first, first + step)}
+                  for length, sample in samples.items()}
+        links = _pass_links(distinct, passes, cosine)
         group = components(links if group is None else links.union(group), "a", "b")
         before, joined = joined, group.where("node <> root").count()
         if joined == before:
