@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators import linear as lin
 from fieldcast.operators.metrics import regression_metrics as _regression_metrics
-from fieldcast.plans import backtest, label_review, monitoring
+from fieldcast.plans import backtest, image_store, label_review, monitoring
 from fieldcast.plans import classifier as clf
 from fieldcast.plans import crops as cr
 from fieldcast.plans import dataset as ds
@@ -216,19 +216,18 @@ def weather_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_fetch(spark: SparkSession, tables_dir: str, fetched_dir: str | None = None,
-                  fetcher: fetch.Fetcher | None = None) -> DataFrame:
+                  fetcher: fetch.Fetcher | None = None, wave: int | None = None) -> DataFrame:
     """Fetch every planned request over HTTP; one result row per request.
 
     Answers are appended to the payload table in ``fetched_dir`` (default: a
-    new one). A later run with the same folder asks only for what is missing.
+    new one) after every ``wave`` requests or so. A later run with the same
+    folder asks only for what is missing, also where the first was stopped.
     """
     fetched_dir = fetched_dir or new_output_dir(spark, "fetched_payloads")
     payloads = read_table(spark, tables_dir, "weather_payloads")
     payloads = payloads.unionByName(read_written(spark, fetched_dir, payloads.schema))
     plan, _ = fetch.weather_fetch_plan(read_table(spark, tables_dir, "weather_sites"), payloads)
-    fetched = materialize(fetch.fetch_weather(plan, fetcher or fetch.http_fetcher()))
-    fetch.append_payloads(fetched, fetched_dir)
-    return fetched
+    return fetch.fetch_in_waves(materialize(plan), fetched_dir, new_output_dir(spark, "fetch_results"), fetcher, wave)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,16 +413,16 @@ def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cr.normalize_images(f)
 
 
-def image_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared 160 x 160 dataset written by split and class; returns the manifest."""
+def image_dataset(spark: SparkSession, tables_dir: str, dataset_dir: str | None = None, clear: bool = False) -> DataFrame:
+    """Prepared 160 x 160 dataset written by split and class; returns the manifest.
+
+    In a ``dataset_dir`` that earlier runs wrote to (default: a new folder),
+    images are added to theirs, or take their place with ``clear``.
+    """
     f, picked, split = _class_split(spark, tables_dir)
-    base = new_output_dir(spark, "image_dataset")
-    out = cr.write_image_dataset(cr.image_dataset(f, split), base)
-    manifest = files.read_csv_text(spark, out["manifest"], cr.MANIFEST_COLUMNS).select(
-        "source_path", "split", "class_name", "output_path",
-        *[F.col(c).cast("int").alias(c) for c in cr.MANIFEST_COLUMNS[4:]])
-    files.write_csv(cr.split_counts(picked, split, manifest), f"{base}/counts")
-    return manifest
+    folder = dataset_dir or new_output_dir(spark, "image_dataset")
+    image_store.add_run(cr.image_dataset(f, split), picked, split, folder, clear)
+    return image_store.current_manifest(spark, folder)
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

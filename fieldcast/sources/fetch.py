@@ -142,6 +142,30 @@ def append_payloads(fetched: DataFrame, payload_table: str) -> None:
     as_payload_rows(fetched).write.mode("append").parquet(payload_table)
 
 
+# Requests that one task makes before all answers so far are stored.
+REQUESTS_PER_TASK = 8
+
+
+def fetch_in_waves(plan: DataFrame, payload_table: str, results: str, fetcher: Fetcher | None = None,
+                   wave: int | None = None) -> DataFrame:
+    """Fetch a stored plan in waves and append the answers of each wave to the payload table.
+
+    A run that is stopped loses the answers of one wave at most. A wave has
+    about ``wave`` requests (default: eight for each task that can run at
+    once). Returns all results, failed requests included, from the new folder
+    ``results``.
+    """
+    spark = plan.sparkSession
+    wave = wave or REQUESTS_PER_TASK * spark.sparkContext.defaultParallelism
+    waves = max(1, -(-plan.count() // wave))
+    dealt = F.pmod(F.xxhash64("site_id", "start_date", "end_date"), F.lit(waves))
+    for number in range(waves):
+        path = f"{results}/wave={number}"
+        fetch_weather(plan.where(dealt == number), fetcher).write.parquet(path)
+        append_payloads(spark.read.schema(FETCH_SCHEMA).parquet(path), payload_table)
+    return spark.read.schema(FETCH_SCHEMA).parquet(*[f"{results}/wave={number}" for number in range(waves)])
+
+
 
 # Check statement of the fetch plan in DuckDB SQL.
 WEATHER_FETCH_PLAN_SQL = f"""

@@ -41,8 +41,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read headed CSV files back with every column as text."""
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: Sequence[str]) -> DataFrame:
+    """Read headed CSV files of one or more folders back with every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return spark.read.option("header", "true").option("enforceSchema", "false").schema(schema).csv(path)
 
