@@ -20,7 +20,7 @@ from fieldcast.session import ship_package
 
 WINDOW_WORDS = 10
 #: Characters of benchmark texts searched for in one pass over the documents.
-ITEM_CHARS = 32_000_000
+ITEM_CHARS = 16_000_000
 SHIFT_BITS = 20
 SUFFIX_WORDS = 4
 #: Positions that one cursor walks through; the cursors of a batch advance together.
@@ -30,10 +30,11 @@ SEARCHED_AT_ONCE = 1_000_000
 
 @dataclass
 class Windows:
-    """Distinct windows of one length, ready for the search."""
+    """Distinct windows of one length, ready for the search; each is a place in the words of the items."""
 
     length: int
     words: np.ndarray
+    start: np.ndarray
     shift: np.ndarray
     suffix: np.ndarray
     item_start: np.ndarray
@@ -46,40 +47,41 @@ def _slot(words: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return ((key * BASE) >> np.uint64(64 - SHIFT_BITS)).astype(np.int64)
 
 
-def build_windows(length: int, words: np.ndarray, items: np.ndarray) -> Windows:
-    """Tables for windows given as rows of ``words``, each from the item of the same row.
+def build_windows(length: int, texts: list[np.ndarray], items: list[int]) -> Windows:
+    """Tables for all windows of the texts, given as word hashes with the item of each.
 
     ``shift`` says how far a window can move on when its last block is
     known; 0 means that some pattern ends with that block. Patterns are sorted
     by the hash of their last words, which selects those to compare.
     """
-    distinct, row = np.unique(words, axis=0, return_inverse=True)
-    tail = min(SUFFIX_WORDS, length)
-    suffix = joined_hashes(distinct.ravel(), tail)[np.arange(len(distinct)) * length + length - tail]
+    words, windows = np.concatenate(texts), np.array([t.size - length + 1 for t in texts])
+    start = np.arange(windows.sum()) + np.repeat(np.arange(len(texts)) * (length - 1), windows)
+    item = np.repeat(np.array(items), windows)
+    _, first, row = np.unique(joined_hashes(words, length)[start], return_index=True, return_inverse=True)
+    start, tail = start[first], min(SUFFIX_WORDS, length)
+    suffix = joined_hashes(words, tail)[start + length - tail]
     order = np.argsort(suffix, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    pairs = np.unique(np.stack((place[row.ravel()], items), axis=1), axis=0)
+    window, item = np.divmod(np.unique(place[row] * (max(items) + 1) + item), max(items) + 1)
     block = min(2, length)
     shift = np.full(1 << SHIFT_BITS, length - block + 1, np.uint8)
     for last in range(block - 1, length):
-        slots = _slot(distinct.ravel(), np.arange(len(distinct)) * length + last, block)
-        np.minimum.at(shift, slots, np.uint8(length - 1 - last))
-    return Windows(length, distinct[order], shift, suffix[order],
-                   np.searchsorted(pairs[:, 0], np.arange(len(order) + 1)), pairs[:, 1])
+        np.minimum.at(shift, _slot(words, start + last, block), np.uint8(length - 1 - last))
+    return Windows(length, words, start[order], shift, suffix[order],
+                   np.searchsorted(window, np.arange(len(order) + 1)), item)
 
 
 def build_search(texts: list[str | None]) -> list[Windows]:
     """Search tables for the windows of the texts, one set for each window length."""
-    windows: dict[int, tuple[list, list]] = {}
+    by_length: dict[int, tuple[list, list]] = {}
     for item, text in enumerate(texts):
         words = word_hashes((text or "").encode())
         if words.size:
-            length = min(WINDOW_WORDS, words.size)
-            rows, items = windows.setdefault(length, ([], []))
-            rows.append(np.lib.stride_tricks.sliding_window_view(words, length))
-            items.append(np.full(words.size - length + 1, item))
-    return [build_windows(n, np.concatenate(rows), np.concatenate(items)) for n, (rows, items) in windows.items()]
+            same, items = by_length.setdefault(min(WINDOW_WORDS, words.size), ([], []))
+            same.append(words)
+            items.append(item)
+    return [build_windows(length, *found) for length, found in by_length.items()]
 
 
 def occurrences(windows: Windows, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,7 @@ def occurrences(windows: Windows, words: np.ndarray, bounds: np.ndarray) -> tupl
     count = np.searchsorted(windows.suffix, suffix, side="right") - low
     start, window = np.repeat(start, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     for i in range(size):
-        same = words[start + i] == windows.words[window, i]
+        same = words[start + i] == windows.words[windows.start[window] + i]
         start, window = start[same], window[same]
     return start, window
 

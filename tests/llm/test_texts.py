@@ -17,6 +17,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_copied_lines
+from fieldcast.llm import benchmarks
 from fieldcast.llm.benchmarks import benchmark_overlap
 from fieldcast.llm.chat import conversation_digests, format_conversations, read_windows
 from fieldcast.llm.credentials import find_secrets
@@ -171,6 +172,15 @@ def test_benchmark_windows_equal_brute_force(spark, odd_texts):
         assert (r.n_words, r.hits, r["items"]) == (len(own), sorted(hits), sorted(str(i) for i in found - {None}))
 
 
+def test_benchmark_blocks_add_up(spark, odd_texts, monkeypatch):
+    items = spark.createDataFrame([(i, prose(i, 40)) for i in range(30)], "item_id long, text string")
+    docs = table(spark, [*odd_texts, *(f"{prose(i, 40)} {prose(i + 7, 25)}" for i in range(30))])
+    whole = sorted(map(tuple, benchmark_overlap(docs, items).collect()))
+    monkeypatch.setattr(benchmarks, "ITEM_CHARS", 2_500)
+    assert sorted(map(tuple, benchmark_overlap(docs, items).collect())) == whole
+    assert sum(len(row[3]) > 1 for row in whole) > 20
+
+
 def test_license_phrases_and_reworded_notice(spark, odd_texts):
     notice = "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"
     texts = [*odd_texts, "Under the MIT License. cc by nc cc-by-nc", "under the mit-ish license", notice]
