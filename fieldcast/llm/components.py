@@ -13,8 +13,8 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) rewire
     links towards the smallest neighbour until only stars are left. Each step
-    is a few joins and partial aggregates; nothing is gathered on the driver,
-    and a node with very many links is split by the skew join.
+    is a few joins and partial aggregates, and nothing is gathered on the driver.
+    In a join, one task reads all links of a node as pairs of numbers.
     """
     links = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                    .where("high <> low").distinct(), "links")
