@@ -54,6 +54,26 @@ def _bmp(width: int, height: int) -> bytes:
     return header + dib + pixels
 
 
+def _memory_meter(images: int):
+    """For use in one task: takes how many images are in hand, returns the MB of Python objects made since its first call.
+
+    It stops measuring after ``images`` images.
+    """
+    seen = [0]
+
+    def held(n: int) -> int:
+        import tracemalloc
+
+        if not seen[0]:
+            tracemalloc.start()
+        seen[0] += n
+        mb = tracemalloc.get_traced_memory()[0] >> 20
+        if seen[0] >= images:
+            tracemalloc.stop()
+        return mb
+    return held
+
+
 @pytest.mark.parametrize("filt", [0, 1, 2])
 def test_png_roundtrip(filt):
     arr = imaging.decode(_png(7, 5, filt=filt))
@@ -192,6 +212,16 @@ def test_prediction_decoding(spark):
     assert got == {"a": ("garbanzo", 0.5), "b": ("alfalfa", 0.8), "c": ("garbanzo", 0.9)}
 
 
+def test_prepared_pixels_do_not_pile_up(spark):
+    """A task holds the pixels of few images, however many small files come in one Arrow batch."""
+    held = _memory_meter(1000)
+    files = spark.range(0, 1000, 1, 1).select(F.col("id").cast("string").alias("path"), F.lit(b"made up").alias("content"),
+                                              F.lit(1).alias("exif_orientation"))
+    got = cr.normalize_images(files, decoder=lambda _: np.zeros((1, 1 + held(1), 3), np.uint8)).drop("pixels").collect()
+    assert sorted(int(r.path) for r in got) == list(range(1000))
+    assert max(r.original_width for r in got) < 25
+
+
 def test_embedding_is_deterministic_and_incremental(spark):
     d = tables_dir("sf0.001")
     files = spark.read.parquet(f"{d}/image_files.parquet")
