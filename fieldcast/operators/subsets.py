@@ -6,7 +6,8 @@ training uses ``A = sum_g G_g - G_f``; for subset columns ``S`` (intercept
 included) ``beta = A[S,S]^-1 A[S,y]``, ``SSE = G_f[y,y] - 2 beta'G_f[S,y] +
 beta'G_f[S,S] beta`` and ``SST = G_f[y,y] - G_f[1,y]^2 / n_f``. The rows are
 read once, for the fold Gram matrices; every subset then costs only a small
-solve, done in NumPy batches on executors.
+solve, done in NumPy batches on executors. Where many groups need every subset,
+the subsets share their elimination steps instead (:func:`evaluate_all`).
 """
 
 from __future__ import annotations
@@ -60,6 +61,28 @@ def centre_grams(g: np.ndarray) -> np.ndarray:
     return np.einsum("ij,fjk,lk->fil", shift, g, shift)
 
 
+def fold_products(grams: np.ndarray, fold: int) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """One fold's row count and total sum of squares, and the cross-products of [x..., y] around the other folds' means.
+
+    The first matrix is of the other folds' rows, the second of the fold's own.
+    """
+    own = grams[fold]
+    _, mean, train = lin.centred(np.delete(grams, fold, axis=0).sum(axis=0))
+    n, total = own[0, 0], own[0, 1:]
+    test = own[1:, 1:] - np.outer(total, mean) - np.outer(mean, total) + n * np.outer(mean, mean)
+    return n, own[-1, -1] - own[0, -1] ** 2 / n, train, test
+
+
+def r_squared(sse: np.ndarray, sst: float) -> np.ndarray:
+    """R² of fits with these squared errors; of a constant target 1 for an exact fit, else 0."""
+    return 1 - sse / sst if sst > 0 else np.where(np.abs(sse) <= 1e-12, 1.0, 0.0)
+
+
+def metrics(r2: np.ndarray, rmse: np.ndarray) -> np.ndarray:
+    """Columns r2_mean, r2_std, rmse_mean, rmse_std over the folds, the first axis."""
+    return np.stack((r2.mean(axis=0), r2.std(axis=0), rmse.mean(axis=0), rmse.std(axis=0)), axis=1)
+
+
 def evaluate_masks(masks: np.ndarray, grams: np.ndarray, p: int) -> np.ndarray:
     """CV metrics of each subset mask: columns r2_mean, r2_std, rmse_mean, rmse_std.
 
@@ -69,12 +92,9 @@ def evaluate_masks(masks: np.ndarray, grams: np.ndarray, p: int) -> np.ndarray:
     bits = ((masks[:, None] >> np.arange(p)[None, :]) & 1).astype(bool)
     sizes = bits.sum(axis=1)
     r2, rmse = np.empty((len(grams), len(masks))), np.empty((len(grams), len(masks)))
-    for fold, own in enumerate(grams):
-        _, mean, train = lin.centred(np.delete(grams, fold, axis=0).sum(axis=0))
+    for fold in range(len(grams)):
+        n, sst, train, test = fold_products(grams, fold)
         independent = lin.well_conditioned(train[:p, :p])
-        n, total = own[0, 0], own[0, 1:]
-        test = own[1:, 1:] - np.outer(total, mean) - np.outer(mean, total) + n * np.outer(mean, mean)
-        sst = own[p + 1, p + 1] - own[0, p + 1] ** 2 / n
         for k in np.unique(sizes):
             sel = np.nonzero(sizes == k)[0]
             idx = np.nonzero(bits[sel])[1].reshape(len(sel), k)
@@ -82,9 +102,46 @@ def evaluate_masks(masks: np.ndarray, grams: np.ndarray, p: int) -> np.ndarray:
             beta = lin.solve_ols(train[square], train[idx, p], independent)
             sse = (test[p, p] - 2 * np.einsum("mi,mi->m", beta, test[idx, p])
                    + np.einsum("mi,mij,mj->m", beta, test[square], beta, optimize=True))
-            r2[fold, sel] = 1 - sse / sst if sst > 0 else np.where(np.abs(sse) <= 1e-12, 1.0, 0.0)
+            r2[fold, sel] = r_squared(sse, sst)
             rmse[fold, sel] = np.sqrt(np.maximum(sse, 0) / n)
-    return np.stack((r2.mean(axis=0), r2.std(axis=0), rmse.mean(axis=0), rmse.std(axis=0)), axis=1)
+    return metrics(r2, rmse)
+
+
+def evaluate_all(grams: np.ndarray, p: int, least: float = 1e-9) -> np.ndarray:
+    """:func:`evaluate_masks` of every mask from 0 to 2^p - 1, the row number being the mask.
+
+    Taking a feature into a fit leaves of each later column what the feature
+    doesn't explain. Carried through all features, this leaves of the target the
+    errors of the fit, so no subset needs a solve of its own, and subsets
+    that agree in their first features share those steps. A feature that the
+    others explain adds nothing. Where that holds in the training rows but not
+    in the scored fold, the subset is left to :func:`evaluate_masks`.
+    """
+    r2, rmse = np.empty((len(grams), 1 << p)), np.empty((len(grams), 1 << p))
+    unsure = np.zeros(1 << p, dtype=bool)
+    for fold in range(len(grams)):
+        n, sst, train, test = fold_products(grams, fold)
+        spread = np.sqrt(np.maximum(np.diag(train), 0))
+        varies = spread > 0
+        scale = np.append(np.where(varies, spread, 1.0)[:p], 1.0)
+        a, t = (train / np.outer(scale, scale))[None], (test / np.outer(scale, scale))[None]
+        differs = np.zeros(1, dtype=bool)
+        for feature in range(p):
+            pivot, row, own, own_row = a[:, 0, 0], a[:, 0, 1:], t[:, 0, 0], t[:, 0, 1:]
+            explained = pivot <= least
+            share = np.where(explained[:, None], 0.0, row / np.where(explained, 1.0, pivot)[:, None])[:, :, None]
+            mixed = share * (own_row - 0.5 * own[:, None] * share[:, :, 0])[:, None, :]
+            a, t = a[:, 1:, 1:], t[:, 1:, 1:]
+            a = np.concatenate((a, a - share * row[:, None, :]))
+            t = np.concatenate((t, t - mixed - mixed.transpose(0, 2, 1)))
+            differs = np.concatenate((differs, differs | (explained & (own > least) & varies[feature])))
+        sse = t[:, 0, 0]
+        r2[fold], rmse[fold] = r_squared(sse, sst), np.sqrt(np.maximum(sse, 0) / n)
+        unsure |= differs
+    found, left = metrics(r2, rmse), np.nonzero(unsure)[0]
+    if len(left):
+        found[left] = evaluate_masks(left, grams, p)
+    return found
 
 
 def grams_to_arrays(grams: DataFrame, n_cols: int, fold_col: str = "fold") -> tuple[np.ndarray, np.ndarray]:
@@ -141,16 +198,13 @@ def top_subsets(results: DataFrame, k: int = 15) -> DataFrame:
 
 
 def best_subset_per_group(rows: DataFrame, features: Sequence[str], target: str, groups: Sequence[str],
-                          fold_col: str = "fold", min_features: int = 1, max_features: int | None = 0,
-                          chunks: int = 16) -> DataFrame:
+                          fold_col: str = "fold", min_features: int = 1, max_features: int | None = 0) -> DataFrame:
     """Winning subset per group (for example, per site) of each group's own CV search.
 
     Each group's fold Gram matrices (k small matrices) are packed into one
-    row; the subset range is cut into ``chunks`` slices and every (group,
-    slice) pair is scored by its own task, so a group's search spreads over
-    many cores. Each task returns its slice's best subset and a final small
-    ranking keeps the winner per group: best mean R², then lower mean RMSE,
-    fewer features, then feature names.
+    row, from which a task scores all subsets together (:func:`evaluate_all`).
+    The winner has the best mean R², then lower mean RMSE, fewer features,
+    then the first feature names.
     """
     feats = list(features)
     p = len(feats)
@@ -163,13 +217,14 @@ def best_subset_per_group(rows: DataFrame, features: Sequence[str], target: str,
                                                         F.col("_n").cast("double").alias("n"),
                                                         flat.alias("g")))).alias("folds")))
     spark = rows.sparkSession
-    tasks = packed.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    tasks = tasks.repartition(max(spark.sparkContext.defaultParallelism, 1), *groups, "chunk")
+    tasks = packed.repartition(max(spark.sparkContext.defaultParallelism, 1), *groups)
     names = np.array(feats)
     tri = [(i, j) for i in range(m) for j in range(i, m)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        all_masks = np.array([x for x in range(1, 1 << p) if lo <= bin(x).count("1") <= hi], dtype=np.int64)
+        bits = ((np.arange(1 << p)[:, None] >> np.arange(p)) & 1).astype(bool)
+        sizes = bits.sum(axis=1)
+        masks = np.nonzero((sizes >= lo) & (sizes <= hi))[0]
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
@@ -178,18 +233,14 @@ def best_subset_per_group(rows: DataFrame, features: Sequence[str], target: str,
                 for k, f in enumerate(folds):
                     for v, (i, j) in zip(f["g"], tri):
                         g[k, i, j] = g[k, j, i] = 0.0 if v is None else v
-                counts = np.array([f["n"] for f in folds])
-                masks = np.array_split(all_masks, chunks)[rec["chunk"]]
-                if len(masks) == 0:
-                    continue
-                res = evaluate_masks(masks, centre_grams(g), p)
-                sizes = np.array([bin(int(x)).count("1") for x in masks])
-                best = np.lexsort((sizes, res[:, 2], -res[:, 0]))[0]
-                bits = ((masks[best] >> np.arange(p)) & 1).astype(bool)
+                res = evaluate_all(centre_grams(g), p)[masks]
+                order = np.stack((-res[:, 0], res[:, 2], sizes[masks]))
+                best = np.lexsort(order[::-1])[0]
+                tied = masks[(order == order[:, best, None]).all(axis=0)]
                 row = {gc: rec[gc] for gc in groups}
-                row.update({"n_rows": int(counts.sum()), "n_features": int(bits.sum()),
-                            "features": ", ".join(names[bits]), "cv_r2_mean": float(res[best, 0]),
-                            "cv_rmse_mean": float(res[best, 2])})
+                row.update({"n_rows": int(sum(f["n"] for f in folds)), "n_features": int(sizes[masks[best]]),
+                            "features": min(", ".join(names[bits[mask]]) for mask in tied),
+                            "cv_r2_mean": float(res[best, 0]), "cv_rmse_mean": float(res[best, 2])})
                 out.append(row)
             yield pd.DataFrame(out, columns=[*groups, "n_rows", "n_features", "features",
                                              "cv_r2_mean", "cv_rmse_mean"])
@@ -197,6 +248,4 @@ def best_subset_per_group(rows: DataFrame, features: Sequence[str], target: str,
     key_schema = ", ".join(f"{g} long" for g in groups)
     schema = f"{key_schema}, n_rows long, n_features int, features string, cv_r2_mean double, cv_rmse_mean double"
     ship_package(spark)
-    candidates = tasks.mapInPandas(run, schema)
-    w = Window.partitionBy(*groups).orderBy(*ranked(candidates))
-    return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return tasks.mapInPandas(run, schema)
