@@ -222,6 +222,17 @@ def test_prepared_pixels_do_not_pile_up(spark):
     assert max(r.original_width for r in got) < 25
 
 
+def test_pixels_do_not_pile_up_on_their_way_to_the_backbone(spark):
+    """The made-up images are as bright as the preparing task's memory is large, and the backbone returns that."""
+    held = _memory_meter(1000)
+    files = spark.range(0, 1000, 1, 1).select(F.col("id").cast("string").alias("path"), F.lit(b"made up").alias("content"),
+                                              F.lit(1).alias("exif_orientation"))
+    images = cr.normalize_images(files, decoder=lambda _: np.full((1, 1, 3), held(1), np.uint8))
+    got = clf.embed_images(images, lambda batch: batch[:, 0, 0, :1]).collect()
+    assert sorted(int(r.path) for r in got) == list(range(1000))
+    assert max(r.embedding[0] for r in got) < 25
+
+
 def test_embedding_is_deterministic_and_incremental(spark):
     d = tables_dir("sf0.001")
     files = spark.read.parquet(f"{d}/image_files.parquet")
