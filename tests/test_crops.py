@@ -222,6 +222,20 @@ def test_prepared_pixels_do_not_pile_up(spark):
     assert max(r.original_width for r in got) < 25
 
 
+def test_dataset_pixels_do_not_pile_up(spark):
+    """Images keep their own class and output path, and a task holds the pixels of few of them."""
+    held = _memory_meter(1000)
+    rows = spark.range(0, 1000, 1, 1).select(F.col("id").cast("string").alias("path"), F.lit(b"made up").alias("content"),
+                                             F.lit(1).alias("exif_orientation"))
+    split = rows.select("path", F.concat(F.lit("c"), "path").alias("class_name"), F.lit("train").alias("split"),
+                        F.col("path").cast("long").alias("split_index"))
+    images = cr.image_dataset(rows, split.coalesce(1), decoder=lambda _: np.zeros((1, 1 + held(1), 3), np.uint8))
+    got = images.drop("pixels").collect()
+    assert {(r.class_name, r.output_path) for r in got} == {(f"c{i}", f"train/c{i}/c{i}_{i:04d}.jpg") for i in range(1000)}
+    assert all(r.class_name == f"c{r.source_path}" for r in got)
+    assert max(r.original_width for r in got) < 25
+
+
 def test_pixels_do_not_pile_up_on_their_way_to_the_backbone(spark):
     """The made-up images are as bright as the preparing task's memory is large, and the backbone returns that."""
     held = _memory_meter(1000)
