@@ -48,9 +48,11 @@ def random_feature_backbone(dim: int = EMBED_DIM, pool: int = 8, seed: int = 0)
     weights = rng.normal(size=(pool * pool * 3, dim)) / np.sqrt(pool * pool * 3)
 
     def run(batch: np.ndarray) -> np.ndarray:
-        x = batch.astype(np.float64) / 127.5 - 1.0
-        n, h, w, c = x.shape
-        pooled = x.reshape(n, pool, h // pool, pool, w // pool, c).mean(axis=(2, 4)).reshape(n, -1)
+        n, h, w, c = batch.shape
+        pooled = np.empty((n, pool * pool * c))
+        for i, image in enumerate(batch):  # one by one, since doubles take eight times the room of pixels
+            x = image.astype(np.float64) / 127.5 - 1.0
+            pooled[i] = x.reshape(pool, h // pool, pool, w // pool, c).mean(axis=(1, 3)).reshape(-1)
         return np.tanh(pooled @ weights).astype(np.float32)
     return run
 

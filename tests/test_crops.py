@@ -247,6 +247,31 @@ def test_pixels_do_not_pile_up_on_their_way_to_the_backbone(spark):
     assert max(r.embedding[0] for r in got) < 25
 
 
+def test_backbone_holds_few_pixels_as_doubles():
+    import tracemalloc
+
+    net, batch = clf.random_feature_backbone(), np.zeros((64, 160, 160, 3), np.uint8)
+    tracemalloc.start()
+    try:
+        assert net(batch).shape == (64, clf.EMBED_DIM)
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_embedding_takes_images_in_small_batches(spark, scratch, monkeypatch):
+    """The backbone returns how many images it was given; larger Arrow batches would give it 64."""
+    monkeypatch.setattr(clf, "random_feature_backbone", lambda: lambda batch: np.full((len(batch), 1), len(batch)))
+    (spark.range(0, 200, 1, 1).select(F.col("id").cast("string").alias("path"), F.lit(_bmp(7, 5)).alias("content"),
+                                      F.lit(1).alias("exif_orientation")).write.parquet(f"{scratch}/image_files.parquet"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    got = jobs.embed_images(spark, scratch).collect()
+    assert sorted(int(r.path) for r in got) == list(range(200))
+    assert max(r.embedding[0] for r in got) <= cr.IMAGES_AT_ONCE < 64
+    assert spark.conf.get(setting) == before
+
+
 def test_embedding_is_deterministic_and_incremental(spark):
     d = tables_dir("sf0.001")
     files = spark.read.parquet(f"{d}/image_files.parquet")
