@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators.imaging import DecodeError
 from fieldcast.plans import classifier as clf
-from fieldcast.plans.crops import normalize_images
-from fieldcast.session import materialize, new_output_dir, ship_package
+from fieldcast.plans.crops import IMAGES_AT_ONCE, normalize_images
+from fieldcast.session import materialize, new_output_dir, ship_package, small_batches
 from fieldcast.sources.files import open_folder
 
 #: First bytes, in hexadecimal, of the formats left to the image source: JPEG and both byte orders of TIFF.
@@ -104,7 +104,8 @@ def classify_photos(photos: DataFrame, labelled: DataFrame, vocabulary: DataFram
     """
     def embedded(files: DataFrame) -> DataFrame:
         """(path, embedding) of the decodable files. All vectors are made here, so backbones never mix."""
-        return materialize(clf.embed_images(normalize_photos(files), backbone).select("path", "embedding"))
+        with small_batches(files.sparkSession, IMAGES_AT_ONCE):
+            return materialize(clf.embed_images(normalize_photos(files), backbone).select("path", "embedding"))
 
     known = embedded(labelled.where(F.col("split").isin("train", "val")))
     examples = (known.join(labelled.select("path", "class_name", "split"), "path").join(vocabulary, "class_name")

@@ -64,3 +64,19 @@ def test_new_photos_get_labels(spark, scene):
     whole = jobs.classify_new_photos(spark, tables).where(F.col("image").isin([p for p in got if "/" in p])).collect()
     assert all(r.status == got[r.image].status for r in whole)
     assert all(r.raw_probability_class_1 == pytest.approx(got[r.image].raw_probability_class_1, abs=1e-6) for r in whole if r.status == "ok")
+
+
+def test_photos_reach_the_backbone_in_small_batches(spark, scene):
+    """The backbone refuses more images at once than fit a small batch; the photos lie in one partition."""
+    def backbone(batch: np.ndarray) -> np.ndarray:
+        if len(batch) > 54:
+            raise ValueError(f"{len(batch)} images at once")
+        return batch[:, 0, 0, :2].astype(float)
+
+    light, dark = (F.lit(encoded(spark, p, "bmp")) for p in (scene, scene // 4))
+    photos = spark.range(0, 200, 1, 1).select(F.col("id").cast("string").alias("path"), F.when(F.col("id") % 2 == 0, light).otherwise(dark).alias("content"),
+                                              F.lit(1).alias("exif_orientation"))
+    labelled = photos.select("*", F.when(F.col("path") % 2 == 0, "light").otherwise("dark").alias("class_name"), F.lit("train").alias("split"))
+    vocabulary = spark.createDataFrame([(0, "dark"), (1, "light")], "class_index int, class_name string")
+    got = ph.classify_photos(photos, labelled, vocabulary, backbone)[0].collect()
+    assert {(int(r.image), r.predicted_label) for r in got} == {(i, "dark" if i % 2 else "light") for i in range(200)}
