@@ -236,6 +236,19 @@ def test_dataset_pixels_do_not_pile_up(spark):
     assert max(r.original_width for r in got) < 25
 
 
+def test_dataset_is_written_from_small_batches(spark, scratch):
+    """A task holds few of the made-up photo files, 140 MB in all, at a time."""
+    held = _memory_meter(700)
+    rows = spark.range(0, 700, 1, 1).select(F.col("id").cast("string").alias("path"), F.expr("cast(repeat('x', 200000) as binary)").alias("content"),
+                                            F.lit(1).alias("exif_orientation"))
+    split = rows.select("path", F.lit("c").alias("class_name"), F.lit("train").alias("split"), F.col("path").cast("long").alias("split_index"))
+    images = cr.image_dataset(rows, split.coalesce(1), decoder=lambda _: np.zeros((1, 1 + held(1), 3), np.uint8))
+    out = cr.write_image_dataset(images, f"{scratch}/dataset")
+    got = spark.read.parquet(out["images"]).select("source_path", "original_width").collect()
+    assert sorted(int(r.source_path) for r in got) == list(range(700))
+    assert max(r.original_width for r in got) < 50
+
+
 def test_pixels_do_not_pile_up_on_their_way_to_the_backbone(spark):
     """The made-up images are as bright as the preparing task's memory is large, and the backbone returns that."""
     held = _memory_meter(1000)
